@@ -117,3 +117,39 @@ def range_lookup(
     cond.append(facts[point].between(r[lo], r[hi]))
     joined = facts.join(r, on=cond, how="left")
     return joined.drop(*[f"_r_{k}" for k in on])
+
+
+def overlap_pairs(
+    df: DataFrame,
+    on: Sequence[str],
+    lo: str,
+    hi: str,
+    ident: str,
+    bucket: int = 16,
+) -> DataFrame:
+    """Pairs of rows of the same ``on`` key whose closed integer ranges
+    ``[lo, hi]`` share at least one value, with ``a.ident < b.ident``.
+
+    Rows meet only in the range buckets they both cover, so candidate pairs
+    stay close to the overlapping ones instead of every pair of a key; a pair
+    is kept in the first bucket the two share. Output columns: ``on``,
+    ``a_*`` and ``b_*`` copies of the other columns, and ``shared``.
+    """
+    cols = [c for c in df.columns if c not in on]
+    first = F.floor(F.col(lo) / F.lit(bucket))
+    last = F.floor(F.col(hi) / F.lit(bucket))
+    spread = df.withColumn("_b", F.explode(F.sequence(first, last)))
+    a = spread.select(*on, "_b", *[F.col(c).alias(f"a_{c}") for c in cols])
+    b = spread.select(*on, "_b", *[F.col(c).alias(f"b_{c}") for c in cols])
+    pairs = a.join(b, on=[*on, "_b"]).where(
+        (F.col(f"a_{ident}") < F.col(f"b_{ident}"))
+        & (F.col(f"a_{lo}") <= F.col(f"b_{hi}"))
+        & (F.col(f"b_{lo}") <= F.col(f"a_{hi}"))
+    )
+    start = F.greatest(F.col(f"a_{lo}"), F.col(f"b_{lo}"))
+    end = F.least(F.col(f"a_{hi}"), F.col(f"b_{hi}"))
+    return (
+        pairs.where(F.col("_b") == F.floor(start / F.lit(bucket)))
+        .withColumn("shared", end - start + 1)
+        .drop("_b")
+    )

@@ -298,7 +298,7 @@ def build_driver_season_stats(
         driver_seasons, metrics, ["driver_number", "year"],
         zero_fill=COUNT_COLUMNS, cast={c: "int" for c in COUNT_COLUMNS},
     )
-    return out.select(*[f.name for f in schemas.struct(schemas.DRIVER_SEASON_STATS).fields])
+    return out.select(*schemas.column_names(schemas.DRIVER_SEASON_STATS))
 
 
 def season_pace(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:

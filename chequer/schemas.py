@@ -92,5 +92,19 @@ def struct(ddl: str) -> StructType:
 
 
 def field_types(ddl: str) -> list[tuple[str, str]]:
-    """(name, Spark DDL type) pairs of a schema string, in order."""
-    return [(f.name, f.dataType.simpleString()) for f in struct(ddl).fields]
+    """(name, Spark DDL type) pairs of a flat schema string, in order."""
+    out, depth, item = [], 0, ""
+    for ch in ddl + ",":
+        if ch == "," and depth == 0:
+            name, _, typ = item.strip().partition(" ")
+            out.append((name, typ.strip().replace(" ", "")))
+            item = ""
+            continue
+        depth += ch == "("
+        depth -= ch == ")"
+        item += ch
+    return out
+
+
+def column_names(ddl: str) -> list[str]:
+    return [name for name, _ in field_types(ddl)]
