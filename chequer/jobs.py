@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chequer import schemas
-from chequer.plans import analysis, contracts, models
+from chequer.plans import analysis, contracts, ingest, models
 from chequer.plans.catalog import Tables
+from chequer.session import work_folder
+from chequer.sources import responses as rs
+from chequer.sources.tables import read_table, write_table
 
 
 def _raw_feeds(t: Tables) -> dict[str, DataFrame]:
@@ -239,3 +242,68 @@ def event_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def key_range_batches(spark: SparkSession, root: str, size: int = 25) -> DataFrame:
     return analysis.key_range_batches(Tables(spark, root).raw("sessions"), size)
+
+
+# ---------------------------------------------------------------- ingestion
+def range_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return rs.range_fetch_outcomes(Tables(spark, root).raw("api_responses"))
+
+
+def malformed_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantined responses, also written to their own table."""
+    bad = rs.malformed_responses(Tables(spark, root).raw("api_responses"))
+    folder = out or work_folder(spark, "quarantine")
+    write_table(bad, folder, "malformed_responses")
+    return read_table(spark, folder, "malformed_responses")
+
+
+def range_extra_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rs.range_extra_keys(t.raw("api_responses"), t.raw("sessions"))
+
+
+def _load(spark: SparkSession, df: DataFrame, out: str | None, table: str) -> DataFrame:
+    folder = out or work_folder(spark, "raw")
+    write_table(df, folder, table)
+    return read_table(spark, folder, table)
+
+
+def load_sessions_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/sessions", ingest.new_load_marker())
+    return _load(spark, df, out, "sessions")
+
+
+def load_drivers_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/drivers", ingest.new_load_marker())
+    return _load(spark, df, out, "drivers")
+
+
+def _feed(spark: SparkSession, root: str, endpoint: str, out: str | None) -> DataFrame:
+    t = Tables(spark, root)
+    df = ingest.range_records(t.raw("api_responses"), endpoint, ingest.new_load_marker())
+    return _load(spark, df, out, rs.FEED_TABLES[endpoint])
+
+
+def load_laps_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _feed(spark, root, "/v1/laps", out)
+
+
+def load_pit_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _feed(spark, root, "/v1/pit", out)
+
+
+def load_stints_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _feed(spark, root, "/v1/stints", out)
+
+
+def load_race_control_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _feed(spark, root, "/v1/race_control", out)
+
+
+def load_range_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.load_range_feeds(
+        spark, t.raw("api_responses"), out or work_folder(spark, "raw"), ingest.new_load_marker()
+    )
