@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chequer import schemas
-from chequer.plans import analysis, contracts, ingest, models
+from chequer.plans import analysis, contracts, incremental, ingest, models, refresh
 from chequer.plans.catalog import Tables
 from chequer.session import work_folder
 from chequer.sources import responses as rs
@@ -307,3 +307,46 @@ def load_range_feeds(spark: SparkSession, root: str, out: str | None = None) ->
     return ingest.load_range_feeds(
         spark, t.raw("api_responses"), out or work_folder(spark, "raw"), ingest.new_load_marker()
     )
+
+
+# ------------------------------------------------------ publish, refresh
+def publish_gold_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the three tables when every contract check passes."""
+    result, _ = refresh.publish_gold_tables(spark, Tables(spark, root).built(), out or work_folder(spark, "published"))
+    return result
+
+
+def full_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return refresh.full_refresh(spark, root, out or work_folder(spark, "refresh"))
+
+
+# ------------------------------------------------ incremental, streaming
+def merge_lap_loads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return incremental.merge_loads(spark, t.raw("laps"), schemas.LAP_KEY, out or work_folder(spark, "merged_laps"))
+
+
+def incremental_lap_times(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    raw = {n: t.raw(n) for n in incremental.LAP_INPUTS}
+    return incremental.incremental_lap_times(spark, raw, out or work_folder(spark, "incremental_lap_times"))
+
+
+def incremental_season_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    raw = {n: t.raw(n) for n in incremental.STATS_INPUTS}
+    return incremental.incremental_season_stats(spark, raw, out or work_folder(spark, "incremental_season_stats"))
+
+
+def stream_lap_times(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from chequer.streaming.laps import stream_lap_times as run
+
+    Tables(spark, root)
+    return run(spark, root, out or work_folder(spark, "stream_lap_times"))
+
+
+def stream_race_control_flags(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from chequer.streaming.laps import stream_race_control_flags as run
+
+    Tables(spark, root)
+    return run(spark, root, out or work_folder(spark, "stream_race_control_flags"))
