@@ -232,6 +232,11 @@ def team_season_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- generic tools
+def neutralised_periods(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analysis.neutralised_periods(t.raw("race_control"), t.raw("laps"), t.sessions)
+
+
 def keep_best_lineitem(spark: SparkSession, root: str) -> DataFrame:
     return analysis.keep_best_lineitem(Tables(spark, root).raw("lineitem"))
 

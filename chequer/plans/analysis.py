@@ -625,3 +625,65 @@ def key_range_batches(raw_sessions: DataFrame, size: int = 25) -> DataFrame:
     """Sorted distinct session keys in batches of ``size`` consecutive keys."""
     return key_batches(raw_sessions, "session_key", size)
 
+
+
+def neutralised_periods(raw_race_control: DataFrame, raw_laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Safety-car and virtual-safety-car periods, from each deployment
+    message to the next ending message of the same kind in the session
+    (open periods run to the session end), with the laps and cars whose lap
+    window overlaps the period.
+
+    The kind comes from the message text, so a VSC deployment filed under
+    SafetyCar still opens a VSC period; category spellings that differ only
+    in case and spaces are accepted.
+    """
+    cat = F.upper(F.regexp_replace(F.col("category"), " ", ""))
+    msg = F.upper(F.col("message"))
+    kind = F.when(msg.contains("VIRTUAL SAFETY CAR"), "VSC").otherwise("SafetyCar")
+    event = (
+        F.when(msg.contains("DEPLOYED"), "deploy")
+        .when(msg.contains("ENDING") | msg.contains("IN THIS LAP") | msg.contains("WITHDRAWN"), "end")
+    )
+    msgs = (
+        raw_race_control.where(cat.isin("SAFETYCAR", "VSC") & F.col("date").isNotNull() & F.col("session_key").isNotNull())
+        .select("session_key", "date", kind.alias("kind"), event.alias("event"))
+        .where(F.col("event").isNotNull())
+        .distinct()
+    )
+    w = Window.partitionBy("session_key", "kind").orderBy("date", F.desc("event"))
+    numbered = msgs.withColumn("period", F.sum(F.when(F.col("event") == "deploy", 1).otherwise(0)).over(w))
+    periods = (
+        numbered.where(F.col("period") > 0)
+        .groupBy("session_key", "kind", "period")
+        .agg(
+            F.min(F.when(F.col("event") == "deploy", F.col("date"))).alias("deployed_at"),
+            F.min(F.when(F.col("event") == "end", F.col("date"))).alias("_ended"),
+        )
+    )
+    ends = broadcast_if_small(
+        sessions.select(F.col("session_key").cast("bigint").alias("session_key"), F.col("date_end").alias("_session_end"))
+    )
+    periods = periods.join(ends, "session_key", "left").select(
+        "session_key", "kind", F.col("period").cast("int").alias("period"), "deployed_at",
+        F.coalesce("_ended", "_session_end").alias("ended_at"), F.col("_ended").isNull().alias("open"),
+    )
+    windows = lap_windows(raw_laps, sessions).where(
+        (F.col("lap_number") > 0) & F.col("date_start").isNotNull()
+    ).select("session_key", "driver_number", "lap_number", F.col("date_start").alias("_ls"), F.col("window_end").alias("_le"))
+    p = broadcast_if_small(periods.select(
+        F.col("session_key").alias("_s"), "kind", "period", "deployed_at", "ended_at"
+    ))
+    overlap = windows.join(
+        p,
+        (windows["session_key"] == p["_s"]) & (windows["_ls"] < p["ended_at"]) & (windows["_le"] > p["deployed_at"]),
+        "inner",
+    )
+    counts = overlap.groupBy(F.col("_s").alias("session_key"), "kind", "period").agg(
+        F.count_distinct("driver_number", "lap_number").alias("laps"),
+        F.count_distinct("driver_number").alias("cars"),
+    )
+    return periods.join(counts, ["session_key", "kind", "period"], "left").select(
+        "session_key", "kind", "period", "deployed_at", "ended_at", "open",
+        ((F.unix_micros("ended_at") - F.unix_micros("deployed_at")) / F.lit(1e6)).alias("duration_seconds"),
+        F.coalesce("laps", F.lit(0)).alias("laps"), F.coalesce("cars", F.lit(0)).alias("cars"),
+    )

@@ -316,3 +316,16 @@ def season_pace(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
         half_up_mean(F.col("_s"), F.col("_n")).alias("avg_lap_duration_seconds"),
         "fastest_lap_seconds",
     )
+
+
+def season_pace_from_laps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Season pace from lap records that are not yet one per key: per lap
+    key the shortest non-null duration wins and lap numbers below 1 drop.
+    ``laps`` needs session_key, driver_number, lap_number and lap_duration
+    (seconds); ``sessions`` needs session_key, session_type and year."""
+    best = (
+        laps.where(F.col("lap_number") > 0)
+        .groupBy("session_key", "driver_number", "lap_number")
+        .agg(as_decimal3(F.min("lap_duration")).alias("lap_duration"))
+    )
+    return season_pace(best, sessions)
