@@ -90,14 +90,14 @@ def flag_intervals(
         .where((F.col("_at") >= F.col("_ws")) & (F.col("_at") < F.col("_we")))
         .groupBy(*on, "_ws", "_we")
         .agg(*[F.bool_or(F.col(f"_is_{n}")).alias(f"_hit_{n}") for n in names])
+        .select(*[F.col(k).alias(f"_h_{k}") for k in on], "_ws", "_we", *[f"_hit_{n}" for n in names])
     )
-    cond = [df[k] == hits[k] for k in on] + [df[start] == hits["_ws"], df[end] == hits["_we"]]
+    cond = [F.col(k) == F.col(f"_h_{k}") for k in on] + [F.col(start) == F.col("_ws"), F.col(end) == F.col("_we")]
     out = df.join(hits, on=cond, how="left")
-    out = out.select(
-        *[df[c] for c in df.columns],
-        *[F.coalesce(hits[f"_hit_{n}"], F.lit(False)).alias(n) for n in names],
+    return out.select(
+        *df.columns,
+        *[F.coalesce(F.col(f"_hit_{n}"), F.lit(False)).alias(n) for n in names],
     )
-    return out
 
 
 def range_lookup(

@@ -110,7 +110,7 @@ def range_fetch_outcomes(responses: DataFrame, endpoints=RANGE_ENDPOINTS) -> Dat
     )
     per_range = steps.groupBy(*rng).agg(F.array_sort(F.collect_list("step")).alias("steps"))
     decided = F.filter(F.col("steps"), lambda s: s["decision"].isNotNull())
-    decider = F.element_at(decided, 1)
+    decider = F.try_element_at(decided, F.lit(1))
     upto = F.coalesce(decider["pos"], F.size("steps"))
     waited = F.aggregate(
         F.filter(F.col("steps"), lambda s: s["pos"] < F.coalesce(decider["pos"], F.lit(MAX_ATTEMPTS + 1))),
