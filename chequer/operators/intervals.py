@@ -37,6 +37,7 @@ def flag_intervals(
     flags: Mapping[str, Column],
     max_broadcast_events: int | None = None,
     bucket_seconds: int = 3600,
+    group_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add one boolean column per entry of ``flags``: true when an event of
     the same ``on`` key that satisfies the flag's predicate lies in
@@ -50,7 +51,9 @@ def flag_intervals(
       window; ``df`` is neither shuffled nor multiplied;
     * many events: windows and events meet on ``(key, time bucket)``, so a key
       holding a large share of the rows still spreads over many buckets; the
-      per-window result joins back on ``(key, start, end)``.
+      per-window result joins back on ``(key, group_keys, start, end)``.
+      Passing the columns ``df`` is partitioned by as ``group_keys`` lets
+      that join reuse the partitioning instead of shuffling ``df`` again.
     """
     names = list(flags)
     any_flag = None
@@ -76,8 +79,9 @@ def flag_intervals(
         return out.drop(*[f"_at_{n}" for n in names])
 
     width = F.lit(bucket_seconds * 1_000_000)
+    ids = [*on, *group_keys]
     windows = (
-        df.select(*on, F.col(start).alias("_ws"), F.col(end).alias("_we"))
+        df.select(*ids, F.col(start).alias("_ws"), F.col(end).alias("_we"))
         .where(F.col("_ws").isNotNull() & F.col("_we").isNotNull() & (F.col("_ws") < F.col("_we")))
         .distinct()
     )
@@ -88,11 +92,11 @@ def flag_intervals(
     hits = (
         spread.join(ev_b, on=[*on, "_b"])
         .where((F.col("_at") >= F.col("_ws")) & (F.col("_at") < F.col("_we")))
-        .groupBy(*on, "_ws", "_we")
+        .groupBy(*ids, "_ws", "_we")
         .agg(*[F.bool_or(F.col(f"_is_{n}")).alias(f"_hit_{n}") for n in names])
-        .select(*[F.col(k).alias(f"_h_{k}") for k in on], "_ws", "_we", *[f"_hit_{n}" for n in names])
+        .select(*[F.col(k).alias(f"_h_{k}") for k in ids], "_ws", "_we", *[f"_hit_{n}" for n in names])
     )
-    cond = [F.col(k) == F.col(f"_h_{k}") for k in on] + [F.col(start) == F.col("_ws"), F.col(end) == F.col("_we")]
+    cond = [F.col(k) == F.col(f"_h_{k}") for k in ids] + [F.col(start) == F.col("_ws"), F.col(end) == F.col("_we")]
     out = df.join(hits, on=cond, how="left")
     return out.select(
         *df.columns,

@@ -559,10 +559,12 @@ def neutralised_laps_by_session(lap_times: DataFrame, sessions: DataFrame) -> Da
 def fastest_lap_per_session(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
     """The fastest positive lap of every known session, all ties kept. The
     per-session minimum is a partial aggregate joined back on (session,
-    duration), so a large session is never gathered into one task."""
+    duration), so a large session is never gathered into one task. The
+    minimum has one row per session; adaptive execution broadcasts it from
+    its measured size (counting it first would compute the laps twice)."""
     laps = _known(lap_times, sessions).where(F.col("lap_duration") > 0)
     best = laps.groupBy("session_key").agg(F.min("lap_duration").alias("lap_duration"))
-    return laps.join(broadcast_if_small(best), ["session_key", "lap_duration"], "inner").select(
+    return laps.join(best, ["session_key", "lap_duration"], "inner").select(
         "session_key", "driver_number", "lap_number", "lap_duration", "compound"
     )
 

@@ -8,7 +8,7 @@ the join strategies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequer import schemas
@@ -20,8 +20,8 @@ from chequer.functions.columns import (
     thousandths,
 )
 from chequer.operators.dedup import keep_best
-from chequer.operators.intervals import flag_intervals, range_lookup, to_intervals
-from chequer.operators.joins import broadcast_if_small
+from chequer.operators.intervals import flag_intervals
+from chequer.operators.joins import broadcast_if_small, fits_broadcast
 from chequer.operators.metrics import attach_metrics, count_by_value, count_where
 
 SAFETY_CAR = "SafetyCar"
@@ -97,23 +97,47 @@ def build_driver_seasons(raw_drivers: DataFrame, sessions: DataFrame) -> DataFra
 
 
 # --------------------------------------------------------------- lap times
-def lap_windows(raw_laps: DataFrame, sessions: DataFrame) -> DataFrame:
+def lap_windows(raw_laps: DataFrame, sessions: DataFrame, keep_null_keys: bool = True) -> DataFrame:
     """Every raw lap row with its time window: it ends at the next row's
     start for the same session and car (ordered by lap number, nulls last,
-    then start), or at the session end when there is no usable next start."""
+    then start), or at the session end when there is no usable next start.
+
+    The laps are partitioned by (session_key, driver_number) for the window
+    and stay so. The session end reaches them either by a broadcast (when
+    the sessions are proven small) or through the small table of distinct
+    cars, joined on the laps' own partitioning key, so a session holding a
+    large share of the laps is never gathered into one task. With
+    ``keep_null_keys`` false, rows with a null session or car are dropped
+    (they form no lap).
+    """
     key_type = raw_laps.schema["session_key"].dataType
-    ends = broadcast_if_small(
-        sessions.select(F.col("session_key").cast(key_type).alias("session_key"), F.col("date_end").alias("_session_end"))
+    ends = sessions.select(F.col("session_key").cast(key_type).alias("session_key"), F.col("date_end").alias("_session_end"))
+    laps = raw_laps
+    if not keep_null_keys:
+        laps = laps.where(F.col("session_key").isNotNull() & F.col("driver_number").isNotNull())
+    nxt = F.lead("date_start").over(
+        Window.partitionBy("session_key", "driver_number").orderBy(
+            F.asc_nulls_last("lap_number"), F.asc_nulls_last("date_start")
+        )
+    )
+    windowed = laps.withColumn("_next", nxt)
+    if fits_broadcast(ends):
+        out = windowed.join(F.broadcast(ends), "session_key", "left")
+    else:
+        cars = laps.select("session_key", "driver_number").where(
+            F.col("session_key").isNotNull() & F.col("driver_number").isNotNull()
+        ).distinct()
+        car_ends = cars.join(ends, "session_key", "inner")
+        out = windowed.where(F.col("driver_number").isNotNull()).join(
+            car_ends, ["session_key", "driver_number"], "left"
+        )
+        if keep_null_keys:
+            out = out.unionByName(
+                windowed.where(F.col("driver_number").isNull()).join(ends, "session_key", "left")
+            )
+    return out.withColumn("window_end", F.coalesce(F.col("_next"), F.col("_session_end"))).drop(
+        "_next", "_session_end"
     )
-    with_end = raw_laps.join(ends, "session_key", "left")
-    return to_intervals(
-        with_end,
-        ["session_key", "driver_number"],
-        [F.asc_nulls_last("lap_number"), F.asc_nulls_last("date_start")],
-        start="date_start",
-        fallback_end="_session_end",
-        out="window_end",
-    ).drop("_session_end")
 
 
 def event_flags(windows: DataFrame, race_control: DataFrame, **kw) -> DataFrame:
@@ -130,6 +154,7 @@ def event_flags(windows: DataFrame, race_control: DataFrame, **kw) -> DataFrame:
             "under_safety_car": F.col("category") == F.lit(SAFETY_CAR),
             "under_vsc": F.col("category") == F.lit(VSC),
         },
+        group_keys=["driver_number"],
         **kw,
     )
 
@@ -137,22 +162,42 @@ def event_flags(windows: DataFrame, race_control: DataFrame, **kw) -> DataFrame:
 def stint_lookup(laps: DataFrame, raw_stints: DataFrame) -> DataFrame:
     """Add to each lap (one row per lap key) the highest matching stint
     number, that stint's normalised compound (UNKNOWN without a match) and
-    how many distinct stints matched (more than 1 means overlap)."""
-    stints = raw_stints.select(
-        "session_key", "driver_number", "lap_start", "lap_end",
-        F.col("stint_number").alias("_stint"),
-        normalize_enum("compound", schemas.COMPOUNDS, schemas.UNKNOWN_COMPOUND).alias("_compound"),
+    how many distinct stints matched (more than 1 means overlap).
+
+    A car's stints are gathered into one short array and joined to its laps
+    on (session_key, driver_number): each lap keeps one row and tests the
+    lap ranges in place, so overlapping stints never multiply laps and no
+    regrouping is needed. The join key is the laps' partitioning key, so the
+    laps are not shuffled again. A null bound matches nothing.
+    """
+    per_car = (
+        raw_stints.where(F.col("lap_start").isNotNull() & F.col("lap_end").isNotNull())
+        .groupBy(F.col("session_key").alias("_s"), F.col("driver_number").alias("_d"))
+        .agg(
+            F.collect_list(
+                F.struct(
+                    F.col("stint_number").alias("n"),
+                    normalize_enum("compound", schemas.COMPOUNDS, schemas.UNKNOWN_COMPOUND).alias("c"),
+                    F.col("lap_start").alias("lo"),
+                    F.col("lap_end").alias("hi"),
+                )
+            ).alias("_stints")
+        )
+    )
+    joined = laps.join(
+        per_car,
+        (laps["session_key"] == per_car["_s"]) & (laps["driver_number"] == per_car["_d"]),
+        "left",
     )
-    matched = range_lookup(laps, stints, ["session_key", "driver_number"], "lap_number", "lap_start", "lap_end")
-    carried = [c for c in laps.columns if c not in schemas.LAP_KEY]
-    return matched.groupBy(*schemas.LAP_KEY).agg(
-        *[F.any_value(c).alias(c) for c in carried],
-        F.max("_stint").alias("stint_number"),
-        F.coalesce(
-            F.max_by("_compound", F.struct(F.col("_stint"), F.col("_compound"))),
-            F.lit(schemas.UNKNOWN_COMPOUND),
-        ).alias("compound"),
-        F.count_distinct("_stint").cast("int").alias("matching_stints"),
+    lap = F.col("lap_number")
+    matching = F.filter(F.col("_stints"), lambda x: (lap >= x["lo"]) & (lap <= x["hi"]))
+    best = F.array_max(F.transform(matching, lambda x: F.struct(x["n"].alias("n"), x["c"].alias("c"))))
+    return joined.select(
+        *[laps[c] for c in laps.columns],
+        best["n"].alias("stint_number"),
+        F.coalesce(best["c"], F.lit(schemas.UNKNOWN_COMPOUND)).alias("compound"),
+        F.coalesce(F.size(F.array_distinct(F.transform(matching, lambda x: x["n"]))), F.lit(0))
+        .cast("int").alias("matching_stints"),
     )
 
 
@@ -181,7 +226,7 @@ def build_lap_times(
         "date_start", "lap_duration",
         "duration_sector_1", "duration_sector_2", "duration_sector_3", "is_pit_out_lap",
     )
-    flagged = event_flags(lap_windows(laps, sessions), raw_race_control, **flag_options)
+    flagged = event_flags(lap_windows(laps, sessions, keep_null_keys=False), raw_race_control, **flag_options)
     valid = flagged.where(
         F.col("session_key").isNotNull()
         & F.col("driver_number").isNotNull()
@@ -217,17 +262,13 @@ def build_lap_times(
         "stint_number", "lap_start", "lap_end", "compound",
     )
     with_compound = stint_lookup(best, stints).drop("stint_number", "matching_stints")
-    pit = (
-        raw_pit.select(
-            strict_int("session_key").alias("session_key"),
-            strict_int("driver_number").alias("driver_number"),
-            strict_int("lap_number").alias("lap_number"),
-            "lane_duration",
-        )
-        .groupBy(*schemas.LAP_KEY)
-        .agg(F.min("lane_duration").alias("_pit"))
+    pit = raw_pit.select(
+        strict_int("session_key").alias("session_key"),
+        strict_int("driver_number").alias("driver_number"),
+        strict_int("lap_number").alias("lap_number"),
+        "lane_duration",
     )
-    out = with_compound.join(pit, schemas.LAP_KEY, "left")
+    out = pit_lookup(with_compound, pit)
     return out.select(
         *schemas.LAP_KEY,
         "lap_duration", "duration_sector_1", "duration_sector_2", "duration_sector_3",
@@ -239,6 +280,24 @@ def build_lap_times(
     )
 
 
+def pit_lookup(laps: DataFrame, raw_pit: DataFrame) -> DataFrame:
+    """Add ``_pit``: a same-key pit passage's lane time (the shortest
+    recorded one when a key has several). A car's passages are gathered into
+    one short array joined on (session_key, driver_number), the laps'
+    partitioning key."""
+    per_car = (
+        raw_pit.where(F.col("lap_number").isNotNull() & F.col("lane_duration").isNotNull())
+        .groupBy(F.col("session_key").alias("_ps"), F.col("driver_number").alias("_pd"))
+        .agg(F.collect_list(F.struct(F.col("lap_number").alias("l"), F.col("lane_duration").alias("t"))).alias("_pits"))
+    )
+    joined = laps.join(
+        per_car, (laps["session_key"] == per_car["_ps"]) & (laps["driver_number"] == per_car["_pd"]), "left"
+    )
+    lap = F.col("lap_number")
+    same = F.transform(F.filter(F.col("_pits"), lambda x: x["l"] == lap), lambda x: x["t"])
+    return joined.select(*[laps[c] for c in laps.columns], F.array_min(same).alias("_pit"))
+
+
 # ------------------------------------------------- driver season statistics
 def _laps_with_session(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
     """Lap times of known sessions with the session's year and type."""
