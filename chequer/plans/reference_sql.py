@@ -173,3 +173,403 @@ select driver_number, year, cast(race_laps as integer) as race_laps,
   {half_up_thousandths('dsum', 'dn')} as avg_lap_duration_seconds, fastest as fastest_lap_seconds
 from m
 """
+
+
+def _with_built(body: str) -> str:
+    return f"""
+with s as ({BUILT_SESSIONS}),
+lt as ({BUILT_LAP_TIMES}),
+ds as ({BUILT_DRIVER_SEASONS}),
+st as ({BUILT_DRIVER_SEASON_STATS})
+{body}
+"""
+
+
+# Required columns' null counts over the three built tables.
+CHECK_NOT_NULL = _with_built("""
+select 'sessions' as "table", c as "column", n as rows, nulls, nulls = 0 as passed from (
+  select count(*) as n,
+    unnest(['session_key','session_name','session_type','date_start','year','circuit_short_name','country_name','location']) as c,
+    unnest([count(*) - count(session_key), count(*) - count(session_name), count(*) - count(session_type),
+            count(*) - count(date_start), count(*) - count(year), count(*) - count(circuit_short_name),
+            count(*) - count(country_name), count(*) - count(location)]) as nulls
+  from s)
+union all
+select 'lap_times', c, n, nulls, nulls = 0 from (
+  select count(*) as n,
+    unnest(['session_key','driver_number','lap_number','compound','is_pit_out_lap','under_safety_car','under_vsc']) as c,
+    unnest([count(*) - count(session_key), count(*) - count(driver_number), count(*) - count(lap_number),
+            count(*) - count(compound), count(*) - count(is_pit_out_lap), count(*) - count(under_safety_car),
+            count(*) - count(under_vsc)]) as nulls
+  from lt)
+union all
+select 'driver_season_stats', c, n, nulls, nulls = 0 from (
+  select count(*) as n,
+    unnest(['driver_number','year','driver_name','team_name','total_laps','total_race_laps','total_pit_stops',
+            'laps_under_safety_car','laps_under_vsc','soft_lap_count','medium_lap_count','hard_lap_count']) as c,
+    unnest([count(*) - count(driver_number), count(*) - count(year), count(*) - count(driver_name),
+            count(*) - count(team_name), count(*) - count(total_laps), count(*) - count(total_race_laps),
+            count(*) - count(total_pit_stops), count(*) - count(laps_under_safety_car),
+            count(*) - count(laps_under_vsc), count(*) - count(soft_lap_count),
+            count(*) - count(medium_lap_count), count(*) - count(hard_lap_count)]) as nulls
+  from st)
+""")
+
+# Key repeats per built table.
+CHECK_UNIQUE_KEYS = _with_built("""
+select 'sessions' as "table", count(*) filter (where n > 1 and session_key is not null) as duplicate_keys,
+       coalesce(sum(n) filter (where n > 1 and session_key is not null), 0) as duplicate_rows
+from (select session_key, count(*) as n from s group by session_key)
+union all
+select 'lap_times', count(*) filter (where n > 1), coalesce(sum(n) filter (where n > 1), 0)
+from (select session_key, driver_number, lap_number, count(*) as n from lt group by all)
+union all
+select 'driver_season_stats', count(*) filter (where n > 1), coalesce(sum(n) filter (where n > 1), 0)
+from (select driver_number, year, count(*) as n from st group by all)
+""")
+CHECK_UNIQUE_KEYS = f"select *, duplicate_keys = 0 as passed from ({CHECK_UNIQUE_KEYS})"
+
+# Values outside the enumerations.
+CHECK_ACCEPTED_VALUES = _with_built("""
+select 'sessions' as "table", 'session_type' as "column", session_type as value, count(*) as rows
+from s where session_type is not null and session_type not in ('Practice', 'Qualifying', 'Race', 'Sprint')
+group by session_type
+union all
+select 'lap_times', 'compound', compound, count(*) from lt
+where compound is not null and compound not in ('SOFT', 'MEDIUM', 'HARD', 'INTERMEDIATE', 'WET', 'UNKNOWN')
+group by compound
+""")
+
+# Inclusive range rules (upper year bound 2026).
+CHECK_RANGES = _with_built("""
+select *, violations = 0 as passed from (
+  select 'sessions' as "table", 'year' as "column", 2023 as min_allowed, 2026 as max_allowed,
+         count(*) filter (where year < 2023 or year > 2026) as violations from s
+  union all select 'lap_times', 'lap_number', 1, null, count(*) filter (where lap_number < 1) from lt
+  union all select 'driver_season_stats', 'total_laps', 0, null, count(*) filter (where total_laps < 0) from st
+  union all select 'driver_season_stats', 'total_race_laps', 0, null, count(*) filter (where total_race_laps < 0) from st
+  union all select 'driver_season_stats', 'year', 2023, 2026, count(*) filter (where year < 2023 or year > 2026) from st
+)
+""")
+
+# Cross-column and positive-when-present rules.
+CHECK_ROW_RULES = _with_built("""
+select *, violations = 0 as passed from (
+  select 'lap_times' as "table", 'lap_duration_positive_when_not_null' as rule,
+         count(*) filter (where lap_duration <= 0) as violations from lt
+  union all select 'driver_season_stats', 'total_race_laps_lte_total_laps',
+         count(*) filter (where total_race_laps > total_laps) from st
+  union all select 'driver_season_stats', 'avg_lap_duration_positive_when_not_null',
+         count(*) filter (where avg_lap_duration_seconds <= 0) from st
+  union all select 'driver_season_stats', 'fastest_lap_positive_when_not_null',
+         count(*) filter (where fastest_lap_seconds <= 0) from st
+)
+""")
+
+# The 23 named contract checks.
+VALIDATE_CONTRACTS = _with_built("""
+select *, violations = 0 as passed from (
+  select 'sessions' as "table", 'session_key_not_null' as "check", 'not_null' as kind, count(*) filter (where session_key is null) as violations from s
+  union all select 'sessions', 'date_start_not_null', 'not_null', count(*) filter (where date_start is null) from s
+  union all select 'sessions', 'session_key_unique', 'unique', count(*) from (select session_key from s where session_key is not null group by 1 having count(*) > 1)
+  union all select 'sessions', 'session_type_accepted_values', 'accepted_values', count(*) filter (where session_type not in ('Practice', 'Qualifying', 'Race', 'Sprint')) from s
+  union all select 'sessions', 'year_in_range', 'range', count(*) filter (where year < 2023 or year > 2026) from s
+  union all select 'lap_times', 'composite_pk_unique', 'unique', count(*) from (select session_key, driver_number, lap_number from lt group by all having count(*) > 1)
+  union all select 'lap_times', 'session_key_not_null', 'not_null', count(*) filter (where session_key is null) from lt
+  union all select 'lap_times', 'driver_number_not_null', 'not_null', count(*) filter (where driver_number is null) from lt
+  union all select 'lap_times', 'lap_number_not_null', 'not_null', count(*) filter (where lap_number is null) from lt
+  union all select 'lap_times', 'compound_accepted_values', 'accepted_values', count(*) filter (where compound not in ('SOFT', 'MEDIUM', 'HARD', 'INTERMEDIATE', 'WET', 'UNKNOWN')) from lt
+  union all select 'lap_times', 'lap_number_positive', 'range', count(*) filter (where lap_number < 1) from lt
+  union all select 'lap_times', 'lap_duration_positive_when_not_null', 'sql', count(*) filter (where lap_duration <= 0) from lt
+  union all select 'driver_season_stats', 'composite_pk_unique', 'unique', count(*) from (select driver_number, year from st group by all having count(*) > 1)
+  union all select 'driver_season_stats', 'driver_number_not_null', 'not_null', count(*) filter (where driver_number is null) from st
+  union all select 'driver_season_stats', 'year_not_null', 'not_null', count(*) filter (where year is null) from st
+  union all select 'driver_season_stats', 'driver_name_not_null', 'not_null', count(*) filter (where driver_name is null) from st
+  union all select 'driver_season_stats', 'team_name_not_null', 'not_null', count(*) filter (where team_name is null) from st
+  union all select 'driver_season_stats', 'total_laps_non_negative', 'range', count(*) filter (where total_laps < 0) from st
+  union all select 'driver_season_stats', 'total_race_laps_non_negative', 'range', count(*) filter (where total_race_laps < 0) from st
+  union all select 'driver_season_stats', 'total_race_laps_lte_total_laps', 'sql', count(*) filter (where total_race_laps > total_laps) from st
+  union all select 'driver_season_stats', 'avg_lap_duration_positive_when_not_null', 'sql', count(*) filter (where avg_lap_duration_seconds <= 0) from st
+  union all select 'driver_season_stats', 'fastest_lap_positive_when_not_null', 'sql', count(*) filter (where fastest_lap_seconds <= 0) from st
+  union all select 'driver_season_stats', 'year_in_range', 'range', count(*) filter (where year < 2023 or year > 2026) from st
+)
+""")
+
+# Orphan lap times per unknown session.
+ORPHAN_LAPS = _with_built("""
+select session_key, count(*) as laps, count(distinct driver_number) as cars
+from lt where session_key not in (select session_key from s) group by session_key
+""")
+
+# Laps and cars per compound per known session.
+COMPOUND_USAGE_BY_SESSION = _with_built("""
+select session_key, compound, count(*) as laps, count(distinct driver_number) as cars
+from lt where session_key in (select session_key from s) group by session_key, compound
+""")
+
+# Neutralised laps per known session.
+NEUTRALISED_LAPS_BY_SESSION = _with_built("""
+select session_key, count(*) as laps, count(*) filter (where under_safety_car) as laps_under_safety_car,
+  count(*) filter (where under_vsc) as laps_under_vsc,
+  count(*) filter (where under_safety_car or under_vsc) as laps_neutralised,
+  count(distinct driver_number) filter (where under_safety_car or under_vsc) as cars_affected
+from lt where session_key in (select session_key from s) group by session_key
+""")
+
+# Fastest positive lap of each known session, ties kept.
+FASTEST_LAP_PER_SESSION = _with_built("""
+select session_key, driver_number, lap_number, lap_duration, compound from (
+  select *, min(lap_duration) over (partition by session_key) as best
+  from lt where session_key in (select session_key from s) and lap_duration > 0
+) where lap_duration = best
+""")
+
+# Pit stops per car and session.
+PIT_STOP_SUMMARY = _with_built(f"""
+select session_key, driver_number, cast(count(*) as integer) as stops,
+  cast(sum(pit_duration) as decimal(12,3)) as total_pit_seconds,
+  {half_up_thousandths('sum(cast(pit_duration * 1000 as bigint))', 'count(*)')} as mean_pit_seconds,
+  max(pit_duration) as longest_pit_seconds, min(lap_number) as first_stop_lap
+from lt where pit_duration is not null group by session_key, driver_number
+""")
+
+# Share of race laps with an unknown compound per season.
+UNKNOWN_COMPOUND_SHARE = _with_built("""
+select s.year, count(*) as race_laps, count(*) filter (where lt.compound = 'UNKNOWN') as unknown_laps,
+  (count(*) filter (where lt.compound = 'UNKNOWN'))::double / count(*) as unknown_share
+from lt join s on lt.session_key = s.session_key where s.session_type = 'Race' group by s.year
+""")
+
+# Season statistics rolled up to team and year.
+TEAM_SEASON_STATS = _with_built("""
+select year, team_name, cast(count(*) as integer) as drivers, sum(total_laps)::bigint as total_laps,
+  sum(total_race_laps)::bigint as total_race_laps, sum(total_pit_stops)::bigint as total_pit_stops,
+  sum(laps_under_safety_car)::bigint as laps_under_safety_car, min(fastest_lap_seconds) as fastest_lap_seconds
+from st group by year, team_name
+""")
+
+# Broken season-statistics invariants.
+SEASON_STATS_INVARIANTS = _with_built("""
+select driver_number, year, 'fastest_above_mean' as rule, 'error' as severity from st where fastest_lap_seconds > avg_lap_duration_seconds
+union all select driver_number, year, 'compounds_exceed_race_laps', 'error' from st where soft_lap_count + medium_lap_count + hard_lap_count > total_race_laps
+union all select driver_number, year, 'race_laps_exceed_total', 'error' from st where total_race_laps > total_laps
+union all select driver_number, year, 'nonpositive_lap_time', 'error' from st where avg_lap_duration_seconds <= 0 or fastest_lap_seconds <= 0
+union all select driver_number, year, 'zero_laps', 'warn' from st where total_laps = 0
+""")
+
+# Session type and year derived from name and start.
+DERIVED_SESSION_FIELDS = f"""
+with s as ({BUILT_SESSIONS}),
+d as (
+  select *, case
+      when lower(trim(session_name)) like 'practice%' then 'Practice'
+      when lower(trim(session_name)) = 'qualifying' then 'Qualifying'
+      when lower(trim(session_name)) in ('sprint', 'sprint shootout', 'sprint qualifying') then 'Sprint'
+      when lower(trim(session_name)) = 'race' then 'Race' end as derived_type,
+    cast(year(date_start) as integer) as derived_year
+  from s
+)
+select session_key, session_name, session_type, derived_type, year, derived_year,
+  case when derived_type is not null then session_type is null or session_type <> derived_type end as type_differs,
+  case when derived_year is not null then year is null or year <> derived_year end as year_differs
+from d
+"""
+
+# Sessions held back for their type.
+SESSION_QUARANTINE = f"""
+with s as ({BUILT_SESSIONS})
+select session_key, session_name, session_type,
+  case when session_type is null then 'missing_type' else 'unknown_type' end as reason
+from s where session_type is null or session_type not in ('Practice', 'Qualifying', 'Race', 'Sprint')
+"""
+
+# Car numbers with two or more names over the seasons.
+DRIVER_NUMBER_REASSIGNMENTS = f"""
+with ds as ({BUILT_DRIVER_SEASONS}),
+n as (select driver_number, count(distinct lower(trim(driver_name))) as names from ds group by 1)
+select ds.driver_number, ds.year, ds.driver_name, cast(n.names as integer) as names
+from ds join n on ds.driver_number = n.driver_number where n.names >= 2
+"""
+
+# Raw compound labels and their mapping.
+UNMAPPED_COMPOUNDS = """
+select compound as raw_compound,
+  case when upper(compound) in ('SOFT', 'MEDIUM', 'HARD', 'INTERMEDIATE', 'WET') then upper(compound) else 'UNKNOWN' end as mapped,
+  coalesce(compound = case when upper(compound) in ('SOFT', 'MEDIUM', 'HARD', 'INTERMEDIATE', 'WET') then upper(compound) else 'UNKNOWN' end, false) as exact,
+  count(*) as stints
+from stints group by compound
+"""
+
+# Race-control messages the exact-match flags miss or misfile.
+EVENT_CATEGORY_ISSUES = """
+select category, issue, count(*) as rows from (
+  select category, case
+    when category not in ('SafetyCar', 'VSC') and upper(replace(category, ' ', '')) in ('SAFETYCAR', 'VSC') then 'variant'
+    when category = 'SafetyCar' and contains(upper(message), 'VIRTUAL SAFETY CAR') then 'vsc_as_safetycar' end as issue
+  from race_control where category is not null
+) where issue is not null group by category, issue
+"""
+
+# Raw laps whose sectors do not add up (tolerance 0.005 s).
+SECTOR_SUM_MISMATCH = """
+select session_key, driver_number, lap_number, lap_duration,
+  duration_sector_1 + duration_sector_2 + duration_sector_3 as sector_sum,
+  duration_sector_1 + duration_sector_2 + duration_sector_3 - lap_duration as difference
+from laps
+where lap_duration is not null and duration_sector_1 is not null and duration_sector_2 is not null
+  and duration_sector_3 is not null
+  and abs(duration_sector_1 + duration_sector_2 + duration_sector_3 - lap_duration) > 0.005
+"""
+
+# Lap numbers missing below each car's highest lap.
+LAP_NUMBER_GAPS = """
+with l as (
+  select distinct session_key, driver_number, lap_number from laps
+  where session_key is not null and driver_number is not null and lap_number > 0
+),
+m as (select session_key, driver_number, max(lap_number) as mx from l group by 1, 2),
+g as (select session_key, driver_number, unnest(range(1, mx)) as lap_number from m)
+select g.* from g anti join l using (session_key, driver_number, lap_number)
+"""
+
+# Pit keys with no lap record.
+PIT_WITHOUT_LAP = """
+with p as (
+  select session_key, driver_number, lap_number, count(*) as pit_rows from pit
+  where session_key is not null and driver_number is not null and lap_number is not null group by all
+),
+last as (select session_key, driver_number, max(lap_number) as last_lap from laps group by 1, 2)
+select p.session_key, p.driver_number, p.lap_number, p.pit_rows, last.last_lap
+from p left join last on p.session_key = last.session_key and p.driver_number = last.driver_number
+where not exists (select 1 from laps l where l.session_key = p.session_key and l.driver_number = p.driver_number
+                  and l.lap_number = p.lap_number)
+"""
+
+# Driver entries of known sessions without laps.
+DRIVERS_WITHOUT_LAPS = f"""
+with s as ({BUILT_SESSIONS})
+select session_key, driver_number, count(*) as entries from drivers d
+where session_key is not null and driver_number is not null
+  and cast(session_key as integer) in (select session_key from s)
+  and not exists (select 1 from laps l where l.session_key = d.session_key and l.driver_number = d.driver_number
+                  and l.lap_number > 0)
+group by session_key, driver_number
+"""
+
+# Raw rows naming an unknown session.
+ORPHAN_FEED_ROWS = f"""
+with s as ({BUILT_SESSIONS}),
+r as (
+  select 'drivers' as t, session_key from drivers
+  union all select 'laps', session_key from laps
+  union all select 'stints', session_key from stints
+  union all select 'pit', session_key from pit
+  union all select 'race_control', session_key from race_control
+)
+select t as "table", session_key, count(*) as rows from r
+where session_key is not null and session_key not in (select session_key from s) group by t, session_key
+"""
+
+# Rows and sessions per raw table and load marker.
+LOAD_AUDIT = """
+select 'sessions' as "table", _load_id as load_id, count(*) as rows, count(distinct session_key) as sessions from sessions group by 2
+union all select 'drivers', _load_id, count(*), count(distinct session_key) from drivers group by 2
+union all select 'laps', _load_id, count(*), count(distinct session_key) from laps group by 2
+union all select 'stints', _load_id, count(*), count(distinct session_key) from stints group by 2
+union all select 'pit', _load_id, count(*), count(distinct session_key) from pit group by 2
+union all select 'race_control', _load_id, count(*), count(distinct session_key) from race_control group by 2
+"""
+
+# Lap windows of every raw lap row.
+LAP_WINDOWS = f"""
+with s as ({BUILT_SESSIONS})
+select l.session_key, l.driver_number, l.lap_number, timezone('UTC', l.date_start) as date_start,
+  coalesce(timezone('UTC', lead(l.date_start) over (partition by l.session_key, l.driver_number
+           order by l.lap_number asc nulls last, l.date_start asc nulls last)), s.date_end) as window_end
+from laps l left join s on cast(l.session_key as integer) = s.session_key
+"""
+
+# Safety-car and VSC flags per valid raw lap key.
+LAP_EVENT_FLAGS = f"""
+with w as ({LAP_WINDOWS}),
+ev as (select session_key, timezone('UTC', date) as t, category from race_control
+       where category in ('SafetyCar', 'VSC') and date is not null)
+select session_key, driver_number, lap_number, bool_or(sc) as under_safety_car, bool_or(vsc) as under_vsc from (
+  select w.*,
+    exists (select 1 from ev where ev.session_key = w.session_key and ev.category = 'SafetyCar' and ev.t >= w.date_start and ev.t < w.window_end) as sc,
+    exists (select 1 from ev where ev.session_key = w.session_key and ev.category = 'VSC' and ev.t >= w.date_start and ev.t < w.window_end) as vsc
+  from w where session_key is not null and driver_number is not null and lap_number is not null and lap_number > 0
+) group by all
+"""
+
+# Stint lookup per valid raw lap key.
+LAP_COMPOUNDS = """
+with k as (
+  select distinct session_key, driver_number, lap_number from laps
+  where session_key is not null and driver_number is not null and lap_number is not null and lap_number > 0
+),
+m as (
+  select k.*, st.stint_number,
+    case when upper(st.compound) in ('SOFT', 'MEDIUM', 'HARD', 'INTERMEDIATE', 'WET') then upper(st.compound)
+         else 'UNKNOWN' end as comp
+  from k join stints st on k.session_key = st.session_key and k.driver_number = st.driver_number
+   and k.lap_number between st.lap_start and st.lap_end
+),
+best as (
+  select session_key, driver_number, lap_number, max(stint_number) as stint_number, count(distinct stint_number) as n
+  from m group by all
+),
+comp as (
+  select m.session_key, m.driver_number, m.lap_number, max(m.comp) as comp from m join best using (session_key, driver_number, lap_number)
+  where m.stint_number = best.stint_number group by all
+)
+select k.session_key, k.driver_number, k.lap_number, best.stint_number, coalesce(comp.comp, 'UNKNOWN') as compound,
+  cast(coalesce(best.n, 0) as integer) as matching_stints
+from k left join best using (session_key, driver_number, lap_number)
+left join comp using (session_key, driver_number, lap_number)
+"""
+
+# Overlapping stint pairs of one car.
+OVERLAPPING_STINTS = """
+with s as (select distinct * from stints where lap_start is not null and lap_end is not null and lap_start <= lap_end)
+select a.session_key, a.driver_number, a.stint_number as stint_a, b.stint_number as stint_b,
+  least(a.lap_end, b.lap_end) - greatest(a.lap_start, b.lap_start) + 1 as shared_laps
+from s a join s b on a.session_key = b.session_key and a.driver_number = b.driver_number
+  and a.stint_number < b.stint_number and a.lap_start <= b.lap_end and b.lap_start <= a.lap_end
+"""
+
+# Sorted distinct session keys in batches of 25.
+KEY_RANGE_BATCHES = """
+select cast(b as integer) as batch, min(session_key) as min_key, max(session_key) as max_key, cast(count(*) as integer) as n_keys
+from (select session_key, (row_number() over (order by session_key) - 1) // 25 as b
+      from (select distinct session_key from sessions where session_key is not null))
+group by b
+"""
+
+# Best order line per key: latest ship date, then highest price.
+KEEP_BEST_LINEITEM = """
+select l_orderkey, l_linenumber, l_shipdate, l_extendedprice, l_quantity, copies from (
+  select *, count(*) over (partition by l_orderkey, l_linenumber) as copies,
+    row_number() over (partition by l_orderkey, l_linenumber
+      order by l_shipdate desc nulls last, l_extendedprice desc nulls last, l_quantity asc nulls last) as rn
+  from lineitem
+) where rn = 1
+"""
+
+# Each event lasts until the same user's next event.
+EVENT_INTERVALS = """
+select event_id, user_id, ts, lead(ts) over (partition by user_id order by ts asc nulls last, event_id asc nulls last) as next_ts
+from events
+"""
+
+# Strict season statistics: only positive durations in mean and fastest lap.
+STRICT_SEASON_STATS = BUILT_DRIVER_SEASON_STATS.replace(
+    "filter (where race and lap_duration is not null) as dsum",
+    "filter (where race and lap_duration > 0) as dsum",
+).replace(
+    "count(*) filter (where race and lap_duration is not null) as dn",
+    "count(*) filter (where race and lap_duration > 0) as dn",
+).replace(
+    "min(lap_duration) filter (where race) as fastest",
+    "min(lap_duration) filter (where race and lap_duration > 0) as fastest",
+)
