@@ -611,15 +611,13 @@ def keep_best_lineitem(lineitem: DataFrame) -> DataFrame:
 
 
 def event_intervals(events: DataFrame) -> DataFrame:
-    """Each event lasts until the same user's next event (by time, then id)."""
-    from chequer.operators.intervals import to_intervals
-
-    return to_intervals(
-        events.select("event_id", "user_id", "ts"),
-        ["user_id"],
-        [F.asc_nulls_last("ts"), F.asc_nulls_last("event_id")],
-        start="ts",
-        out="next_ts",
+    """Each event lasts until the same user's next event (by time, then id).
+    A single user may own a large share of the events, so the rows are
+    range-partitioned and a hot user is split over several tasks."""
+    from chequer.operators.intervals import to_intervals_ranged
+
+    return to_intervals_ranged(
+        events.select("event_id", "user_id", "ts"), ["user_id"], ["ts", "event_id"], start="ts", out="next_ts"
     )
 
 

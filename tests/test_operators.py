@@ -81,3 +81,17 @@ def test_overlap_pairs_brute_force(spark):
         if c1 == c2 and n1 < n2 and l1 <= h2 and l2 <= h1
     )
     assert got == want
+
+
+def test_ranged_intervals_split_a_hot_key(spark):
+    from chequer.operators.intervals import to_intervals, to_intervals_ranged
+
+    t0 = dt.datetime(2024, 1, 1)
+    rnd = random.Random(11)
+    rows = [(i, 1 if i % 3 else rnd.choice([2, 3, None]), t0 + dt.timedelta(seconds=rnd.randint(0, 500)) if i % 41 else None)
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, u int, ts timestamp")
+    want = to_intervals(df, ["u"], [F.asc_nulls_last("ts"), F.asc_nulls_last("id")], "ts", out="nxt")
+    got = to_intervals_ranged(df, ["u"], ["ts", "id"], "ts", out="nxt", partitions=7)
+    assert sorted(map(tuple, got.select("id", "u", "ts", "nxt").collect()), key=lambda t: t[0]) == \
+        sorted(map(tuple, want.select("id", "u", "ts", "nxt").collect()), key=lambda t: t[0])
