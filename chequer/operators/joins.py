@@ -29,3 +29,30 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it is proven small, else ``df`` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def join_dimension(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    car_keys: list[str] | None = None,
+) -> DataFrame:
+    """Join a dimension table to large facts on ``key``.
+
+    A dimension proven small is broadcast. Otherwise, when ``car_keys`` (a
+    finer key of the facts that includes ``key``, such as session and car)
+    is given, the dimension is first expanded to the distinct ``car_keys``
+    of the facts - a table far smaller than the facts - and joined on
+    ``car_keys``. The facts are then never shuffled by ``key`` alone, where
+    one hot value would gather a large share of them into one task. Facts
+    with a null part of ``car_keys`` do not match in that case, so use it
+    only for facts whose car keys are never null.
+    """
+    if fits_broadcast(dim):
+        return facts.join(F.broadcast(dim), key, how)
+    if not car_keys:
+        return facts.join(dim, key, how)
+    cars = facts.select(*car_keys).distinct()
+    expanded = cars.join(dim, key, "inner")
+    return facts.join(expanded, car_keys, how)

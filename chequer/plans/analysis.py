@@ -17,7 +17,7 @@ from chequer import schemas
 from chequer.functions.columns import half_up_mean, is_blank, load_order, normalize_enum, thousandths
 from chequer.operators.batching import key_batches
 from chequer.operators.intervals import overlap_pairs
-from chequer.operators.joins import broadcast_if_small
+from chequer.operators.joins import broadcast_if_small, join_dimension
 from chequer.plans import models
 
 
@@ -32,10 +32,14 @@ def _session_keys(sessions: DataFrame, key_type: str = "bigint") -> DataFrame:
     return broadcast_if_small(sessions.select(F.col("session_key").cast(key_type).alias("session_key")))
 
 
-def _known(df: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Rows whose session is a built session (left semi join)."""
+def _known(df: DataFrame, sessions: DataFrame, by_car: bool = False) -> DataFrame:
+    """Rows whose session is a built session (left semi join). With
+    ``by_car`` (facts whose session and car are never null) a large session
+    key table is matched per car instead of per session."""
     key_type = df.schema["session_key"].dataType.simpleString()
-    return df.join(_session_keys(sessions, key_type), "session_key", "left_semi")
+    keys = sessions.select(F.col("session_key").cast(key_type).alias("session_key"))
+    cars = ["session_key", "driver_number"] if by_car else None
+    return join_dimension(df, keys, "session_key", "left_semi", car_keys=cars)
 
 
 # ------------------------------------------------------------ raw profiles
@@ -519,9 +523,9 @@ def team_season_stats(stats: DataFrame) -> DataFrame:
 
 def unknown_compound_share(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
     """Share of race laps per season whose compound is UNKNOWN."""
-    dims = broadcast_if_small(sessions.where(F.col("session_type") == "Race").select("session_key", "year"))
+    dims = sessions.where(F.col("session_type") == "Race").select("session_key", "year")
     return (
-        lap_times.join(dims, "session_key", "inner")
+        join_dimension(lap_times, dims, "session_key", "inner", car_keys=["session_key", "driver_number"])
         .groupBy("year")
         .agg(
             F.count(F.lit(1)).alias("race_laps"),
@@ -534,7 +538,7 @@ def unknown_compound_share(lap_times: DataFrame, sessions: DataFrame) -> DataFra
 def compound_usage_by_session(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
     """Laps and cars per compound in every known session."""
     return (
-        _known(lap_times, sessions)
+        _known(lap_times, sessions, by_car=True)
         .groupBy("session_key", "compound")
         .agg(F.count(F.lit(1)).alias("laps"), F.count_distinct("driver_number").alias("cars"))
     )
@@ -544,7 +548,7 @@ def neutralised_laps_by_session(lap_times: DataFrame, sessions: DataFrame) -> Da
     """Laps under safety car or VSC per known session, and cars affected."""
     either = F.col("under_safety_car") | F.col("under_vsc")
     return (
-        _known(lap_times, sessions)
+        _known(lap_times, sessions, by_car=True)
         .groupBy("session_key")
         .agg(
             F.count(F.lit(1)).alias("laps"),
@@ -562,7 +566,7 @@ def fastest_lap_per_session(lap_times: DataFrame, sessions: DataFrame) -> DataFr
     duration), so a large session is never gathered into one task. The
     minimum has one row per session; adaptive execution broadcasts it from
     its measured size (counting it first would compute the laps twice)."""
-    laps = _known(lap_times, sessions).where(F.col("lap_duration") > 0)
+    laps = _known(lap_times, sessions, by_car=True).where(F.col("lap_duration") > 0)
     best = laps.groupBy("session_key").agg(F.min("lap_duration").alias("lap_duration"))
     return laps.join(best, ["session_key", "lap_duration"], "inner").select(
         "session_key", "driver_number", "lap_number", "lap_duration", "compound"

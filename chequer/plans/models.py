@@ -21,7 +21,7 @@ from chequer.functions.columns import (
 )
 from chequer.operators.dedup import keep_best
 from chequer.operators.intervals import flag_intervals
-from chequer.operators.joins import broadcast_if_small, fits_broadcast
+from chequer.operators.joins import broadcast_if_small, fits_broadcast, join_dimension
 from chequer.operators.metrics import attach_metrics, count_by_value, count_where
 
 SAFETY_CAR = "SafetyCar"
@@ -301,8 +301,8 @@ def pit_lookup(laps: DataFrame, raw_pit: DataFrame) -> DataFrame:
 # ------------------------------------------------- driver season statistics
 def _laps_with_session(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
     """Lap times of known sessions with the session's year and type."""
-    dims = broadcast_if_small(sessions.select("session_key", "year", "session_type"))
-    return lap_times.join(dims, "session_key", "inner")
+    dims = sessions.select("session_key", "year", "session_type")
+    return join_dimension(lap_times, dims, "session_key", "inner", car_keys=["session_key", "driver_number"])
 
 
 def season_metrics(laps: DataFrame, positive_only: bool = False) -> DataFrame:
