@@ -19,21 +19,29 @@ def _raw_feeds(t: Tables) -> dict[str, DataFrame]:
     return {name: t.raw(name) for name in schemas.RAW_FEEDS}
 
 
+def _written(spark: SparkSession, df: DataFrame, out: str | None, name: str) -> DataFrame:
+    """Write ``df`` as ``out/name.parquet`` (a fresh work folder when no
+    ``out`` is given), replacing it in full, and read it back."""
+    folder = out or work_folder(spark, "built")
+    write_table(df, folder, name)
+    return read_table(spark, folder, name)
+
+
 # ------------------------------------------------------------------ builds
-def build_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).sessions
+def build_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, Tables(spark, root).sessions, out, "sessions")
 
 
-def build_driver_seasons(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).driver_seasons
+def build_driver_seasons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, Tables(spark, root).driver_seasons, out, "driver_seasons")
 
 
-def build_lap_times(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).lap_times
+def build_lap_times(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, Tables(spark, root).lap_times, out, "lap_times")
 
 
-def build_driver_season_stats(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).driver_season_stats
+def build_driver_season_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, Tables(spark, root).driver_season_stats, out, "driver_season_stats")
 
 
 def season_pace(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +83,14 @@ def validate_contracts(spark: SparkSession, root: str, year_max: int = contracts
     return contracts.validate_contracts(Tables(spark, root).built(), year_max)
 
 
-def contract_failing_rows(spark: SparkSession, root: str, year_max: int = contracts.YEAR_MAX) -> DataFrame:
-    return contracts.contract_failing_rows(Tables(spark, root).built(), year_max)
+def contract_failing_rows(
+    spark: SparkSession, root: str, year_max: int = contracts.YEAR_MAX, out: str | None = None
+) -> DataFrame:
+    """The failing rows, written next to the contract report."""
+    built = Tables(spark, root).built()
+    folder = out or work_folder(spark, "validation")
+    write_table(contracts.validate_contracts(built, year_max), folder, "contract_report")
+    return _written(spark, contracts.contract_failing_rows(built, year_max), folder, "contract_failing_rows")
 
 
 def run_model_tests(spark: SparkSession, root: str) -> DataFrame:
@@ -113,14 +127,20 @@ def derived_session_fields(spark: SparkSession, root: str) -> DataFrame:
     return analysis.derived_session_fields(Tables(spark, root).sessions)
 
 
-def session_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return analysis.session_quarantine(Tables(spark, root).sessions)
+def session_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantined sessions with reasons; the accepted sessions are written
+    beside them as the sessions to publish."""
+    sessions = Tables(spark, root).sessions
+    folder = out or work_folder(spark, "quarantine")
+    write_table(analysis.accepted_sessions(sessions), folder, "accepted_sessions")
+    return _written(spark, analysis.session_quarantine(sessions), folder, "session_quarantine")
 
 
 # ---------------------------------------------------------------- drivers
-def driver_year_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def driver_year_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return analysis.driver_year_quarantine(t.lap_times, t.sessions, t.driver_seasons, t.raw("drivers"))
+    held = analysis.driver_year_quarantine(t.lap_times, t.sessions, t.driver_seasons, t.raw("drivers"))
+    return _written(spark, held, out or work_folder(spark, "quarantine"), "driver_year_quarantine")
 
 
 def driver_number_reassignments(spark: SparkSession, root: str) -> DataFrame:
@@ -143,9 +163,15 @@ def approx_distinct_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------- laps
-def orphan_laps(spark: SparkSession, root: str) -> DataFrame:
+def orphan_laps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Orphan lap counts per unknown session; referenced and orphan lap
+    times are written as separate tables."""
     t = Tables(spark, root)
-    return analysis.orphan_laps(t.lap_times, t.sessions)
+    folder = out or work_folder(spark, "orphans")
+    referenced, orphans = analysis.orphan_lap_split(t.lap_times, t.sessions)
+    write_table(referenced, folder, "lap_times_referenced")
+    write_table(orphans, folder, "lap_times_orphan")
+    return analysis.orphan_laps(read_table(spark, folder, "lap_times_orphan"), t.sessions)
 
 
 def lap_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -28,12 +28,10 @@ def publish_gold_tables(
     report = contracts.validate_contracts(built, year_max)
     rows = report.collect()
     ok = bool(rows) and all(r["passed"] for r in rows)
-    counts = {}
     if ok:
-        version = sinks.publish_version(spark, out, {n: built[n] for n in PUBLISHED})
-        for n in PUBLISHED:
-            counts[n] = read_table(spark, f"{out}/versions/{version}", n).count()
+        _, counts = sinks.publish_version(spark, out, {n: built[n] for n in PUBLISHED})
     else:
+        counts = {}
         for n in PUBLISHED:
             counts[n] = built[n].count()
     result = spark.createDataFrame(
@@ -76,9 +74,9 @@ def _load_all(spark: SparkSession, responses: DataFrame, folder: str, previous_m
     tables = {"sessions": sessions, "drivers": drivers}
     for endpoint in rs.RANGE_ENDPOINTS:
         tables[rs.FEED_TABLES[endpoint]] = ingest.range_records(responses, endpoint, marker)
-    version = sinks.publish_version(spark, folder, tables, version=marker.replace(".", "_"))
-    for name in tables:
-        log.add("load", name, read_table(spark, f"{folder}/versions/{version}", name).count())
+    _, counts = sinks.publish_version(spark, folder, tables, version=marker.replace(".", "_"))
+    for name, n in counts.items():
+        log.add("load", name, n)
     return True
 
 
@@ -112,19 +110,21 @@ def full_refresh(spark: SparkSession, root: str, out: str, year_max: int = contr
     sessions = models.build_sessions(raw("sessions"))
     stage = f"{out}/stage"
     # Each build is written and read back before its readers run.
-    built_version = sinks.publish_version(spark, stage, {"sessions": sessions})
+    built_version, counts = sinks.publish_version(spark, stage, {"sessions": sessions})
+    log.add("build_sessions", "sessions", counts["sessions"])
     sessions = read_table(spark, f"{stage}/versions/{built_version}", "sessions")
     lap_times = models.build_lap_times(raw("laps"), raw("stints"), raw("pit"), raw("race_control"), sessions)
     driver_seasons = models.build_driver_seasons(raw("drivers"), sessions)
-    v2 = sinks.publish_version(spark, stage, {"lap_times": lap_times, "driver_seasons": driver_seasons})
+    v2, counts = sinks.publish_version(spark, stage, {"lap_times": lap_times, "driver_seasons": driver_seasons})
+    log.add("build_lap_times", "lap_times", counts["lap_times"])
+    log.add("build_driver_seasons", "driver_seasons", counts["driver_seasons"])
     lap_times = read_table(spark, f"{stage}/versions/{v2}", "lap_times")
     driver_seasons = read_table(spark, f"{stage}/versions/{v2}", "driver_seasons")
     stats = models.build_driver_season_stats(lap_times, sessions, driver_seasons)
     built = {"sessions": sessions, "lap_times": lap_times, "driver_season_stats": stats}
-    bv = sinks.publish_version(spark, built_root, built)
+    bv, counts = sinks.publish_version(spark, built_root, built)
+    log.add("build_driver_season_stats", "driver_season_stats", counts["driver_season_stats"])
     built = {n: sinks.read_current(spark, built_root, n) for n in PUBLISHED}
-    for n, df in built.items():
-        log.add("build", n, df.count())
     tests = contracts.run_model_tests(built).collect()
     log.add("run_model_tests", "all", sum(1 for r in tests if r["failures"]))
     pub, report = publish_gold_tables(spark, built, f"{out}/published", year_max)

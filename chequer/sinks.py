@@ -57,14 +57,16 @@ def _next_seq(spark: SparkSession, root: str) -> int:
     return max(nums, default=0) + 1
 
 
-def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], version: str | None = None) -> str:
-    """Write every table into a new version folder, then make it current."""
+def publish_version(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], version: str | None = None
+) -> tuple[str, dict[str, int]]:
+    """Write every table into a new version folder, then make it current.
+    Returns the version id and the rows written per table."""
     version = version or uuid.uuid4().hex
     folder = f"{root}/versions/{version}"
-    for name, df in tables.items():
-        write_table(df, folder, name)
+    counts = {name: write_table(df, folder, name) for name, df in tables.items()}
     _commit(spark, root, version, _next_seq(spark, root))
-    return version
+    return version, counts
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:

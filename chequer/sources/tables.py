@@ -14,11 +14,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Replace ``root/name.parquet`` in full."""
-    path = table_path(root, name)
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> int:
+    """Replace ``root/name.parquet`` in full; returns the rows written,
+    counted by an observation during the write (no second pass)."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation(f"rows_{name}")
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(table_path(root, name))
+    return int(seen.get["rows"])
