@@ -62,10 +62,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "chequ
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and work tables."""
+    """The shared folder the cluster names for checkpoints and work tables
+    (``spark.checkpoint.dir``). A local-mode session without one gets a
+    fresh local folder; on a cluster the setting is required, since a
+    machine-local folder is not visible to every executor."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="chequer-work-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return folder.rstrip("/")
