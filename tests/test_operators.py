@@ -95,3 +95,22 @@ def test_ranged_intervals_split_a_hot_key(spark):
     got = to_intervals_ranged(df, ["u"], ["ts", "id"], "ts", out="nxt", partitions=7)
     assert sorted(map(tuple, got.select("id", "u", "ts", "nxt").collect()), key=lambda t: t[0]) == \
         sorted(map(tuple, want.select("id", "u", "ts", "nxt").collect()), key=lambda t: t[0])
+
+
+def test_range_lookup_brute_force(spark):
+    from chequer.operators.intervals import range_lookup
+
+    rnd = random.Random(5)
+    facts = [(rnd.randint(1, 3), i, rnd.randint(0, 30)) for i in range(50)]
+    ranges = [(rnd.randint(1, 3), j, rnd.choice([None, rnd.randint(0, 20)]), rnd.randint(0, 35)) for j in range(15)]
+    f = spark.createDataFrame(facts, "k int, id int, p int")
+    r = spark.createDataFrame(ranges, "k int, rid int, lo int, hi int")
+    got = [(x.id, x.rid) for x in range_lookup(f, r, ["k"], "p", "lo", "hi").collect()]
+    want = []
+    for k, i, p in facts:
+        hits = [rid for rk, rid, lo, hi in ranges if rk == k and lo is not None and lo <= p <= hi]
+        if hits:
+            want.extend((i, rid) for rid in hits)
+        else:
+            want.append((i, None))
+    assert sorted(got, key=str) == sorted(want, key=str)
