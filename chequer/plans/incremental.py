@@ -89,24 +89,51 @@ def _only(df: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 LAP_INPUTS = ("laps", "stints", "pit", "race_control", "sessions")
+BUCKETS = 64
+
+
+def session_bucket(col: str = "session_key", buckets: int = BUCKETS):
+    """Storage bucket of a session: results are partitioned by it, so a load
+    rewrites only the buckets of the sessions it touched."""
+    return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(buckets)).cast("int")
+
+
+def replace_sessions(
+    spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, stage: str, buckets: int = BUCKETS
+) -> None:
+    """Replace the rows of the touched sessions of the bucketed table at
+    ``path`` with ``fresh``; other sessions of those buckets are kept and
+    other buckets are not rewritten."""
+    touched = touched.select(F.col("session_key").cast(fresh.schema["session_key"].dataType).alias("session_key"))
+    rows = fresh.withColumn("_bucket", session_bucket(buckets=buckets))
+    if sinks.exists(spark, path):
+        hit = touched.select(session_bucket(buckets=buckets).alias("_bucket")).distinct()
+        current = spark.read.parquet(path)
+        kept = (
+            current.join(broadcast_if_small(hit), "_bucket", "left_semi")
+            .join(broadcast_if_small(touched), "session_key", "left_anti")
+        )
+        rows = rows.unionByName(kept.select(*rows.columns))
+    sinks.replace_partitions(spark, path, rows, "_bucket", stage)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("_bucket")
 
 
 def incremental_lap_times(spark: SparkSession, raw: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Lap times kept current load by load; after each load the table equals
-    a full build over all rows received so far."""
+    a full build over all rows received so far. Each load recomputes and
+    rewrites only its touched sessions' buckets."""
     tables = {n: raw[n] for n in LAP_INPUTS}
-    for marker in load_markers(list(tables.values())):
+    path = f"{folder}/lap_times"
+    for i, marker in enumerate(load_markers(list(tables.values()))):
         touched = _touched_sessions(tables, marker)
         got = {n: _only(_upto(df, marker), touched) for n, df in tables.items()}
         sessions = models.build_sessions(got["sessions"])
         fresh = models.build_lap_times(got["laps"], got["stints"], got["pit"], got["race_control"], sessions)
-        current = sinks.read_current(spark, folder, "lap_times")
-        state = fresh if current is None else current.join(
-            broadcast_if_small(touched.select(F.col("session_key").cast("int").alias("session_key"))),
-            "session_key", "left_anti",
-        ).unionByName(fresh)
-        sinks.publish_version(spark, folder, {"lap_times": state})
-    return sinks.read_current(spark, folder, "lap_times")
+        replace_sessions(spark, path, fresh, touched, f"{folder}/stage/{i}")
+    return read_bucketed(spark, path)
 
 
 STATS_INPUTS = ("laps", "stints", "pit", "race_control", "sessions", "drivers")
@@ -115,15 +142,16 @@ STATS_INPUTS = ("laps", "stints", "pit", "race_control", "sessions", "drivers")
 def incremental_season_stats(spark: SparkSession, raw: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Season statistics kept current load by load, recomputing only the
     seasons a load touches: years of sessions it holds rows for, before and
-    after the load (a changed year touches both)."""
+    after the load (a changed year touches both). The table is partitioned
+    by year and only touched years are rewritten."""
     tables = {n: raw[n] for n in STATS_INPUTS}
+    path = f"{folder}/driver_season_stats"
     previous = None
-    for marker in load_markers(list(tables.values())):
+    for i, marker in enumerate(load_markers(list(tables.values()))):
         touched = _touched_sessions(tables, marker)
         got = {n: _upto(df, marker) for n, df in tables.items()}
         sessions = models.build_sessions(got["sessions"])
-        years_now = _only(sessions, touched).select("year")
-        years = years_now
+        years = _only(sessions, touched).select("year")
         if previous is not None:
             years = years.unionByName(_only(models.build_sessions(_upto(tables["sessions"], previous)), touched).select("year"))
         years = years.distinct()
@@ -135,13 +163,20 @@ def incremental_season_stats(spark: SparkSession, raw: Mapping[str, DataFrame],
         )
         seasons = models.build_driver_seasons(_only(got["drivers"], keys), in_years)
         fresh = models.build_driver_season_stats(lap_times, in_years, seasons)
-        current = sinks.read_current(spark, folder, "driver_season_stats")
-        if current is None:
-            state = fresh
-        else:
-            yrs = broadcast_if_small(years)
-            state = current.join(yrs, current["year"].eqNullSafe(yrs["year"]), "left_anti").unionByName(fresh)
-        sinks.publish_version(spark, folder, {"driver_season_stats": state})
+        rows = fresh.withColumn("_year", F.coalesce(F.col("year").cast("string"), F.lit("none")))
+        whole = False
+        if sinks.exists(spark, path):
+            yrs = years.select(F.coalesce(F.col("year").cast("string"), F.lit("none")).alias("_year"))
+            current = spark.read.parquet(path)
+            emptied = current.join(broadcast_if_small(yrs), "_year", "left_semi").join(
+                rows.select("_year").distinct(), "_year", "left_anti"
+            )
+            if emptied.limit(1).count():
+                # A touched season lost all its driver-years; a partition
+                # overwrite cannot empty it, so the whole table is rewritten.
+                untouched = current.join(broadcast_if_small(yrs), "_year", "left_anti")
+                rows = untouched.unionByName(rows.select(*untouched.columns))
+                whole = True
+        sinks.replace_partitions(spark, path, rows, "_year", f"{folder}/stage/{i}", whole=whole)
         previous = marker
-    return sinks.read_current(spark, folder, "driver_season_stats")
-
+    return spark.read.parquet(path).drop("_year")

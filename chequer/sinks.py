@@ -74,3 +74,29 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     if version is None:
         return None
     return read_table(spark, f"{root}/versions/{version}", name)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def replace_partitions(
+    spark: SparkSession, path: str, rows: DataFrame, column: str, stage: str, whole: bool = False
+) -> None:
+    """Replace the partitions of table ``path`` (partitioned by ``column``)
+    that ``rows`` holds, leaving every other partition untouched; with
+    ``whole``, ``rows`` is the complete new table.
+
+    The new partitions are first written to ``stage`` (the new rows may be
+    derived from the table itself), then moved in with a dynamic partition
+    overwrite. Rerunning the same replacement gives the same table.
+    """
+    rows.write.mode("overwrite").partitionBy(column).parquet(stage)
+    staged = spark.read.parquet(stage)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )

@@ -3,8 +3,8 @@ stream.
 
 Every micro-batch is first recorded under its batch id (an overwrite, so a
 replayed batch changes nothing), then the sessions it touches are recomputed
-from all rows recorded so far plus the static tables, and the result table
-is switched to a new version in one step. Progress lives in the stream's
+from all rows recorded so far plus the static tables, and only the result
+buckets holding those sessions are replaced. Progress lives in the stream's
 checkpoint, so a restart resumes without loss or duplicates. Messages or
 laps are never dropped for lateness: there is no watermark.
 """
@@ -16,7 +16,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer import sinks
 from chequer.operators.joins import broadcast_if_small
 from chequer.sources.tables import read_table
 
@@ -43,8 +42,10 @@ def run_session_upserts(
     """Drive ``stream`` to the end of its input. ``recompute(received,
     touched)`` returns the new rows of the touched sessions from every raw
     row received so far."""
+    from chequer.plans.incremental import read_bucketed, replace_sessions
+
     received_path = f"{out}/received"
-    result = f"{out}/result"
+    result = f"{out}/result/{table}"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{received_path}/batch_id={batch_id}")
@@ -56,11 +57,7 @@ def run_session_upserts(
         )
         received = spark.read.parquet(received_path).drop("batch_id")
         fresh = recompute(received, touched)
-        current = sinks.read_current(spark, result, table)
-        state = fresh if current is None else current.join(
-            broadcast_if_small(touched), "session_key", "left_anti"
-        ).unionByName(fresh)
-        sinks.publish_version(spark, result, {table: state})
+        replace_sessions(spark, result, fresh, touched, f"{out}/stage/{batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(upsert)
@@ -69,7 +66,7 @@ def run_session_upserts(
         .start()
     )
     query.awaitTermination()
-    return sinks.read_current(spark, result, table)
+    return read_bucketed(spark, result)
 
 
 def only_sessions(df: DataFrame, touched: DataFrame) -> DataFrame:
