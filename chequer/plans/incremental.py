@@ -46,14 +46,20 @@ def load_markers(tables: Sequence[DataFrame]) -> list[str]:
 
 
 def merge_loads(spark: SparkSession, raw: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Replay every load of ``raw`` in load order with ``merge_load``; the
-    state after each load is written and read back."""
-    state = None
-    for marker in load_markers([raw]):
-        state = merge_load(state, raw.where(F.col("_load_id") == marker), keys)
-        sinks.publish_version(spark, folder, {"state": state})
-        state = sinks.read_current(spark, folder, "state")
-    return state
+    """Replay every load of ``raw`` in load order with ``merge_load``. The
+    merged table is partitioned by session bucket; each load rewrites only
+    the buckets its rows fall in, and a repeated load rewrites them to the
+    same content."""
+    path = f"{folder}/merged"
+    for i, marker in enumerate(load_markers([raw])):
+        load = raw.where(F.col("_load_id") == marker).withColumn("_bucket", session_bucket())
+        rows = load
+        if sinks.exists(spark, path):
+            hit = load.select("_bucket").distinct()
+            current = spark.read.parquet(path).join(broadcast_if_small(hit), "_bucket", "left_semi")
+            rows = merge_load(current, load, keys)
+        sinks.replace_partitions(spark, path, rows, "_bucket", f"{folder}/stage/{i}")
+    return spark.read.parquet(path).drop("_bucket")
 
 
 def latest_by_load(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
