@@ -58,7 +58,7 @@ def merge_loads(spark: SparkSession, raw: DataFrame, keys: Sequence[str], folder
             hit = load.select("_bucket").distinct()
             current = spark.read.parquet(path).join(broadcast_if_small(hit), "_bucket", "left_semi")
             rows = merge_load(current, load, keys)
-        sinks.replace_partitions(spark, path, rows, "_bucket", f"{folder}/stage/{i}")
+        sinks.replace_partitions(spark, path, rows, "_bucket", f"{folder}/stage/{i}", within=("session_key",))
     return spark.read.parquet(path).drop("_bucket")
 
 
@@ -90,8 +90,16 @@ def _touched_sessions(tables: Mapping[str, DataFrame], marker: str) -> DataFrame
 
 
 def _only(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of the sessions in ``keys`` (already sized: see ``_settle``)."""
     k = keys.select(F.col("session_key").cast(df.schema["session_key"].dataType).alias("session_key"))
-    return df.join(broadcast_if_small(k), "session_key", "left_semi")
+    return df.join(k, "session_key", "left_semi")
+
+
+def _settle(spark: SparkSession, keys: DataFrame, path: str) -> DataFrame:
+    """Write a key set once and read it back, so the scans that find it run
+    once; it is broadcast when its counted size allows."""
+    keys.write.mode("overwrite").parquet(path)
+    return broadcast_if_small(spark.read.parquet(path))
 
 
 LAP_INPUTS = ("laps", "stints", "pit", "race_control", "sessions")
@@ -116,11 +124,11 @@ def replace_sessions(
         hit = touched.select(session_bucket(buckets=buckets).alias("_bucket")).distinct()
         current = spark.read.parquet(path)
         kept = (
-            current.join(broadcast_if_small(hit), "_bucket", "left_semi")
-            .join(broadcast_if_small(touched), "session_key", "left_anti")
+            current.join(F.broadcast(hit), "_bucket", "left_semi")  # at most `buckets` rows
+            .join(touched, "session_key", "left_anti")
         )
         rows = rows.unionByName(kept.select(*rows.columns))
-    sinks.replace_partitions(spark, path, rows, "_bucket", stage)
+    sinks.replace_partitions(spark, path, rows, "_bucket", stage, within=("session_key",))
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
@@ -134,7 +142,7 @@ def incremental_lap_times(spark: SparkSession, raw: Mapping[str, DataFrame], fol
     tables = {n: raw[n] for n in LAP_INPUTS}
     path = f"{folder}/lap_times"
     for i, marker in enumerate(load_markers(list(tables.values()))):
-        touched = _touched_sessions(tables, marker)
+        touched = _settle(spark, _touched_sessions(tables, marker), f"{folder}/touched/{i}")
         got = {n: _only(_upto(df, marker), touched) for n, df in tables.items()}
         sessions = models.build_sessions(got["sessions"])
         fresh = models.build_lap_times(got["laps"], got["stints"], got["pit"], got["race_control"], sessions)
@@ -154,15 +162,15 @@ def incremental_season_stats(spark: SparkSession, raw: Mapping[str, DataFrame],
     path = f"{folder}/driver_season_stats"
     previous = None
     for i, marker in enumerate(load_markers(list(tables.values()))):
-        touched = _touched_sessions(tables, marker)
+        touched = _settle(spark, _touched_sessions(tables, marker), f"{folder}/touched/{i}")
         got = {n: _upto(df, marker) for n, df in tables.items()}
         sessions = models.build_sessions(got["sessions"])
         years = _only(sessions, touched).select("year")
         if previous is not None:
             years = years.unionByName(_only(models.build_sessions(_upto(tables["sessions"], previous)), touched).select("year"))
-        years = years.distinct()
-        in_years = sessions.join(broadcast_if_small(years), sessions["year"].eqNullSafe(years["year"]), "left_semi")
-        keys = in_years.select("session_key")
+        years = _settle(spark, years.distinct(), f"{folder}/years/{i}")
+        in_years = sessions.join(years, sessions["year"].eqNullSafe(years["year"]), "left_semi")
+        keys = _settle(spark, in_years.select("session_key"), f"{folder}/keys/{i}")
         lap_times = models.build_lap_times(
             _only(got["laps"], keys), _only(got["stints"], keys), _only(got["pit"], keys),
             _only(got["race_control"], keys), in_years,
@@ -174,15 +182,17 @@ def incremental_season_stats(spark: SparkSession, raw: Mapping[str, DataFrame],
         if sinks.exists(spark, path):
             yrs = years.select(F.coalesce(F.col("year").cast("string"), F.lit("none")).alias("_year"))
             current = spark.read.parquet(path)
-            emptied = current.join(broadcast_if_small(yrs), "_year", "left_semi").join(
+            emptied = current.join(yrs, "_year", "left_semi").join(
                 rows.select("_year").distinct(), "_year", "left_anti"
             )
             if emptied.limit(1).count():
                 # A touched season lost all its driver-years; a partition
                 # overwrite cannot empty it, so the whole table is rewritten.
-                untouched = current.join(broadcast_if_small(yrs), "_year", "left_anti")
+                untouched = current.join(yrs, "_year", "left_anti")
                 rows = untouched.unionByName(rows.select(*untouched.columns))
                 whole = True
-        sinks.replace_partitions(spark, path, rows, "_year", f"{folder}/stage/{i}", whole=whole)
+        sinks.replace_partitions(
+            spark, path, rows, "_year", f"{folder}/stage/{i}", whole=whole, within=("driver_number",)
+        )
         previous = marker
     return spark.read.parquet(path).drop("_year")

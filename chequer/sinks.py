@@ -82,7 +82,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(
-    spark: SparkSession, path: str, rows: DataFrame, column: str, stage: str, whole: bool = False
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    column: str,
+    stage: str,
+    whole: bool = False,
+    within: tuple[str, ...] = (),
 ) -> None:
     """Replace the partitions of table ``path`` (partitioned by ``column``)
     that ``rows`` holds, leaving every other partition untouched; with
@@ -91,7 +97,17 @@ def replace_partitions(
     The new partitions are first written to ``stage`` (the new rows may be
     derived from the table itself), then moved in with a dynamic partition
     overwrite. Rerunning the same replacement gives the same table.
+
+    Rows are range-partitioned on (``column``, ``within``) first, so each
+    task writes one or two partitions' files and a large partition is still
+    split over several tasks, instead of every task writing a file into
+    every partition.
     """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(n, column, *within)
+    if not exists(spark, path):
+        rows.write.partitionBy(column).parquet(path)
+        return
     rows.write.mode("overwrite").partitionBy(column).parquet(stage)
     staged = spark.read.parquet(stage)
     (

@@ -49,12 +49,14 @@ def run_session_upserts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{received_path}/batch_id={batch_id}")
-        touched = (
+        keys = (
             spark.read.parquet(f"{received_path}/batch_id={batch_id}")
             .select(F.col("session_key").cast(key_type).alias("session_key"))
             .where(F.col("session_key").isNotNull())
             .distinct()
         )
+        keys.write.mode("overwrite").parquet(f"{out}/touched/{batch_id}")
+        touched = broadcast_if_small(spark.read.parquet(f"{out}/touched/{batch_id}"))
         received = spark.read.parquet(received_path).drop("batch_id")
         fresh = recompute(received, touched)
         replace_sessions(spark, result, fresh, touched, f"{out}/stage/{batch_id}")
@@ -70,5 +72,6 @@ def run_session_upserts(
 
 
 def only_sessions(df: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows of the touched sessions (``touched`` is already sized)."""
     keys = touched.select(F.col("session_key").cast(df.schema["session_key"].dataType).alias("session_key"))
-    return df.join(broadcast_if_small(keys), "session_key", "left_semi")
+    return df.join(keys, "session_key", "left_semi")
