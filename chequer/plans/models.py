@@ -15,6 +15,7 @@ from chequer import schemas
 from chequer.functions.columns import (
     as_decimal3,
     half_up_mean,
+    load_order,
     normalize_enum,
     strict_int,
     thousandths,
@@ -31,15 +32,16 @@ VSC = "VSC"
 # ---------------------------------------------------------------- sessions
 def build_sessions(raw_sessions: DataFrame) -> DataFrame:
     """One typed row per session key; the record with the latest start wins
-    (null starts last). Labels are copied as sent; a missing circuit or
-    location becomes 'Unknown', a missing country stays null."""
+    (null starts last), then the one from the latest load. Labels are copied
+    as sent; a missing circuit or location becomes 'Unknown', a missing
+    country stays null."""
     rows = raw_sessions.where(F.col("session_key").isNotNull())
     best = keep_best(
         rows,
         ["session_key"],
         [
             F.desc_nulls_last("date_start"),
-            F.desc_nulls_last("_load_id"),
+            load_order("_load_id").desc_nulls_last(),
             F.asc_nulls_last("session_name"),
             F.asc_nulls_last("session_type"),
             F.asc_nulls_last("date_end"),

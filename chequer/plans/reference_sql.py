@@ -18,7 +18,7 @@ select cast(session_key as integer) as session_key, session_name, session_type,
 from (
   select *, row_number() over (
     partition by session_key
-    order by date_start desc nulls last, _load_id desc nulls last, session_name asc nulls last,
+    order by date_start desc nulls last, try_cast(_load_id as decimal(24,6)) desc nulls last, session_name asc nulls last,
              session_type asc nulls last, date_end asc nulls last, year asc nulls last,
              circuit_short_name asc nulls last, country_name asc nulls last, location asc nulls last) as rn
   from sessions where session_key is not null
