@@ -235,6 +235,11 @@ def stint_degradation(spark: SparkSession, root: str) -> DataFrame:
     return analysis.stint_degradation(t.raw("stints"), t.lap_times)
 
 
+def tyre_age_pace(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analysis.tyre_age_pace(t.lap_times, t.raw("stints"), t.sessions)
+
+
 def pit_without_lap(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return analysis.pit_without_lap(t.raw("pit"), t.raw("laps"))

@@ -691,3 +691,48 @@ def neutralised_periods(raw_race_control: DataFrame, raw_laps: DataFrame, sessio
         ((F.unix_micros("ended_at") - F.unix_micros("deployed_at")) / F.lit(1e6)).alias("duration_seconds"),
         F.coalesce("laps", F.lit(0)).alias("laps"), F.coalesce("cars", F.lit(0)).alias("cars"),
     )
+
+
+def tyre_age_pace(lap_times: DataFrame, raw_stints: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Clean race-lap pace by season, compound and tyre age.
+
+    A lap's tyre age is its stint's age at the stint start plus the laps run
+    since the stint began (the highest matching stint number wins, as for
+    the compound). Clean laps exclude pit-out laps, laps with a pit stop,
+    laps under safety car or VSC, and missing or non-positive times. Among
+    repeated rows of the chosen stint, one with a known age is preferred.
+    Output: (year, compound, tyre_age, laps, cars, mean_lap_seconds), the
+    mean rounded half up to 3 places.
+    """
+    per_car = (
+        raw_stints.where(F.col("lap_start").isNotNull() & F.col("lap_end").isNotNull())
+        .groupBy(F.col("session_key").cast("int").alias("_s"), F.col("driver_number").cast("int").alias("_d"))
+        .agg(F.collect_list(F.struct(
+            F.col("stint_number").alias("n"), F.col("lap_start").alias("lo"),
+            F.col("lap_end").alias("hi"), F.col("tyre_age_at_start").isNotNull().alias("known"),
+            F.col("tyre_age_at_start").alias("a"),
+        )).alias("_stints"))
+    )
+    clean = lap_times.where(
+        ~F.col("is_pit_out_lap") & F.col("pit_duration").isNull() & ~F.col("under_safety_car")
+        & ~F.col("under_vsc") & (F.col("lap_duration") > 0)
+    )
+    races = sessions.where(F.col("session_type") == "Race").select("session_key", "year")
+    laps = join_dimension(clean, races, "session_key", "inner", car_keys=["session_key", "driver_number"])
+    joined = laps.join(
+        per_car, (laps["session_key"] == per_car["_s"]) & (laps["driver_number"] == per_car["_d"]), "inner"
+    )
+    lap = F.col("lap_number")
+    best = F.array_max(F.filter("_stints", lambda x: (lap >= x["lo"]) & (lap <= x["hi"])))
+    aged = joined.select(
+        "year", "compound", "driver_number", "lap_duration",
+        (best["a"] + (lap - best["lo"])).alias("tyre_age"),
+    ).where(F.col("tyre_age").isNotNull())
+    return aged.groupBy("year", "compound", "tyre_age").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.count_distinct("driver_number").alias("cars"),
+        F.sum(thousandths("lap_duration")).alias("_t"),
+    ).select(
+        "year", "compound", "tyre_age", "laps", "cars",
+        half_up_mean(F.col("_t"), F.col("laps")).alias("mean_lap_seconds"),
+    )

@@ -573,3 +573,27 @@ STRICT_SEASON_STATS = BUILT_DRIVER_SEASON_STATS.replace(
     "min(lap_duration) filter (where race) as fastest",
     "min(lap_duration) filter (where race and lap_duration > 0) as fastest",
 )
+
+# Clean race-lap pace by season, compound and tyre age.
+TYRE_AGE_PACE = f"""
+with s as ({BUILT_SESSIONS}),
+lt as ({BUILT_LAP_TIMES}),
+clean as (
+  select lt.*, s.year from lt join s on lt.session_key = s.session_key
+  where s.session_type = 'Race' and not lt.is_pit_out_lap and lt.pit_duration is null
+    and not lt.under_safety_car and not lt.under_vsc and lt.lap_duration > 0
+),
+m as (
+  select c.year, c.compound, c.driver_number, c.session_key, c.lap_number, c.lap_duration,
+    max({{'n': x.stint_number, 'lo': x.lap_start, 'hi': x.lap_end, 'known': x.tyre_age_at_start is not null,
+         'a': x.tyre_age_at_start}}) as best
+  from clean c join stints x on cast(x.session_key as integer) = c.session_key
+    and cast(x.driver_number as integer) = c.driver_number and c.lap_number between x.lap_start and x.lap_end
+  group by all
+)
+select year, compound, best.a + (lap_number - best.lo) as tyre_age, count(*) as laps,
+  count(distinct driver_number) as cars,
+  {half_up_thousandths('sum(cast(lap_duration * 1000 as bigint))', 'count(*)')} as mean_lap_seconds
+from m where best.a + (lap_number - best.lo) is not null
+group by all
+"""

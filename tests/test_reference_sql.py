@@ -52,6 +52,7 @@ CASES = {
     "key_range_batches": ref.KEY_RANGE_BATCHES,
     "keep_best_lineitem": ref.KEEP_BEST_LINEITEM,
     "event_intervals": ref.EVENT_INTERVALS,
+    "tyre_age_pace": ref.TYRE_AGE_PACE,
 }
 
 
