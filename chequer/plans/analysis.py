@@ -120,8 +120,9 @@ def load_consistency(raw: Mapping[str, DataFrame]) -> DataFrame:
             ).select(F.lit(table).alias("table"), "latest_load", "loads")
         )
     per_table = _union(parts)
-    ref = per_table.where(F.col("table") == "sessions").select(F.col("latest_load").alias("sessions_latest"))
-    out = per_table.crossJoin(F.broadcast(ref))  # one row by construction
+    # Six rows: the sessions row's marker is spread to the others by a window.
+    sessions_latest = F.max(F.when(F.col("table") == "sessions", F.col("latest_load"))).over(Window.partitionBy())
+    out = per_table.withColumn("sessions_latest", sessions_latest)
     return out.select(
         "table", "latest_load", F.col("loads").cast("bigint").alias("loads"), "sessions_latest",
         (load_order("latest_load") == load_order("sessions_latest")).alias("matches_sessions"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chequer.sources import responses as rs
@@ -62,9 +63,10 @@ def range_load_report(outcomes: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == rs.FAILED).cast("int").alias("failed"),
         F.coalesce(F.sum(F.when(F.col("outcome") == rs.ROWS, F.col("records"))), F.lit(0)).cast("bigint").alias("records"),
     )
-    any_failed = per.agg((F.sum("failed") > 0).alias("_any_failed"))
-    return per.crossJoin(F.broadcast(any_failed)).select(  # one row by construction
-        "endpoint", "ranges", "with_rows", "empty", "failed", "records", (~F.col("_any_failed")).alias("written")
+    # One row per endpoint: whether any range anywhere failed, by a window.
+    nothing_failed = F.sum("failed").over(Window.partitionBy()) == 0
+    return per.select(
+        "endpoint", "ranges", "with_rows", "empty", "failed", "records", nothing_failed.alias("written")
     )
 
 

@@ -597,3 +597,23 @@ select year, compound, best.a + (lap_number - best.lo) as tyre_age, count(*) as
 from m where best.a + (lap_number - best.lo) is not null
 group by all
 """
+
+# Latest load marker per raw table against the sessions table's.
+LOAD_CONSISTENCY = """
+with t as (
+  select 'sessions' as tbl, _load_id from sessions
+  union all select 'drivers', _load_id from drivers
+  union all select 'laps', _load_id from laps
+  union all select 'stints', _load_id from stints
+  union all select 'pit', _load_id from pit
+  union all select 'race_control', _load_id from race_control
+),
+per as (
+  select tbl, arg_max(_load_id, try_cast(_load_id as decimal(24,6))) as latest_load, count(distinct _load_id) as loads
+  from t where _load_id is not null group by tbl
+),
+ref as (select latest_load as sessions_latest from per where tbl = 'sessions')
+select per.tbl as "table", per.latest_load, per.loads, ref.sessions_latest,
+  try_cast(per.latest_load as decimal(24,6)) = try_cast(ref.sessions_latest as decimal(24,6)) as matches_sessions
+from per, ref
+"""

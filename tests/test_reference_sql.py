@@ -53,6 +53,7 @@ CASES = {
     "keep_best_lineitem": ref.KEEP_BEST_LINEITEM,
     "event_intervals": ref.EVENT_INTERVALS,
     "tyre_age_pace": ref.TYRE_AGE_PACE,
+    "load_consistency": ref.LOAD_CONSISTENCY,
 }
 
 
