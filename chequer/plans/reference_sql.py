@@ -8,6 +8,8 @@ break them.
 
 from __future__ import annotations
 
+from chequer import schemas
+
 # Built sessions: one row per key, latest start first, then the latest load.
 BUILT_SESSIONS = """
 select cast(session_key as integer) as session_key, session_name, session_type,
@@ -612,8 +614,44 @@ per as (
   select tbl, arg_max(_load_id, try_cast(_load_id as decimal(24,6))) as latest_load, count(distinct _load_id) as loads
   from t where _load_id is not null group by tbl
 ),
-ref as (select latest_load as sessions_latest from per where tbl = 'sessions')
-select per.tbl as "table", per.latest_load, per.loads, ref.sessions_latest,
-  try_cast(per.latest_load as decimal(24,6)) = try_cast(ref.sessions_latest as decimal(24,6)) as matches_sessions
-from per, ref
+r as (select *, (select latest_load from per where tbl = 'sessions') as sessions_latest from per)
+select tbl as "table", latest_load, loads, sessions_latest,
+  try_cast(latest_load as decimal(24,6)) = try_cast(sessions_latest as decimal(24,6)) as matches_sessions
+from r
 """
+
+
+def _duplicate_keys_part(table: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return f"""
+  select '{table}' as "table", (select count(*) from {table}) as rows,
+    count(*) filter (where n > 1) as duplicate_keys,
+    coalesce(sum(n) filter (where n > 1), 0) as rows_in_duplicates,
+    (select count(*) from {table}) - (select count(*) from (select distinct * from {table})) as exact_repeats
+  from (select {k}, count(*) as n from {table} group by {k})"""
+
+
+# Key repeats and exact repeats per raw table.
+DUPLICATE_RAW_KEYS = "\nunion all".join(_duplicate_keys_part(t, k) for t, k in schemas.RAW_KEYS.items())
+
+
+def _null_profile_part(table: str, ddl: str) -> str:
+    parts = []
+    for name, typ in schemas.field_types(ddl):
+        blanks = f"count(*) filter (where regexp_matches({name}, '^\\s*$'))" if typ == "string" else "null"
+        parts.append(
+            f"select '{table}' as \"table\", '{name}' as \"column\", count(*) as rows, "
+            f"count(*) - count({name}) as nulls, cast({blanks} as bigint) as blanks from {table}"
+        )
+    return "\nunion all ".join(parts)
+
+
+# Nulls and blank strings per column of every raw table.
+RAW_NULL_PROFILE = "\nunion all ".join(
+    _null_profile_part(t, ddl)
+    for t, ddl in (
+        ("sessions", schemas.RAW_SESSIONS), ("drivers", schemas.RAW_DRIVERS), ("laps", schemas.RAW_LAPS),
+        ("stints", schemas.RAW_STINTS), ("pit", schemas.RAW_PIT), ("race_control", schemas.RAW_RACE_CONTROL),
+        ("api_responses", schemas.RAW_API_RESPONSES),
+    )
+)

@@ -54,6 +54,8 @@ CASES = {
     "event_intervals": ref.EVENT_INTERVALS,
     "tyre_age_pace": ref.TYRE_AGE_PACE,
     "load_consistency": ref.LOAD_CONSISTENCY,
+    "duplicate_raw_keys": ref.DUPLICATE_RAW_KEYS,
+    "raw_null_profile": ref.RAW_NULL_PROFILE,
 }
 
 
