@@ -655,3 +655,63 @@ RAW_NULL_PROFILE = "\nunion all ".join(
         ("api_responses", schemas.RAW_API_RESPONSES),
     )
 )
+
+# Team changes within a driver's season.
+MID_SEASON_TEAM_CHANGES = f"""
+with s as ({BUILT_SESSIONS}),
+r as (
+  select cast(d.driver_number as integer) as driver_number, s.year, s.session_key, s.date_start, trim(d.team_name) as team
+  from drivers d join s on cast(d.session_key as integer) = s.session_key
+  where d.driver_number is not null and d.team_name is not null and s.date_start is not null and s.year is not null
+),
+w as (select *, lag(team) over (partition by driver_number, year order by date_start, session_key, team) as from_team from r)
+select driver_number, year, session_key, from_team, team as to_team from w
+where from_team is not null and from_team <> team
+"""
+
+# Driver-years with laps but no identity, and identities without a name.
+DRIVER_YEAR_QUARANTINE = f"""
+with s as ({BUILT_SESSIONS}),
+lt as ({BUILT_LAP_TIMES}),
+ds as ({BUILT_DRIVER_SEASONS}),
+wl as (select lt.driver_number, s.year, count(*) as laps from lt join s on lt.session_key = s.session_key group by all),
+ent as (
+  select cast(d.driver_number as integer) as driver_number, s.year, count(*) filter (where d.team_name is not null) as teams
+  from drivers d join s on cast(d.session_key as integer) = s.session_key where d.driver_number is not null group by all
+)
+select wl.driver_number, wl.year, case when ent.driver_number is null then 'no_record' else 'no_team' end as reason, wl.laps
+from wl left join ent on wl.driver_number = ent.driver_number and wl.year is not distinct from ent.year
+where not exists (select 1 from ds where ds.driver_number = wl.driver_number and ds.year is not distinct from wl.year)
+union all
+select ds.driver_number, ds.year, 'no_name', coalesce(wl.laps, 0)
+from ds left join wl on ds.driver_number = wl.driver_number and ds.year is not distinct from wl.year
+where ds.driver_name is null
+"""
+
+# Least-squares degradation per stint row over its clean laps.
+STINT_DEGRADATION = f"""
+with s as ({BUILT_SESSIONS}),
+lt as ({BUILT_LAP_TIMES}),
+st as (select distinct session_key, driver_number, stint_number, lap_start, lap_end, compound, tyre_age_at_start, _load_id
+       from stints where lap_start is not null and lap_end is not null and lap_start <= lap_end),
+j as (
+  select st.session_key, st.driver_number, st.stint_number, st.lap_start, st.lap_end, st.compound,
+    cast(lt.lap_number as double) as x, cast(lt.lap_duration as double) as y
+  from st join lt on lt.session_key = st.session_key and lt.driver_number = st.driver_number
+   and lt.lap_number between st.lap_start and st.lap_end
+  where not lt.is_pit_out_lap and lt.pit_duration is null and not lt.under_safety_car and not lt.under_vsc
+    and lt.lap_duration > 0
+)
+select session_key, driver_number, stint_number, lap_start, lap_end,
+  case when upper(compound) in ('SOFT', 'MEDIUM', 'HARD', 'INTERMEDIATE', 'WET') then upper(compound) else 'UNKNOWN' end as compound,
+  cast(count(*) as integer) as laps, avg(y) as mean_lap, covar_pop(x, y) / var_pop(x) as slope
+from j group by session_key, driver_number, stint_number, lap_start, lap_end, compound having count(*) >= 3
+"""
+
+# Status-200 responses whose body is not a JSON array.
+MALFORMED_RESPONSES = """
+select response_id, endpoint, min_key, max_key, attempt,
+  case when body is null then 'no_body' when not json_valid(body) then 'not_json' else 'not_array' end as reason
+from api_responses
+where status = 200 and (body is null or not json_valid(body) or json_type(body) <> 'ARRAY')
+"""

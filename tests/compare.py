@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 
 import pandas as pd
 
@@ -16,9 +17,9 @@ def _norm(v):
     if v is pd.NaT:
         return None
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -30,9 +31,28 @@ def _norm(v):
     return v
 
 
+def _order(x):
+    if isinstance(x, float):
+        return (False, f"{x:.3f}")
+    return (x is None, str(x))
+
+
 def rows_of(records, columns) -> list[tuple]:
     out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple(_order(x) for x in t))
+
+
+def same_row(a: tuple, b: tuple) -> bool:
+    """Equal rows, floats within a relative 1e-9."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def spark_rows(df) -> list[tuple]:
@@ -50,5 +70,5 @@ def assert_same(df, con, sql: str):
     got = spark_rows(df)
     want = duck_rows(con, sql, df.columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    diff = [(a, b) for a, b in zip(got, want) if not same_row(a, b)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -56,6 +56,10 @@ CASES = {
     "load_consistency": ref.LOAD_CONSISTENCY,
     "duplicate_raw_keys": ref.DUPLICATE_RAW_KEYS,
     "raw_null_profile": ref.RAW_NULL_PROFILE,
+    "mid_season_team_changes": ref.MID_SEASON_TEAM_CHANGES,
+    "driver_year_quarantine": ref.DRIVER_YEAR_QUARANTINE,
+    "stint_degradation": ref.STINT_DEGRADATION,
+    "malformed_responses": ref.MALFORMED_RESPONSES,
 }
 
 
