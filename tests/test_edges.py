@@ -107,3 +107,31 @@ def test_pit_and_orphans_in_stats(spark):
     assert float(r.fastest_lap_seconds) == 0.0
     strict = models.build_driver_season_stats(lt, sessions, seasons, positive_only=True).first()
     assert float(strict.fastest_lap_seconds) == 90.0 and float(strict.avg_lap_duration_seconds) == 90.0
+
+
+def test_neutralised_periods(spark):
+    from chequer.plans import analysis
+
+    sessions = models.build_sessions(sessions_df(spark, [(1, at(0), at(3600), "c", "l")]))
+    laps = laps_df(spark, [(1, car, n, at((n - 1) * 90), 90.0) for car in (1, 2) for n in range(1, 41)])
+
+    def msg(t, cat, text):
+        return (1, at(t), cat, None, None, None, None, None, text, L)
+
+    rc = spark.createDataFrame([
+        msg(150, "SafetyCar", "SAFETY CAR DEPLOYED"), msg(150, "SafetyCar", "SAFETY CAR DEPLOYED"),
+        msg(320, "SafetyCar", "SAFETY CAR IN THIS LAP"),
+        msg(1000, "SafetyCar", "VIRTUAL SAFETY CAR DEPLOYED"),   # a VSC filed under SafetyCar
+        msg(1100, "VSC", "VIRTUAL SAFETY CAR ENDING"),
+        msg(2000, "Safety Car", "SAFETY CAR DEPLOYED"),           # never ended: runs to the session end
+        msg(2500, "Flag", "YELLOW IN SECTOR 2"),
+    ], schemas.RAW_RACE_CONTROL)
+    got = {(r.kind, r.period): r for r in analysis.neutralised_periods(rc, laps, sessions).collect()}
+    assert set(got) == {("SafetyCar", 1), ("VSC", 1), ("SafetyCar", 2)}
+    first = got[("SafetyCar", 1)]
+    assert (first.deployed_at, first.ended_at, first.open) == (at(150), at(320), False)
+    assert (first.laps, first.cars) == (6, 2)  # laps starting at 90, 180 and 270 s for both cars
+    assert first.duration_seconds == 170.0
+    assert got[("VSC", 1)].ended_at == at(1100)
+    last = got[("SafetyCar", 2)]
+    assert (last.ended_at, last.open) == (at(3600), True)
