@@ -5,14 +5,15 @@ DataFrame. Jobs that publish or load data write under the folder named by
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chequer import schemas
+from chequer import schemas, sinks
 from chequer.plans import analysis, contracts, incremental, ingest, models, refresh
 from chequer.plans.catalog import Tables
 from chequer.session import work_folder
 from chequer.sources import responses as rs
-from chequer.sources.tables import read_table, write_table
 
 
 def _raw_feeds(t: Tables) -> dict[str, DataFrame]:
@@ -20,11 +21,13 @@ def _raw_feeds(t: Tables) -> dict[str, DataFrame]:
 
 
 def _written(spark: SparkSession, df: DataFrame, out: str | None, name: str) -> DataFrame:
-    """Write ``df`` as ``out/name.parquet`` (a fresh work folder when no
-    ``out`` is given), replacing it in full, and read it back."""
-    folder = out or work_folder(spark, "built")
-    write_table(df, folder, name)
-    return read_table(spark, folder, name)
+    """Publish ``df`` as a new version of table ``name`` under ``out`` (a
+    fresh work folder when no ``out`` is given) and read it back. The new
+    version replaces the previous one as the current table; nothing is
+    deleted."""
+    folder = f"{out or work_folder(spark, 'built')}/{name}"
+    sinks.publish_version(spark, folder, {name: df})
+    return sinks.read_current(spark, folder, name)
 
 
 # ------------------------------------------------------------------ builds
@@ -89,7 +92,7 @@ def contract_failing_rows(
     """The failing rows, written next to the contract report."""
     built = Tables(spark, root).built()
     folder = out or work_folder(spark, "validation")
-    write_table(contracts.validate_contracts(built, year_max), folder, "contract_report")
+    _written(spark, contracts.validate_contracts(built, year_max), folder, "contract_report")
     return _written(spark, contracts.contract_failing_rows(built, year_max), folder, "contract_failing_rows")
 
 
@@ -132,7 +135,7 @@ def session_quarantine(spark: SparkSession, root: str, out: str | None = None) -
     beside them as the sessions to publish."""
     sessions = Tables(spark, root).sessions
     folder = out or work_folder(spark, "quarantine")
-    write_table(analysis.accepted_sessions(sessions), folder, "accepted_sessions")
+    _written(spark, analysis.accepted_sessions(sessions), folder, "accepted_sessions")
     return _written(spark, analysis.session_quarantine(sessions), folder, "session_quarantine")
 
 
@@ -169,9 +172,8 @@ def orphan_laps(spark: SparkSession, root: str, out: str | None = None) -> DataF
     t = Tables(spark, root)
     folder = out or work_folder(spark, "orphans")
     referenced, orphans = analysis.orphan_lap_split(t.lap_times, t.sessions)
-    write_table(referenced, folder, "lap_times_referenced")
-    write_table(orphans, folder, "lap_times_orphan")
-    return analysis.orphan_laps(read_table(spark, folder, "lap_times_orphan"), t.sessions)
+    _written(spark, referenced, folder, "lap_times_referenced")
+    return analysis.orphan_laps(_written(spark, orphans, folder, "lap_times_orphan"), t.sessions)
 
 
 def lap_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -288,9 +290,7 @@ def range_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def malformed_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Quarantined responses, also written to their own table."""
     bad = rs.malformed_responses(Tables(spark, root).raw("api_responses"))
-    folder = out or work_folder(spark, "quarantine")
-    write_table(bad, folder, "malformed_responses")
-    return read_table(spark, folder, "malformed_responses")
+    return _written(spark, bad, out or work_folder(spark, "quarantine"), "malformed_responses")
 
 
 def range_extra_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -299,9 +299,8 @@ def range_extra_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, df: DataFrame, out: str | None, table: str) -> DataFrame:
-    folder = out or work_folder(spark, "raw")
-    write_table(df, folder, table)
-    return read_table(spark, folder, table)
+    """A load replaces the raw table as its current version."""
+    return _written(spark, df, out or work_folder(spark, "raw"), table)
 
 
 def load_sessions_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -339,6 +338,8 @@ def load_race_control_feed(spark: SparkSession, root: str, out: str | None = Non
 
 
 def load_range_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replaces the four range-fed raw tables together as one new version
+    under ``out``, or writes nothing when a range failed."""
     t = Tables(spark, root)
     return ingest.load_range_feeds(
         spark, t.raw("api_responses"), out or work_folder(spark, "raw"), ingest.new_load_marker()
@@ -357,21 +358,26 @@ def full_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 # ------------------------------------------------ incremental, streaming
+def _run_folder(spark: SparkSession, out: str | None, purpose: str) -> str:
+    """A folder this run creates: under ``out`` when given, else a work folder."""
+    return f"{out}/{uuid.uuid4().hex}" if out else work_folder(spark, purpose)
+
+
 def merge_lap_loads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return incremental.merge_loads(spark, t.raw("laps"), schemas.LAP_KEY, out or work_folder(spark, "merged_laps"))
+    return incremental.merge_loads(spark, t.raw("laps"), schemas.LAP_KEY, _run_folder(spark, out, "merged_laps"))
 
 
 def incremental_lap_times(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     raw = {n: t.raw(n) for n in incremental.LAP_INPUTS}
-    return incremental.incremental_lap_times(spark, raw, out or work_folder(spark, "incremental_lap_times"))
+    return incremental.incremental_lap_times(spark, raw, _run_folder(spark, out, "incremental_lap_times"))
 
 
 def incremental_season_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     raw = {n: t.raw(n) for n in incremental.STATS_INPUTS}
-    return incremental.incremental_season_stats(spark, raw, out or work_folder(spark, "incremental_season_stats"))
+    return incremental.incremental_season_stats(spark, raw, _run_folder(spark, out, "incremental_season_stats"))
 
 
 def stream_lap_times(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

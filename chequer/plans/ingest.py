@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chequer import sinks
 from chequer.sources import responses as rs
-from chequer.sources.tables import write_table
 
 
 class LoadError(RuntimeError):
@@ -77,7 +77,9 @@ def load_range_feeds(spark: SparkSession, responses: DataFrame, out: str | None,
     report = range_load_report(outcomes)
     rows = report.collect()
     if out is not None and rows and all(r["written"] for r in rows):
-        for endpoint in rs.RANGE_ENDPOINTS:
-            write_table(range_records(responses, endpoint, marker, outcomes), out, rs.FEED_TABLES[endpoint])
+        tables = {
+            rs.FEED_TABLES[e]: range_records(responses, e, marker, outcomes) for e in rs.RANGE_ENDPOINTS
+        }
+        sinks.publish_version(spark, out, tables, version=marker.replace(".", "_"))
     outcomes.unpersist()
     return spark.createDataFrame(rows, report.schema)

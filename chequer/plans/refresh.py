@@ -130,6 +130,6 @@ def full_refresh(spark: SparkSession, root: str, out: str, year_max: int = contr
     pub, report = publish_gold_tables(spark, built, f"{out}/published", year_max)
     for r in pub.collect():
         log.add("publish_gold_tables", r["table"], r["rows"] if r["published"] else 0)
-    log.frame(spark).coalesce(1).write.mode("overwrite").json(f"{out}/runs/{bv}/steps")
+    log.frame(spark).coalesce(1).write.json(f"{out}/runs/{bv}/steps")
     return report
 
