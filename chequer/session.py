@@ -7,7 +7,6 @@ skewed partitions at runtime.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,7 +34,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "chequer") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "chequer", driver_memory: str = "8g"
+) -> SparkSession:
     """A local session for tests and single-machine runs.
 
     Sets a checkpoint folder only when none is configured.
@@ -45,7 +46,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "chequ
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.driver.memory", os.environ.get("CHEQUER_DRIVER_MEMORY", "8g"))
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in SQL_CONF.items():
         builder = builder.config(key, value)
