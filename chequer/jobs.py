@@ -89,9 +89,11 @@ def validate_contracts(spark: SparkSession, root: str, year_max: int = contracts
 def contract_failing_rows(
     spark: SparkSession, root: str, year_max: int = contracts.YEAR_MAX, out: str | None = None
 ) -> DataFrame:
-    """The failing rows, written next to the contract report."""
-    built = Tables(spark, root).built()
+    """The failing rows, written next to the contract report. The built
+    tables are written once and both outputs are computed from that copy."""
     folder = out or work_folder(spark, "validation")
+    t = Tables(spark, root)
+    built, _ = refresh.build_all(spark, t.raw, f"{folder}/built")
     _written(spark, contracts.validate_contracts(built, year_max), folder, "contract_report")
     return _written(spark, contracts.contract_failing_rows(built, year_max), folder, "contract_failing_rows")
 
@@ -349,7 +351,9 @@ def load_range_feeds(spark: SparkSession, root: str, out: str | None = None) ->
 # ------------------------------------------------------ publish, refresh
 def publish_gold_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the three tables when every contract check passes."""
-    result, _ = refresh.publish_gold_tables(spark, Tables(spark, root).built(), out or work_folder(spark, "published"))
+    folder = out or work_folder(spark, "published")
+    built, _ = refresh.build_all(spark, Tables(spark, root).raw, f"{folder}/stage")
+    result, _ = refresh.publish_gold_tables(spark, built, folder)
     return result
 
 

@@ -23,23 +23,49 @@ PUBLISHED = ("sessions", "lap_times", "driver_season_stats")
 def publish_gold_tables(
     spark: SparkSession, built: dict[str, DataFrame], out: str, year_max: int = contracts.YEAR_MAX
 ) -> tuple[DataFrame, DataFrame]:
-    """Validate, then publish the three tables under their contract names
-    when all 23 checks pass. Returns (publication report, contract report)."""
-    report = contracts.validate_contracts(built, year_max)
+    """Publish the three tables under their contract names only when all 23
+    checks pass. The tables are written once, to a fresh version folder; the
+    checks run on that written copy, and the version is made current only
+    if every check passes, so a failure leaves the previous publication
+    current. Returns (publication report, contract report)."""
+    version, counts = sinks.stage_version(spark, out, {n: built[n] for n in PUBLISHED})
+    staged = {n: sinks.read_version(spark, out, version, n) for n in PUBLISHED}
+    report = contracts.validate_contracts(staged, year_max)
     rows = report.collect()
     ok = bool(rows) and all(r["passed"] for r in rows)
     if ok:
-        _, counts = sinks.publish_version(spark, out, {n: built[n] for n in PUBLISHED})
-    else:
-        counts = {}
-        for n in PUBLISHED:
-            counts[n] = built[n].count()
+        sinks.commit_version(spark, out, version)
     result = spark.createDataFrame(
         [(n, counts[n], ok) for n in PUBLISHED], "table string, rows bigint, published boolean"
     )
     return result, spark.createDataFrame(rows, report.schema)
 
 
+def build_all(spark: SparkSession, raw, stage: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Build sessions, lap times, driver seasons and season statistics in
+    dependency order. Each table is written once under ``stage`` and read
+    back before its readers run, so nothing is computed twice and lineage
+    stays short. ``raw(name)`` returns a raw table. Returns the read-back
+    tables and the rows written per table."""
+    counts: dict[str, int] = {}
+
+    def settle(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        version, n = sinks.stage_version(spark, stage, tables)
+        counts.update(n)
+        return {name: sinks.read_version(spark, stage, version, name) for name in tables}
+
+    sessions = settle({"sessions": models.build_sessions(raw("sessions"))})["sessions"]
+    mid = settle({
+        "lap_times": models.build_lap_times(raw("laps"), raw("stints"), raw("pit"), raw("race_control"), sessions),
+        "driver_seasons": models.build_driver_seasons(raw("drivers"), sessions),
+    })
+    stats = settle({
+        "driver_season_stats": models.build_driver_season_stats(mid["lap_times"], sessions, mid["driver_seasons"])
+    })["driver_season_stats"]
+    tables = {"sessions": sessions, **mid, "driver_season_stats": stats}
+    return tables, counts
+
+
 class StepLog:
     """Row counts of each step of a run, kept next to its outputs."""
 
@@ -107,23 +133,13 @@ def full_refresh(spark: SparkSession, root: str, out: str, year_max: int = contr
     def raw(name: str) -> DataFrame:
         return read_table(spark, source, name)
 
-    sessions = models.build_sessions(raw("sessions"))
-    stage = f"{out}/stage"
-    # Each build is written and read back before its readers run.
-    built_version, counts = sinks.publish_version(spark, stage, {"sessions": sessions})
-    log.add("build_sessions", "sessions", counts["sessions"])
-    sessions = read_table(spark, f"{stage}/versions/{built_version}", "sessions")
-    lap_times = models.build_lap_times(raw("laps"), raw("stints"), raw("pit"), raw("race_control"), sessions)
-    driver_seasons = models.build_driver_seasons(raw("drivers"), sessions)
-    v2, counts = sinks.publish_version(spark, stage, {"lap_times": lap_times, "driver_seasons": driver_seasons})
-    log.add("build_lap_times", "lap_times", counts["lap_times"])
-    log.add("build_driver_seasons", "driver_seasons", counts["driver_seasons"])
-    lap_times = read_table(spark, f"{stage}/versions/{v2}", "lap_times")
-    driver_seasons = read_table(spark, f"{stage}/versions/{v2}", "driver_seasons")
-    stats = models.build_driver_season_stats(lap_times, sessions, driver_seasons)
-    built = {"sessions": sessions, "lap_times": lap_times, "driver_season_stats": stats}
-    bv, counts = sinks.publish_version(spark, built_root, built)
-    log.add("build_driver_season_stats", "driver_season_stats", counts["driver_season_stats"])
+    tables, counts = build_all(spark, raw, f"{out}/stage")
+    for name, step in (
+        ("sessions", "build_sessions"), ("lap_times", "build_lap_times"),
+        ("driver_seasons", "build_driver_seasons"), ("driver_season_stats", "build_driver_season_stats"),
+    ):
+        log.add(step, name, counts[name])
+    bv, _ = sinks.publish_version(spark, built_root, {n: tables[n] for n in PUBLISHED})
     built = {n: sinks.read_current(spark, built_root, n) for n in PUBLISHED}
     tests = contracts.run_model_tests(built).collect()
     log.add("run_model_tests", "all", sum(1 for r in tests if r["failures"]))

@@ -57,15 +57,33 @@ def _next_seq(spark: SparkSession, root: str) -> int:
     return max(nums, default=0) + 1
 
 
-def publish_version(
+def stage_version(
     spark: SparkSession, root: str, tables: dict[str, DataFrame], version: str | None = None
 ) -> tuple[str, dict[str, int]]:
-    """Write every table into a new version folder, then make it current.
-    Returns the version id and the rows written per table."""
+    """Write every table into a new version folder without making it
+    current. Returns the version id and the rows written per table."""
     version = version or uuid.uuid4().hex
     folder = f"{root}/versions/{version}"
     counts = {name: write_table(df, folder, name) for name, df in tables.items()}
+    return version, counts
+
+
+def read_version(spark: SparkSession, root: str, version: str, name: str) -> DataFrame:
+    return read_table(spark, f"{root}/versions/{version}", name)
+
+
+def commit_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make a staged version current, in one step."""
     _commit(spark, root, version, _next_seq(spark, root))
+
+
+def publish_version(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], version: str | None = None
+) -> tuple[str, dict[str, int]]:
+    """Write every table into a new version folder, then make it current.
+    Returns the version id and the rows written per table."""
+    version, counts = stage_version(spark, root, tables, version)
+    commit_version(spark, root, version)
     return version, counts
 
 

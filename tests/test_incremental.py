@@ -56,3 +56,16 @@ def test_stream_flags_equal_batch(spark, small):
     got = jobs.stream_race_control_flags(spark, small, out=fresh())
     assert spark_rows(got) == spark_rows(jobs.lap_event_flags(spark, small))
     assert os.path.isdir(small)
+
+
+def test_full_refresh_report_and_rerun(spark):
+    root = data_dir("sf0.01")
+    out = fresh()
+    first = spark_rows(jobs.full_refresh(spark, root, out=out))
+    assert first == spark_rows(jobs.validate_contracts(spark, root))
+    assert spark_rows(jobs.full_refresh(spark, root, out=out)) == first
+
+
+def test_full_refresh_loads_when_every_range_succeeds(spark, small):
+    report = jobs.full_refresh(spark, small, out=fresh()).collect()
+    assert len(report) == 23
