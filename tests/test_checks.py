@@ -1,5 +1,5 @@
 """Each check kind fails on data broken for it; the report and the failing
-rows agree."""
+rows agree. The broken rows are made up for the test."""
 
 from __future__ import annotations
 

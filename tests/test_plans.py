@@ -1,24 +1,29 @@
-"""Plan shape of the lap build: one shuffle of the laps, no nested-loop
-join, no Python function in the plan, filters pushed into the scans."""
+"""Plan shape of the builds: no nested-loop join, no Python function in the
+plan, filters pushed into the laps scan."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from chequer.plans.catalog import Tables
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
 
 
 def test_lap_times_plan(spark, root):
-    t = Tables(spark, root)
-    plan = t.lap_times._jdf.queryExecution().sparkPlan().toString()
+    plan = plan_text(Tables(spark, root).lap_times)
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    laps_scans = [line for line in plan.splitlines() if "laps.parquet" in line]
-    assert laps_scans and all("PushedFilters: [IsNotNull(session_key), IsNotNull(driver_number)]" in l for l in laps_scans)
+    scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "laps.parquet" in block]
+    assert scans and all("PushedFilters: [IsNotNull(session_key), IsNotNull(driver_number)]" in b for b in scans)
 
 
 def test_season_stats_plan_has_no_python(spark, root):
-    plan = Tables(spark, root).driver_season_stats._jdf.queryExecution().sparkPlan().toString()
+    plan = plan_text(Tables(spark, root).driver_season_stats)
     assert "Python" not in plan and "NestedLoop" not in plan
