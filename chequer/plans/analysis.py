@@ -574,10 +574,10 @@ def fastest_lap_per_session(lap_times: DataFrame, sessions: DataFrame) -> DataFr
     )
 
 
-def approx_lap_quantiles(lap_times: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_lap_quantiles(lap_times: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of positive lap times per car
     and session. ``percentile_approx`` returns an observed value with rank
-    error at most n / accuracy, far inside the 1% bound."""
+    error at most n / accuracy, a tenth of the 1% bound."""
     laps = lap_times.where(F.col("lap_duration") > 0)
     return laps.groupBy("session_key", "driver_number").agg(
         F.count(F.lit(1)).alias("laps"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chequer.operators.batching import key_batches
 from chequer.operators.dedup import keep_best
 from chequer.operators.intervals import flag_intervals, overlap_pairs
+from tests.conftest import data_dir
 
 
 def test_key_batches_cover_keys_once(spark):
@@ -114,3 +115,46 @@ def test_range_lookup_brute_force(spark):
         else:
             want.append((i, None))
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_approx_quantiles_within_rank_bound(spark):
+    import math
+
+    from chequer import jobs
+
+    root = data_dir("sf0.01")
+    got = {(r.session_key, r.driver_number): r for r in jobs.approx_lap_quantiles(spark, root).collect()}
+    laps = jobs.build_lap_times(spark, root).where("lap_duration > 0").select(
+        "session_key", "driver_number", "lap_duration"
+    ).toPandas()
+    assert len(got) == laps.groupby(["session_key", "driver_number"]).ngroups
+    for (s, d), g in laps.groupby(["session_key", "driver_number"]):
+        values = sorted(g["lap_duration"])
+        n = len(values)
+        r = got[(s, d)]
+        assert r.laps == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            target = math.ceil(q * n)
+            slack = math.ceil(0.01 * n)
+            assert ranks and min(abs(k - target) for k in ranks) <= slack, (s, d, q)
+
+
+def test_approx_distinct_drivers_within_five_percent(spark):
+    from chequer import jobs
+    from chequer.plans.catalog import Tables
+
+    for scale in ("sf0.01", "sf0.1"):
+        root = data_dir(scale)
+        got = {r.year: r for r in jobs.approx_distinct_drivers(spark, root).collect()}
+        sessions = jobs.build_sessions(spark, root).select("session_key", "year")
+        drivers = Tables(spark, root).raw("drivers").where("driver_number is not null")
+        exact = (
+            drivers.join(sessions, drivers["session_key"] == sessions["session_key"].cast("bigint"))
+            .groupBy("year").agg(F.count_distinct("driver_number").alias("n"), F.count_distinct(drivers["session_key"]).alias("s"))
+            .collect()
+        )
+        assert len(got) == len(exact)
+        for r in exact:
+            assert got[r.year].sessions == r.s
+            assert abs(got[r.year].drivers_estimate - r.n) <= round(0.05 * r.n), (scale, r.year)
