@@ -715,3 +715,42 @@ select response_id, endpoint, min_key, max_key, attempt,
 from api_responses
 where status = 200 and (body is null or not json_valid(body) or json_type(body) <> 'ARRAY')
 """
+
+# Outcome of each logged key-range fetch under the retry rules.
+RANGE_FETCH_OUTCOMES = """
+with a as (
+  select *, row_number() over (partition by endpoint, min_key, max_key order by attempt asc nulls last, response_id) as pos
+  from api_responses where endpoint in ('/v1/laps', '/v1/pit', '/v1/stints', '/v1/race_control')
+),
+d as (
+  select *,
+    case when json_valid(body) and json_type(body) = 'ARRAY' then json_array_length(body) end as n,
+    try_cast(retry_after as double) as ra
+  from a where pos <= 5
+),
+s as (
+  select *,
+    case
+      when status is null then null
+      when status = 429 then case when retry_after is not null and ra is null then 'failed' end
+      when status = 404 then 'empty'
+      when status = 200 then case when n is null then 'failed' when n = 0 then 'empty' else 'rows' end
+      else 'failed' end as decision,
+    case
+      when status is null then pow(2, attempt)
+      when status = 429 and retry_after is null then pow(2, attempt)
+      when status = 429 and ra is not null then ra
+      else 0 end as wait
+  from d
+),
+r as (
+  select endpoint, min_key, max_key, min(pos) filter (where decision is not null) as dpos, count(*) as npos
+  from s group by endpoint, min_key, max_key
+)
+select r.endpoint, r.min_key, r.max_key, coalesce(x.decision, 'failed') as outcome, x.response_id as decided_by,
+  cast(coalesce(r.dpos, r.npos) as integer) as attempts,
+  cast((select coalesce(sum(w.wait), 0) from s w where w.endpoint = r.endpoint and w.min_key = r.min_key
+        and w.max_key = r.max_key and w.pos < coalesce(r.dpos, 6)) as double) as wait_seconds,
+  cast(case when x.decision = 'rows' then x.n when x.decision = 'empty' then 0 end as integer) as records
+from r left join s x on x.endpoint = r.endpoint and x.min_key = r.min_key and x.max_key = r.max_key and x.pos = r.dpos
+"""

@@ -60,6 +60,7 @@ CASES = {
     "driver_year_quarantine": ref.DRIVER_YEAR_QUARANTINE,
     "stint_degradation": ref.STINT_DEGRADATION,
     "malformed_responses": ref.MALFORMED_RESPONSES,
+    "range_fetch_outcomes": ref.RANGE_FETCH_OUTCOMES,
 }
 
 
@@ -83,3 +84,10 @@ def scale(request):
 def test_job_matches_sql(spark, scale, name):
     root, con = scale
     assert_same(getattr(jobs, name)(spark, root), con, CASES[name])
+
+
+@pytest.mark.parametrize("name", ["range_fetch_outcomes", "malformed_responses"])
+def test_response_log_jobs_at_sf01(spark, name):
+    """The sf0.1 response log holds the most retry cases."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_same(getattr(jobs, name)(spark, root), _duck(root), CASES[name])
