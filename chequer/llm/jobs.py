@@ -5,14 +5,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import packed_ids
+from chequer.llm import packed_ids, quality
 from chequer.session import work_folder
 
 WORD_END_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+GOOD_SCORE = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,3 +33,17 @@ def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
         _table(spark, root, "documents"), path, tokenizer_file(WORD_END_TOKENIZER), END_ID
     )
     return packed_ids.read_checksums(spark, path)
+
+
+def held_out() -> Column:
+    """True for the fifth of documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's quality with a model learned from the labels
+    of the documents that are not held out; 0.3 and above counts as good."""
+    docs = _table(spark, root, "documents")
+    model = quality.fit_quality(docs, _table(spark, root, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
