@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import packed_ids, quality
+from chequer.llm import decontaminate, packed_ids, quality
 from chequer.session import work_folder
 
 WORD_END_TOKENIZER = "word_bpe_49k.json"
@@ -47,3 +47,16 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit_quality(docs, _table(spark, root, "labels").where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Report the benchmark items that stand in each document."""
+    found = decontaminate.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
