@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import decontaminate, packed_ids, quality
+from chequer.llm import decontaminate, ngram_join, packed_ids, quality
 from chequer.session import work_folder
 
 WORD_END_TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +60,8 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word runs."""
+    return ngram_join.similar_documents(_table(spark, root, "documents"), n=3, percent=90)
