@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import decontaminate, ngram_join, packed_ids, quality
+from chequer.llm import decontaminate, ngram_join, packed_ids, quality, sharding
 from chequer.session import work_folder
 
 WORD_END_TOKENIZER = "word_bpe_49k.json"
@@ -65,3 +65,19 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share nine tenths of their three-word runs."""
     return ngram_join.similar_documents(_table(spark, root, "documents"), n=3, percent=90)
+
+
+def byte_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents into eight shards of nearly equal bytes and return
+    where each one stands."""
+    path = work_folder(spark, "shards")
+    sharding.write_shards(_table(spark, root, "documents"), path, shards=8)
+    return sharding.read_shards(spark, path).select(
+        "doc_id",
+        "size",
+        F.crc32(F.encode(F.coalesce("document.text", F.lit("")), "UTF-8")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.col("shard").cast("int").alias("shard"),
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
