@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import decontaminate, ngram_join, packed_ids, quality, sharding
+from chequer.llm import decontaminate, ngram_join, packed_ids, quality, sharding, vector_forest
 from chequer.session import work_folder
 
 WORD_END_TOKENIZER = "word_bpe_49k.json"
@@ -81,3 +81,9 @@ def byte_shards(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    rows = _table(spark, root, "embeddings").select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    return vector_forest.nearest_vectors(rows, F.col("vec_id") % 20 == 0, k=20)
