@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import decontaminate, ngram_join, packed_ids, quality, sharding, vector_forest
+from chequer.llm import decontaminate, ngram_join, packed_ids, personal_data, quality, sharding, vector_forest
 from chequer.session import work_folder
 
 WORD_END_TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +87,14 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     rows = _table(spark, root, "embeddings").select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     return vector_forest.nearest_vectors(rows, F.col("vec_id") % 20 == 0, k=20)
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the clear spans,
+    and all spans with those added from context."""
+    docs = _table(spark, root, "documents")
+    found = personal_data.personal_data(personal_data.fit_field(docs), F.col("text"))
+    counts = [F.col("found.counts")[i].alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id", *counts, F.sha2("found.clear", 256).alias("base_sha256"), "found.spans"
+    )
