@@ -8,10 +8,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import decontaminate, ngram_join, packed_ids, personal_data, quality, sharding, vector_forest
+from chequer.llm import (
+    decontaminate,
+    line_dedup,
+    mixing,
+    ngram_join,
+    packed_ids,
+    personal_data,
+    quality,
+    sharding,
+    token_counts,
+    vector_forest,
+)
 from chequer.session import work_folder
 
 WORD_END_TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 GOOD_SCORE = 0.3
 
@@ -98,3 +110,22 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select(
         "doc_id", *counts, F.sha2("found.clear", 256).alias("base_sha256"), "found.spans"
     )
+
+
+def repeated_line_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of every document that repeat an earlier run of lines."""
+    return line_dedup.repeated_lines(_table(spark, root, "documents"))
+
+
+def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    pieces = token_counts.read_pieces(tokenizer_file(PIECES))
+    return token_counts.text_token_counts(_table(spark, root, "documents"), pieces)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's chance in a mix of half the words, and the draw."""
+    mixed = mixing.mixing_chances(_table(spark, root, "documents"), keep=0.5)
+    return mixed.select(
+        "document.doc_id", "document.source", "document.lang", "topic", "n_words", "probability", "kept"
+    )
