@@ -41,7 +41,7 @@ BLOCK_SCHEMA = T.StructType(
 )
 
 
-ENCODED_BYTES = 16 << 20  # of text in one block at most, or one longer text
+ENCODED_BYTES = 8 << 20  # of text in one block at most, or one longer text
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -127,7 +127,7 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))  # one row per written file
     offsets = parts.withColumn("offset", F.sum("part_ids").over(Window.orderBy("part")) - F.col("part_ids"))
-    return blocks.join(offsets, "part").withColumn("start", F.col("offset") + F.col("before")).drop("offset", "part_ids")
+    return blocks.join(F.broadcast(offsets), "part").withColumn("start", F.col("offset") + F.col("before")).drop("offset", "part_ids")
 
 
 def block_documents(batch: pa.RecordBatch) -> Iterator[tuple[list[int], np.ndarray, np.ndarray, np.ndarray]]:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
 
 
 class WordEncoder:
