@@ -21,8 +21,8 @@ from chequer.llm.words import text_chunks
 
 WORD_START = "▁"
 UNKNOWN = -25.0  # score of each byte that no piece covers
-CACHED_WORDS = 1 << 20
-READ_BYTES = 16 << 20
+CACHED_WORDS = 1 << 19
+READ_BYTES = 8 << 20
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
