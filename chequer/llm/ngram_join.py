@@ -4,7 +4,8 @@ All n-grams get one global order, rare ones first. Two similar sets must
 share an n-gram among the first few of each, so only documents that do are
 compared. They meet in blocks: an n-gram's block is named after one document
 that has it, so near copies, which share most of their n-grams, meet in few
-blocks and not in one for each n-gram. In a block the ordered sets of one
+blocks and not in one for each n-gram. Documents that meet only in n-grams of
+few documents must share enough of those to be compared at all. In a block the ordered sets of one
 side form a prefix tree. It is walked once for all sets of the other side
 together, sharing the overlap counted so far between all sets below a node,
 and left where too few n-grams remain to reach the threshold.
@@ -31,6 +32,7 @@ from chequer.llm.words import NON_SPACE, find_words, sequence_hashes, text_chunk
 ORDER_BITS = 14
 BLOCK_NGRAMS = 1 << 18
 BLOCK_SETS = 512
+PAIRED_DOCS = 8
 
 
 def _ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,19 +117,38 @@ def _describe_sets(docs: DataFrame, n: int, percent: int, ranks) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """Which documents are compared where: ``block``, ``left``, ``right`` and
-    ``doc_id``. A large block is cut into slices, and every two slices meet."""
-    heads = sets.select("doc_id", "n_shingles", F.explode("head").alias("ngram"))
-    named = heads.groupBy("ngram").agg(
-        F.count("*").alias("docs"), F.min(F.struct(F.xxhash64("doc_id").alias("h"), "doc_id")).alias("name")
+def _likely_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents that meet only in rare n-grams and share enough of
+    them to be similar. Past the first few n-grams of the longer set, fewer
+    remain than the threshold asks for; the rest must be shared among those."""
+    groups = members.groupBy("ngram").agg(F.sort_array(F.collect_list(F.struct("doc_id", "n_shingles"))).alias("docs"))
+    pairs = F.flatten(
+        F.transform(
+            "docs",
+            lambda a, i: F.transform(F.slice("docs", i + 2, PAIRED_DOCS), lambda b: F.struct(a.alias("a"), b.alias("b"))),
+        )
     )
-    named = named.where("docs > 1").select("ngram", F.col("name.doc_id").alias("block"))
-    members = saved(heads.join(named, "ngram").select("block", "doc_id", "n_shingles").distinct(), "block-members")
+    counted = groups.select(F.inline(pairs)).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
+    needed = F.ceil(percent * (a + b) / (100 + percent)) - F.ceil(percent * F.greatest(a, b) / 100) + 1
+    alike = (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (F.col("shared") >= needed)
+    return counted.where(alike).select(F.col("a.doc_id").alias("block"), F.explode(F.array("a", "b")).alias("doc"))
+
+
+def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Which documents are compared where: ``block``, ``left``, ``right``,
+    ``own`` and ``doc_id``. A large block is cut into slices, and every two
+    slices meet."""
+    heads = sets.select("doc_id", "n_shingles", F.explode("head").alias("ngram"))
+    named = heads.groupBy("ngram").agg(F.count("*").alias("docs"), F.min(F.xxhash64("doc_id")).alias("block"))
+    members = saved(heads.join(named.where("docs > 1"), "ngram"), "shared-ngrams")
+    pairs = _likely_pairs(members.where(F.col("docs") <= PAIRED_DOCS), percent)
+    members = members.where(F.col("docs") > PAIRED_DOCS).select("block", "doc_id", "n_shingles")
+    members = saved(members.union(pairs.select("block", "doc.*")).distinct(), "block-members")
     slices = members.groupBy("block").agg(
-        F.greatest(
-            F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_SETS)
-        ).cast("int").alias("slices")
+        F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_SETS))
+        .cast("int")
+        .alias("slices")
     )
     own = F.pmod(F.xxhash64("doc_id", F.lit("slice")), "slices").cast("int")
     each = members.join(slices, "block").select(
@@ -210,7 +231,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     classes = filled.groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("head").alias("head")
     )
-    blocks = saved(_blocks(saved(classes, "ngram-classes")), "blocks")
+    blocks = saved(_blocks(saved(classes, "ngram-classes"), percent), "blocks")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
