@@ -29,10 +29,10 @@ from chequer.llm.components import connected_components
 from chequer.llm.storage import saved
 from chequer.llm.words import NON_SPACE, find_words, sequence_hashes, text_chunks
 
-ORDER_BITS = 14
+ORDER_BITS = 18
 BLOCK_NGRAMS = 1 << 18
 BLOCK_SETS = 512
-PAIRED_DOCS = 8
+PAIRED_DOCS = 64
 
 
 def _ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
