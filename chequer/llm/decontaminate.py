@@ -2,7 +2,7 @@
 
 A benchmark item counts as found where a window of its words stands in a
 document word for word. Each window is looked up by its rarest shingle (a run
-of three words) alone: a document without it cannot hold the window. The
+of five words) alone: a document without it cannot hold the window. The
 steps:
 
 1. Documents are read once. Shingles that the benchmark has too are spotted
@@ -26,7 +26,7 @@ from chequer.llm.storage import saved
 from chequer.llm.words import ALPHANUMERIC, find_words, sequence_hashes, text_chunks
 
 WINDOW_WORDS = 10
-SHINGLE_WORDS = 3
+SHINGLE_WORDS = 5
 SLOTS = 1 << 22
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
