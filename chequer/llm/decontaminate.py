@@ -27,7 +27,7 @@ from chequer.llm.words import ALPHANUMERIC, find_words, sequence_hashes, text_ch
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
-SLOTS = 1 << 22
+SLOTS = 1 << 23
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -57,11 +57,12 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bitmap slots of the shingles of each window, by shingle length."""
     for batch in batches:
         found = find_words(batch.column("words"), ALPHANUMERIC)
-        sizes = np.minimum(np.diff(found.first), SHINGLE_WORDS)
+        counts = np.diff(found.first)
         for size in range(1, SHINGLE_WORDS + 1):
             slots = sequence_hashes(found.hashes, size) % np.uint64(SLOTS)
-            owner = np.repeat(sizes, np.diff(found.first))[: len(slots)]
-            kept = np.unique(slots[owner == size]).astype(np.int64)
+            room = np.repeat(found.first[1:], counts)[: len(slots)] - np.arange(len(slots))
+            owner = np.repeat(np.minimum(counts, SHINGLE_WORDS), counts)[: len(slots)]
+            kept = np.unique(slots[(owner == size) & (room >= size)]).astype(np.int64)
             yield pa.RecordBatch.from_pydict({"size": pa.array([size] * len(kept), pa.int32()), "slot": kept})
 
 
