@@ -250,7 +250,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     compared = docs.select(F.col("doc_id").cast("long"), "text").join(
         blocks.select("doc_id").distinct(), "doc_id", "left_semi"
     )
-    loaded = saved(compared.mapInArrow(load, "doc_id long, ngrams binary"), "compared-sets")
+    loaded = compared.mapInArrow(load, "doc_id long, ngrams binary")
     links = blocks.join(loaded, "doc_id").groupBy("block", "left", "right").applyInArrow(compare, "a long, b long")
 
     reached = connected_components(links)
