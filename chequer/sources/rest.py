@@ -63,6 +63,29 @@ def http_get(url: str, timeout: float = 120.0) -> Response:
         raise TransportError(str(e)) from e
 
 
+def retry_wait(response: Response | None, attempt: int) -> float | None:
+    """Seconds to wait before the next attempt, or None when the reply is
+    final. ``response`` is None after a transport error."""
+    asked = response.retry_after if response and response.status == 429 else None
+    if asked is not None:
+        try:
+            return float(asked)
+        except ValueError:
+            return None
+    return 2.0**attempt if response is None or response.status == 429 else None
+
+
+def final_records(response: Response, url: str) -> list[dict]:
+    """What a final reply holds; anything but records or 404 fails the range."""
+    records = {200: response.body, 404: "[]"}.get(response.status)
+    if records is None:
+        raise RangeFailed(f"{url}: HTTP {response.status}, Retry-After {response.retry_after!r}")
+    records = json.loads(records)
+    if not isinstance(records, list):
+        raise RangeFailed(f"{url}: body is not a JSON array")
+    return records
+
+
 def fetch_range(
     get: Callable[[str], Response],
     url: str,
@@ -70,33 +93,18 @@ def fetch_range(
     sleep: Callable[[float], None] = time.sleep,
 ) -> list[dict]:
     """The records of one range under the retry rules."""
-    last: Exception | None = None
+    problem = None
     for attempt in range(max_attempts):
+        response = None
         try:
-            resp = get(url)
-        except TransportError as e:
-            last = e
-            sleep(2.0**attempt)
-            continue
-        if resp.status == 404:
-            return []
-        if resp.status == 429:
-            if resp.retry_after is None:
-                sleep(2.0**attempt)
-                continue
-            try:
-                wait = float(resp.retry_after)
-            except ValueError as e:
-                raise RangeFailed(f"{url}: unusable Retry-After {resp.retry_after!r}") from e
-            sleep(wait)
-            continue
-        if resp.status != 200:
-            raise RangeFailed(f"{url}: HTTP {resp.status}")
-        records = json.loads(resp.body)
-        if not isinstance(records, list):
-            raise RangeFailed(f"{url}: body is not a JSON array")
-        return records
-    raise RangeFailed(f"{url}: no usable response after {max_attempts} attempts") from last
+            response = get(url)
+        except TransportError as error:
+            problem = error
+        wait = retry_wait(response, attempt)
+        if response is not None and wait is None:
+            return final_records(response, url)
+        sleep(wait or 0.0)
+    raise RangeFailed(f"{url}: no usable response after {max_attempts} attempts") from problem
 
 
 def range_url(base_url: str, endpoint: str, lo: int, hi: int) -> str:
