@@ -7,26 +7,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chequer.operators.joins import broadcast_if_small
+from chequer.session import work_folder
 
 
-def global_rank(df: DataFrame, column: str, partitions: int | None = None, out: str = "_rank") -> DataFrame:
+def global_rank(df: DataFrame, column: str, out: str = "_rank") -> DataFrame:
     """1-based position of each row in ascending order of ``column`` (which
-    should be distinct and non-null). Only one count per partition crosses
-    partitions."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(column)).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    local = ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_part").orderBy(column)))
-    return (
-        local.join(broadcast_if_small(offsets), "_part")
-        .withColumn(out, F.col("_off") + F.col("_i"))
-        .drop("_part", "_off", "_i")
-    )
+    should be distinct and non-null). The ordered rows are written once, so
+    that positions and row counts come from the same partitions."""
+    path = work_folder(df.sparkSession, "ranked")
+    ordered = df.repartitionByRange(F.col(column)).sortWithinPartitions(column)
+    ordered.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_place", 33))
+    parts = placed.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")  # one row per written partition
+    shifts = parts.select("_part", (before - F.col("_first") + 1).alias("_shift"))
+    ranked = placed.join(shifts, "_part").withColumn(out, F.col("_place") + F.col("_shift"))
+    return ranked.select(*df.columns, out)
 
 
 def key_batches(keys: DataFrame, column: str, size: int = 25) -> DataFrame:

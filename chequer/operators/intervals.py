@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chequer.operators.joins import fits_broadcast
+from chequer.session import work_folder
 
 
 def to_intervals(
@@ -167,59 +167,30 @@ def to_intervals_ranged(
     start: str,
     fallback_end: str | None = None,
     out: str = "window_end",
-    partitions: int | None = None,
 ) -> DataFrame:
     """``to_intervals`` for skewed keys (ascending ``order`` columns, nulls
     last). A hash-partitioned window sends every row of a key to one task;
-    here the rows are range-partitioned on (keys, order), so a key holding a
-    large share of the rows is split over several partitions. Each sorted
-    partition computes its rows' next start locally (vectorised, in Arrow
-    batches); the last row of a partition takes the first row of the next
-    non-empty partition when the key continues there, read from a table with
-    one row per partition.
+    here the rows are first cut into runs by (keys, order) and written, so a
+    key holding a large share of the rows has several runs. The next start is
+    found within each run; the last row of a run takes the first row of the
+    key's next run, from a table with one row per key and run.
     """
-    import pandas as pd
-
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
     sort_cols = [F.asc_nulls_first(k) for k in keys] + [F.asc_nulls_last(o) for o in order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    ranged = ranged.withColumn("_p", F.spark_partition_id())
-
-    head_order = F.struct(*[F.col(k) for k in keys], *[x for o in order for x in (F.col(o).isNull(), F.col(o))])
-    heads = ranged.groupBy("_p").agg(F.min_by(F.struct(*[F.col(k) for k in keys], F.col(start)), head_order).alias("_h"))
-    # Partitions are few: the next non-empty partition's head, per partition.
-    nxt = heads.select(
-        "_p", F.lead("_h").over(Window.orderBy("_p")).alias("_nh")
-    )
-
-    base = ranged.schema
-    out_schema = StructType(
-        [*base.fields, StructField("_next", base[start].dataType), StructField("_last", BooleanType())]
-    )
-    key_list = list(keys)
-
-    def local_lead(batches):
-        pending = None
-        for pdf in batches:
-            if pending is not None:
-                pdf = pd.concat([pending, pdf], ignore_index=True)
-            if len(pdf) == 0:
-                continue
-            k = pdf[key_list]
-            nk = k.shift(-1)
-            same = ((k == nk) | (k.isna() & nk.isna())).all(axis=1)
-            nxt_start = pdf[start].shift(-1).where(same)
-            pdf = pdf.assign(_next=nxt_start, _last=False)
-            pending = pdf.iloc[[-1]].drop(columns=["_next", "_last"])
-            yield pdf.iloc[:-1]
-        if pending is not None:
-            yield pending.assign(_next=pd.NaT if str(pending[start].dtype).startswith("datetime") else None, _last=True)
-
-    local = ranged.mapInPandas(local_lead, out_schema)
-    joined = local.join(F.broadcast(nxt), "_p", "left")  # one row per partition
-    continues = F.lit(True)
-    for k in keys:
-        continues = continues & F.col(k).eqNullSafe(F.col("_nh")[k])
-    following = F.when(F.col("_last") & continues, F.col("_nh")[start]).otherwise(F.col("_next"))
-    end = F.coalesce(following, F.col(fallback_end)) if fallback_end else following
-    return joined.withColumn(out, end).drop("_p", "_nh", "_next", "_last")
+    path = work_folder(spark, "interval-runs")
+    df.repartitionByRange(*sort_cols).withColumn("_run", F.spark_partition_id()).write.parquet(path)
+    runs = spark.read.parquet(path)
+
+    within = Window.partitionBy("_run", *keys).orderBy(*[F.asc_nulls_last(o) for o in order])
+    following = runs.withColumn("_next", F.lead(F.struct(F.col(start).alias("at"))).over(within))
+    place = F.struct(*[x for o in order for x in (F.col(o).isNull(), F.col(o))])
+    heads = runs.groupBy("_run", *keys).agg(F.min_by(F.struct(F.col(start).alias("at")), place).alias("_head"))
+    later = heads.select(
+        F.col("_run").alias("_of_run"),
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        F.lead("_head").over(Window.partitionBy(*keys).orderBy("_run")).alias("_later"),
+    ).where(F.col("_later").isNotNull())
+    same = [F.col("_run") == F.col("_of_run"), *[F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]]
+    end = F.coalesce("_next", "_later")["at"]
+    joined = following.join(later, same, "left")
+    return joined.select(*df.columns, (F.coalesce(end, F.col(fallback_end)) if fallback_end else end).alias(out))

@@ -432,7 +432,7 @@ def stint_degradation(raw_stints: DataFrame, lap_times: DataFrame) -> DataFrame:
     (seconds per lap), over stints with at least 3 clean laps."""
     stints = _clean_stints(raw_stints).select(
         "session_key", "driver_number", "stint_number", "lap_start", "lap_end", "compound"
-    )
+    ).distinct()
     clean = lap_times.where(
         ~F.col("is_pit_out_lap") & F.col("pit_duration").isNull() & ~F.col("under_safety_car")
         & ~F.col("under_vsc") & F.col("lap_duration").isNotNull() & (F.col("lap_duration") > 0)
@@ -633,10 +633,11 @@ def key_range_batches(raw_sessions: DataFrame, size: int = 25) -> DataFrame:
 
 
 def neutralised_periods(raw_race_control: DataFrame, raw_laps: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Safety-car and virtual-safety-car periods, from each deployment
+    """Safety-car and virtual-safety-car periods, from a deployment
     message to the next ending message of the same kind in the session
     (open periods run to the session end), with the laps and cars whose lap
-    window overlaps the period.
+    window overlaps the period. A deployment repeated before the ending
+    belongs to the period that is already running.
 
     The kind comes from the message text, so a VSC deployment filed under
     SafetyCar still opens a VSC period; category spellings that differ only
@@ -656,7 +657,9 @@ def neutralised_periods(raw_race_control: DataFrame, raw_laps: DataFrame, sessio
         .distinct()
     )
     w = Window.partitionBy("session_key", "kind").orderBy("date", F.desc("event"))
-    numbered = msgs.withColumn("period", F.sum(F.when(F.col("event") == "deploy", 1).otherwise(0)).over(w))
+    running = F.coalesce(F.lag("event").over(w) == "deploy", F.lit(False))
+    opens = msgs.withColumn("_opens", ((F.col("event") == "deploy") & ~running).cast("int"))
+    numbered = opens.withColumn("period", F.sum("_opens").over(w))
     periods = (
         numbered.where(F.col("period") > 0)
         .groupBy("session_key", "kind", "period")

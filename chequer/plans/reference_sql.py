@@ -692,7 +692,7 @@ where ds.driver_name is null
 STINT_DEGRADATION = f"""
 with s as ({BUILT_SESSIONS}),
 lt as ({BUILT_LAP_TIMES}),
-st as (select distinct session_key, driver_number, stint_number, lap_start, lap_end, compound, tyre_age_at_start, _load_id
+st as (select distinct session_key, driver_number, stint_number, lap_start, lap_end, compound
        from stints where lap_start is not null and lap_end is not null and lap_start <= lap_end),
 j as (
   select st.session_key, st.driver_number, st.stint_number, st.lap_start, st.lap_end, st.compound,

@@ -93,7 +93,7 @@ def test_ranged_intervals_split_a_hot_key(spark):
             for i in range(600)]
     df = spark.createDataFrame(rows, "id int, u int, ts timestamp")
     want = to_intervals(df, ["u"], [F.asc_nulls_last("ts"), F.asc_nulls_last("id")], "ts", out="nxt")
-    got = to_intervals_ranged(df, ["u"], ["ts", "id"], "ts", out="nxt", partitions=7)
+    got = to_intervals_ranged(df, ["u"], ["ts", "id"], "ts", out="nxt")
     assert sorted(map(tuple, got.select("id", "u", "ts", "nxt").collect()), key=lambda t: t[0]) == \
         sorted(map(tuple, want.select("id", "u", "ts", "nxt").collect()), key=lambda t: t[0])
 
