@@ -59,13 +59,19 @@ FEED_TABLES = {
     "/v1/race_control": "race_control",
 }
 
-RECORDS = "array<map<string,string>>"
-
-
 def array_length(body: Column) -> Column:
     """Elements of a JSON array body; null for a body that is not a
     well-formed JSON array."""
-    return F.json_array_length(body)
+    return F.when(is_json(body), F.json_array_length(body))
+
+
+def is_json(body: Column) -> Column:
+    """True when the whole body is one JSON value. A parser stops at the end
+    of the first value; put into an array, alone and before another element,
+    only a single whole value gives arrays of one and two elements."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
 
 def attempt_decision(status: Column, retry_after: Column, attempt: Column, n_records: Column) -> tuple[Column, Column]:
@@ -92,14 +98,17 @@ def range_fetch_outcomes(responses: DataFrame, endpoints=RANGE_ENDPOINTS) -> Dat
     """(endpoint, min_key, max_key, outcome, decided_by, attempts,
     wait_seconds, records) per logged key range."""
     rng = ["endpoint", "min_key", "max_key"]
-    logged = responses.where(F.col("endpoint").isin(*endpoints))
+    # Bodies are counted first and left behind, so the shuffle carries none.
+    logged = responses.where(F.col("endpoint").isin(*endpoints)).select(
+        *rng, "attempt", "response_id", "status", "retry_after", array_length(F.col("body")).alias("_n")
+    )
     first = (
         logged.withColumn(
             "_pos", F.row_number().over(Window.partitionBy(*rng).orderBy(F.asc_nulls_last("attempt"), "response_id"))
         )
         .where(F.col("_pos") <= MAX_ATTEMPTS)
     )
-    n = array_length(F.col("body"))
+    n = F.col("_n")
     decision, wait = attempt_decision(F.col("status"), F.col("retry_after"), F.col("attempt"), n)
     steps = first.select(
         *rng,
@@ -126,18 +135,28 @@ def range_fetch_outcomes(responses: DataFrame, endpoints=RANGE_ENDPOINTS) -> Dat
     )
 
 
+def _typed(text: Column, kind: str) -> Column:
+    """The text as ``kind``, or null. A whole number may be written as 10.0."""
+    if kind != "bigint":
+        return text if kind == "string" else text.try_cast(kind)
+    number = text.try_cast("decimal(38,6)")
+    return F.coalesce(text.try_cast(kind), F.when(number == F.floor(number), number.try_cast(kind)))
+
+
 def decode_records(responses: DataFrame, endpoint: str, carry=()) -> DataFrame:
     """One typed row per element of each response body's JSON array. Fields
     map by name, numeric text is accepted, a missing field or JSON null gives
-    null, and other fields are ignored. ``carry`` columns are kept."""
-    recs = responses.select(*carry, F.explode(F.from_json("body", RECORDS)).alias("_r"))
+    null, and other fields are ignored. An element that is no object gives a
+    row of nulls. ``carry`` columns are kept."""
+    elements = responses.select(*carry, F.explode(F.from_json("body", "array<string>")).alias("_e"))
+    recs = elements.select(*carry, F.from_json("_e", "map<string,string>").alias("_r"))
     r = F.col("_r")
     cols = []
     for name, typ in FEED_FIELDS[endpoint]:
         value = r[name]
         if endpoint == "/v1/pit" and name == "lane_duration":
             value = F.when(F.map_contains_key(r, "lane_duration"), r["lane_duration"]).otherwise(r["pit_duration"])
-        cols.append((value if typ == "string" else value.try_cast(typ)).alias(name))
+        cols.append(_typed(value, typ).alias(name))
     return recs.select(*carry, *cols)
 
 
@@ -148,7 +167,7 @@ def decoded_ranges(responses: DataFrame, endpoint: str, outcomes: DataFrame | No
     chosen = outcomes.where((F.col("endpoint") == endpoint) & (F.col("outcome") == ROWS)).select(
         F.col("decided_by").alias("response_id"), F.col("min_key").alias("_min"), F.col("max_key").alias("_max")
     )
-    bodies = responses.join(chosen, "response_id", "inner")
+    bodies = responses.where(F.col("endpoint") == endpoint).join(chosen, "response_id", "inner")
     return decode_records(bodies, endpoint, carry=("_min", "_max"))
 
 
@@ -158,7 +177,7 @@ def malformed_responses(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     reason = (
         F.when(body.isNull(), "no_body")
-        .when(F.try_parse_json(body).isNull(), "not_json")
+        .when(~is_json(body), "not_json")
         .when(array_length(body).isNull(), "not_array")
     )
     return (
@@ -171,10 +190,8 @@ def malformed_responses(responses: DataFrame) -> DataFrame:
 def range_extra_keys(responses: DataFrame, raw_sessions: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
     """Records returned by a range for a session key outside its batch (not
     a raw session key within [min_key, max_key]), counted per key."""
-    from chequer.operators.joins import broadcast_if_small
-
     outcomes = outcomes if outcomes is not None else range_fetch_outcomes(responses)
-    keys = broadcast_if_small(
+    keys = (
         raw_sessions.select(F.col("session_key").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     )
     parts = []

@@ -6,6 +6,7 @@ import datetime as dt
 
 from chequer import schemas
 from chequer.sources import responses as rs
+from tests.test_plans import plan_text
 
 T = dt.datetime(2026, 1, 1)
 BODY = '[{"session_key":"10","driver_number":1,"lap_number":2,"date_start":"2024-01-01T00:00:00Z","lap_duration":90.5,"extra":{"x":1}},{"session_key":99,"lap_number":null}]'
@@ -59,3 +60,25 @@ def test_pit_duration_fallback_and_malformed(spark):
     assert got == [21.5, 22.0]
     reasons = {r.min_key: r.reason for r in rs.malformed_responses(df).collect()}
     assert reasons == {3: "not_array", 5: "not_json", 7: "no_body"}
+
+
+def test_bodies_with_odd_elements(spark):
+    """Record counts equal decoded rows; only a whole JSON value is a body."""
+    df = log(spark, [
+        ("/v1/laps", 1, 2, 0, 200, None, '[{"session_key":5.0,"lap_number":"10.0","driver_number":1.5},7,null]'),
+        ("/v1/laps", 3, 4, 0, 200, None, '[{"session_key":5}] and more'),
+        ("/v1/laps", 5, 6, 0, 200, None, '[{"session_key":6,"note":1,"note":2}]'),
+        ("/v1/laps", 7, 8, 0, 200, None, '[1],[2]'),
+    ])
+    outcomes = {r.min_key: (r.outcome, r.records) for r in rs.range_fetch_outcomes(df).collect()}
+    assert outcomes == {1: ("rows", 3), 3: ("failed", None), 5: ("rows", 1), 7: ("failed", None)}
+    rows = [(r.session_key, r.lap_number, r.driver_number) for r in rs.decoded_ranges(df, "/v1/laps").collect()]
+    assert sorted(rows, key=str) == [(5, 10, None), (6, None, None), (None, None, None), (None, None, None)]
+    assert {r.min_key: r.reason for r in rs.malformed_responses(df).collect()} == {3: "not_json", 7: "not_json"}
+
+
+def test_response_bodies_are_not_shuffled(spark):
+    df = log(spark, [("/v1/laps", 1, 20, 0, 200, None, BODY)])
+    plan = plan_text(rs.range_fetch_outcomes(df))
+    exchanges = [block for block in plan.split("\n\n") if ") Exchange" in block]
+    assert exchanges and not any("body#" in block for block in exchanges)
