@@ -5,6 +5,7 @@ DataFrame. Jobs that publish or load data write under the folder named by
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from chequer.plans.catalog import Tables
 from chequer.session import work_folder
 from chequer.sources import responses as rs
 
+log = logging.getLogger(__name__)
+
 
 def _raw_feeds(t: Tables) -> dict[str, DataFrame]:
     return {name: t.raw(name) for name in schemas.RAW_FEEDS}
@@ -26,7 +29,8 @@ def _written(spark: SparkSession, df: DataFrame, out: str | None, name: str) ->
     version replaces the previous one as the current table; nothing is
     deleted."""
     folder = f"{out or work_folder(spark, 'built')}/{name}"
-    sinks.publish_version(spark, folder, {name: df})
+    _, counts = sinks.publish_version(spark, folder, {name: df})
+    log.info("%s: %d rows written", name, counts[name])
     return sinks.read_current(spark, folder, name)
 
 
@@ -93,7 +97,8 @@ def contract_failing_rows(
     tables are written once and both outputs are computed from that copy."""
     folder = out or work_folder(spark, "validation")
     t = Tables(spark, root)
-    built, _ = refresh.build_all(spark, t.raw, f"{folder}/built")
+    version, _ = refresh.build_all(spark, t.raw, f"{folder}/built")
+    built = refresh.published_tables(spark, f"{folder}/built", version)
     _written(spark, contracts.validate_contracts(built, year_max), folder, "contract_report")
     return _written(spark, contracts.contract_failing_rows(built, year_max), folder, "contract_failing_rows")
 
@@ -305,21 +310,27 @@ def _load(spark: SparkSession, df: DataFrame, out: str | None, table: str) -> Da
     return _written(spark, df, out or work_folder(spark, "raw"), table)
 
 
+def _next_marker(tables: Tables, *names: str) -> str:
+    """A load marker later than every one in these raw tables."""
+    earlier = incremental.load_markers([tables.raw(name) for name in names])
+    return ingest.new_load_marker(earlier[-1] if earlier else None)
+
+
 def load_sessions_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/sessions", ingest.new_load_marker())
+    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/sessions", _next_marker(t, "sessions"))
     return _load(spark, df, out, "sessions")
 
 
 def load_drivers_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/drivers", ingest.new_load_marker())
+    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/drivers", _next_marker(t, "drivers"))
     return _load(spark, df, out, "drivers")
 
 
 def _feed(spark: SparkSession, root: str, endpoint: str, out: str | None) -> DataFrame:
     t = Tables(spark, root)
-    df = ingest.range_records(t.raw("api_responses"), endpoint, ingest.new_load_marker())
+    df = ingest.range_records(t.raw("api_responses"), endpoint, _next_marker(t, rs.FEED_TABLES[endpoint]))
     return _load(spark, df, out, rs.FEED_TABLES[endpoint])
 
 
@@ -344,7 +355,7 @@ def load_range_feeds(spark: SparkSession, root: str, out: str | None = None) ->
     under ``out``, or writes nothing when a range failed."""
     t = Tables(spark, root)
     return ingest.load_range_feeds(
-        spark, t.raw("api_responses"), out or work_folder(spark, "raw"), ingest.new_load_marker()
+        spark, t.raw("api_responses"), out or work_folder(spark, "raw"), _next_marker(t, *(rs.FEED_TABLES[e] for e in rs.RANGE_ENDPOINTS))
     )
 
 
@@ -352,8 +363,8 @@ def load_range_feeds(spark: SparkSession, root: str, out: str | None = None) ->
 def publish_gold_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the three tables when every contract check passes."""
     folder = out or work_folder(spark, "published")
-    built, _ = refresh.build_all(spark, Tables(spark, root).raw, f"{folder}/stage")
-    result, _ = refresh.publish_gold_tables(spark, built, folder)
+    version, counts = refresh.build_all(spark, Tables(spark, root).raw, folder)
+    result, _ = refresh.publish_gold_tables(spark, folder, version, counts)
     return result
 
 

@@ -4,11 +4,12 @@ flagging the windows that contain them."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chequer.operators.joins import fits_broadcast
 from chequer.session import work_folder
 
 
@@ -28,6 +29,10 @@ def to_intervals(
     return df.withColumn(out, end)
 
 
+BUCKET_SECONDS = 600
+LEVELS = 24  # the widest bucket spans over a century
+
+
 def flag_intervals(
     df: DataFrame,
     events: DataFrame,
@@ -36,8 +41,6 @@ def flag_intervals(
     end: str,
     at: str,
     flags: Mapping[str, Column],
-    max_broadcast_events: int | None = None,
-    bucket_seconds: int = 3600,
     group_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add one boolean column per entry of ``flags``: true when an event of
@@ -45,63 +48,43 @@ def flag_intervals(
     ``[start, end)`` of the row. Rows with a null start or end, and events
     with a null instant, match nothing. Every row of ``df`` is kept.
 
-    Two plans give the same answer:
-
-    * few events (counted against the broadcast bound): the sorted event
-      instants of each key are broadcast as arrays and each row tests its own
-      window; ``df`` is neither shuffled nor multiplied;
-    * many events: windows and events meet on ``(key, time bucket)``, so a key
-      holding a large share of the rows still spreads over many buckets; the
-      per-window result joins back on ``(key, group_keys, start, end)``.
-      Passing the columns ``df`` is partitioned by as ``group_keys`` lets
-      that join reuse the partitioning instead of shuffling ``df`` again.
+    Windows and events meet on key and time bucket, so a key holding a large
+    share of the rows spreads over many buckets. Bucket widths double from
+    level to level: a window uses the narrowest that is as long as itself and
+    so lies in at most two buckets, however long it is; an event stands in one
+    bucket of every level. The result joins back on
+    ``(key, group_keys, start, end)``. Passing the columns ``df`` is partitioned
+    by as ``group_keys`` lets that join reuse the partitioning.
     """
-    names = list(flags)
-    any_flag = None
-    for pred in flags.values():
-        any_flag = pred if any_flag is None else (any_flag | pred)
-    ev = events.where(any_flag & F.col(at).isNotNull())
-    for k in on:
-        ev = ev.where(F.col(k).isNotNull())
-    ev = ev.select(*on, F.col(at).alias("_at"), *[flags[n].alias(f"_is_{n}") for n in names])
-
-    if fits_broadcast(ev, max_broadcast_events):
-        per_key = ev.groupBy(*on).agg(
-            *[
-                F.array_sort(F.collect_list(F.when(F.col(f"_is_{n}"), F.col("_at")))).alias(f"_at_{n}")
-                for n in names
-            ]
-        )
-        out = df.join(F.broadcast(per_key), on=list(on), how="left")
-        s, e = F.col(start), F.col(end)
-        for n in names:
-            hit = F.exists(F.col(f"_at_{n}"), lambda t: (t >= s) & (t < e))
-            out = out.withColumn(n, F.coalesce(hit, F.lit(False)))
-        return out.drop(*[f"_at_{n}" for n in names])
-
-    width = F.lit(bucket_seconds * 1_000_000)
+    hit = [F.bool_or(F.col(f"_is_{n}")).alias(f"_hit_{n}") for n in flags]
+    known = [F.col(k).isNotNull() for k in [*on, at]]
+    marked = events.where(reduce(and_, known) & reduce(or_, flags.values()))
     ids = [*on, *group_keys]
-    windows = (
-        df.select(*ids, F.col(start).alias("_ws"), F.col(end).alias("_we"))
-        .where(F.col("_ws").isNotNull() & F.col("_we").isNotNull() & (F.col("_ws") < F.col("_we")))
-        .distinct()
-    )
-    first_b = F.floor(F.unix_micros("_ws") / width)
-    last_b = F.floor((F.unix_micros("_we") - 1) / width)
-    spread = windows.withColumn("_b", F.explode(F.sequence(first_b, last_b)))
-    ev_b = ev.withColumn("_b", F.floor(F.unix_micros("_at") / width))
+
+    def bucket(micros: Column) -> Column:
+        return F.floor(micros / (F.lit(BUCKET_SECONDS * 1_000_000) * F.pow(F.lit(2), F.col("_level"))))
+
+    points = marked.select(
+        *on,
+        F.col(at).alias("_at"),
+        *[p.alias(f"_is_{n}") for n, p in flags.items()],
+        F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("_level"),
+    ).withColumn("_bucket", bucket(F.unix_micros("_at")))
+    windows = df.where(F.col(start) < F.col(end)).select(*ids, F.col(start).alias("_ws"), F.col(end).alias("_we")).distinct()
+    widths = (F.unix_micros("_we") - F.unix_micros("_ws")) / F.lit(BUCKET_SECONDS * 1_000_000)
+    level = F.least(F.greatest(F.ceil(F.log2(widths)), F.lit(0)), F.lit(LEVELS - 1)).cast("int")
+    covered = F.sequence(bucket(F.unix_micros("_ws")), bucket(F.unix_micros("_we") - 1))
+    placed = windows.withColumn("_level", level).withColumn("_bucket", F.explode(covered))
     hits = (
-        spread.join(ev_b, on=[*on, "_b"])
+        placed.join(points, [*on, "_level", "_bucket"])
         .where((F.col("_at") >= F.col("_ws")) & (F.col("_at") < F.col("_we")))
         .groupBy(*ids, "_ws", "_we")
-        .agg(*[F.bool_or(F.col(f"_is_{n}")).alias(f"_hit_{n}") for n in names])
-        .select(*[F.col(k).alias(f"_h_{k}") for k in ids], "_ws", "_we", *[f"_hit_{n}" for n in names])
+        .agg(*hit)
+        .select(*[F.col(k).alias(f"_h_{k}") for k in ids], "_ws", "_we", *[f"_hit_{n}" for n in flags])
     )
-    cond = [F.col(k) == F.col(f"_h_{k}") for k in ids] + [F.col(start) == F.col("_ws"), F.col(end) == F.col("_we")]
-    out = df.join(hits, on=cond, how="left")
-    return out.select(
-        *df.columns,
-        *[F.coalesce(F.col(f"_hit_{n}"), F.lit(False)).alias(n) for n in names],
+    same = [F.col(k) == F.col(f"_h_{k}") for k in ids] + [F.col(start) == F.col("_ws"), F.col(end) == F.col("_we")]
+    return df.join(hits, same, "left").select(
+        *df.columns, *[F.coalesce(F.col(f"_hit_{n}"), F.lit(False)).alias(n) for n in flags]
     )
 
 

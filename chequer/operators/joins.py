@@ -1,34 +1,10 @@
-"""Size-checked broadcast.
-
-A side is broadcast only after counting it against a bound; beyond the bound
-the join stays a shuffle join, which adaptive execution may still turn into
-a broadcast at runtime when the shuffled side turns out small.
-"""
+"""Joins of small tables to large facts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_MAX_ROWS = 2_000_000
-CONF_KEY = "chequer.broadcast.maxRows"
-
-
-def broadcast_bound(df: DataFrame, max_rows: int | None = None) -> int:
-    if max_rows is not None:
-        return max_rows
-    return int(df.sparkSession.conf.get(CONF_KEY, str(DEFAULT_MAX_ROWS)))
+from collections.abc import Sequence
 
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
-    bound = broadcast_bound(df, max_rows)
-    return df.limit(bound + 1).count() <= bound
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+from pyspark.sql import DataFrame
 
 
 def join_dimension(
@@ -36,23 +12,16 @@ def join_dimension(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    car_keys: list[str] | None = None,
+    car_keys: Sequence[str] = ("session_key", "driver_number"),
 ) -> DataFrame:
     """Join a dimension table to large facts on ``key``.
 
-    A dimension proven small is broadcast. Otherwise, when ``car_keys`` (a
-    finer key of the facts that includes ``key``, such as session and car)
-    is given, the dimension is first expanded to the distinct ``car_keys``
-    of the facts - a table far smaller than the facts - and joined on
-    ``car_keys``. The facts are then never shuffled by ``key`` alone, where
-    one hot value would gather a large share of them into one task. Facts
-    with a null part of ``car_keys`` do not match in that case, so use it
-    only for facts whose car keys are never null.
+    ``car_keys`` is a finer key of the facts that includes ``key``. The
+    dimension is first expanded to the distinct ``car_keys`` of the facts, a
+    table far smaller than the facts, and joined on those. The facts are never
+    shuffled by ``key`` alone, where one hot value would gather a large share
+    of them into one task. Facts with a null part of ``car_keys`` match
+    nothing.
     """
-    if fits_broadcast(dim):
-        return facts.join(F.broadcast(dim), key, how)
-    if not car_keys:
-        return facts.join(dim, key, how)
     cars = facts.select(*car_keys).distinct()
-    expanded = cars.join(dim, key, "inner")
-    return facts.join(expanded, car_keys, how)
+    return facts.join(cars.join(dim, key), list(car_keys), how)

@@ -17,7 +17,7 @@ from chequer import schemas
 from chequer.functions.columns import half_up_mean, is_blank, load_order, normalize_enum, thousandths
 from chequer.operators.batching import key_batches
 from chequer.operators.intervals import overlap_pairs
-from chequer.operators.joins import broadcast_if_small, join_dimension
+from chequer.operators.joins import join_dimension
 from chequer.plans import models
 
 
@@ -29,17 +29,15 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _session_keys(sessions: DataFrame, key_type: str = "bigint") -> DataFrame:
-    return broadcast_if_small(sessions.select(F.col("session_key").cast(key_type).alias("session_key")))
+    return sessions.select(F.col("session_key").cast(key_type).alias("session_key"))
 
 
 def _known(df: DataFrame, sessions: DataFrame, by_car: bool = False) -> DataFrame:
-    """Rows whose session is a built session (left semi join). With
-    ``by_car`` (facts whose session and car are never null) a large session
-    key table is matched per car instead of per session."""
-    key_type = df.schema["session_key"].dataType.simpleString()
-    keys = sessions.select(F.col("session_key").cast(key_type).alias("session_key"))
-    cars = ["session_key", "driver_number"] if by_car else None
-    return join_dimension(df, keys, "session_key", "left_semi", car_keys=cars)
+    """Rows whose session is a built session. With ``by_car`` (facts whose
+    session and car are never null) sessions are matched per car, so that a
+    session with many rows is spread over tasks."""
+    keys = _session_keys(sessions, df.schema["session_key"].dataType.simpleString())
+    return join_dimension(df, keys, "session_key", "left_semi") if by_car else df.join(keys, "session_key", "left_semi")
 
 
 # ------------------------------------------------------------ raw profiles
@@ -136,8 +134,8 @@ def orphan_feed_rows(raw: Mapping[str, DataFrame], sessions: DataFrame) -> DataF
     for table in ("drivers", "laps", "stints", "pit", "race_control"):
         df = raw[table].where(F.col("session_key").isNotNull())
         parts.append(
-            df.join(keys, "session_key", "left_anti")
-            .groupBy("session_key").agg(F.count(F.lit(1)).alias("rows"))
+            df.groupBy("session_key").agg(F.count(F.lit(1)).alias("rows"))
+            .join(keys, "session_key", "left_anti")
             .select(F.lit(table).alias("table"), "session_key", "rows")
         )
     return _union(parts)
@@ -190,9 +188,9 @@ def driver_year_quarantine(
 ) -> DataFrame:
     """Driver-years with laps but no resolved identity ('no_record',
     'no_team') and resolved identities without a name ('no_name')."""
-    years = broadcast_if_small(sessions.select("session_key", "year"))
+    years = sessions.select("session_key", "year")
     with_laps = (
-        lap_times.join(years, "session_key", "inner")
+        join_dimension(lap_times, years, "session_key")
         .groupBy("driver_number", "year").agg(F.count(F.lit(1)).alias("laps"))
     )
     ds = driver_seasons.select(F.col("driver_number").alias("_d"), F.col("year").alias("_y"), "driver_name")
@@ -236,7 +234,7 @@ def driver_number_reassignments(driver_seasons: DataFrame) -> DataFrame:
 def mid_season_team_changes(raw_drivers: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each change of (trimmed) team within a driver's season, with the
     session where the new team first appears."""
-    dims = broadcast_if_small(
+    dims = (
         sessions.where(F.col("date_start").isNotNull() & F.col("year").isNotNull())
         .select("session_key", "year", "date_start")
     )
@@ -273,8 +271,8 @@ def orphan_lap_split(lap_times: DataFrame, sessions: DataFrame) -> tuple[DataFra
     session key, so no row is in both."""
     keys = _session_keys(sessions, "int")
     return (
-        lap_times.join(keys, "session_key", "left_semi"),
-        lap_times.join(keys, "session_key", "left_anti"),
+        join_dimension(lap_times, keys, "session_key", "left_semi"),
+        join_dimension(lap_times, keys, "session_key", "left_anti"),
     )
 
 
@@ -526,7 +524,7 @@ def unknown_compound_share(lap_times: DataFrame, sessions: DataFrame) -> DataFra
     """Share of race laps per season whose compound is UNKNOWN."""
     dims = sessions.where(F.col("session_type") == "Race").select("session_key", "year")
     return (
-        join_dimension(lap_times, dims, "session_key", "inner", car_keys=["session_key", "driver_number"])
+        join_dimension(lap_times, dims, "session_key")
         .groupBy("year")
         .agg(
             F.count(F.lit(1)).alias("race_laps"),
@@ -592,7 +590,7 @@ def approx_lap_quantiles(lap_times: DataFrame, accuracy: int = 1000) -> DataFram
 def approx_distinct_drivers(raw_drivers: DataFrame, sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct car numbers entered per season, estimated with HyperLogLog++
     (relative standard deviation ``rsd``), and the exact number of sessions."""
-    years = broadcast_if_small(sessions.select(F.col("session_key").cast("bigint").alias("session_key"), "year"))
+    years = sessions.select(F.col("session_key").cast("bigint").alias("session_key"), "year")
     rows = raw_drivers.where(F.col("driver_number").isNotNull()).join(years, "session_key", "inner")
     return rows.groupBy("year").agg(
         F.count_distinct("session_key").alias("sessions"),
@@ -668,7 +666,7 @@ def neutralised_periods(raw_race_control: DataFrame, raw_laps: DataFrame, sessio
             F.min(F.when(F.col("event") == "end", F.col("date"))).alias("_ended"),
         )
     )
-    ends = broadcast_if_small(
+    ends = (
         sessions.select(F.col("session_key").cast("bigint").alias("session_key"), F.col("date_end").alias("_session_end"))
     )
     periods = periods.join(ends, "session_key", "left").select(
@@ -678,15 +676,11 @@ def neutralised_periods(raw_race_control: DataFrame, raw_laps: DataFrame, sessio
     windows = lap_windows(raw_laps, sessions).where(
         (F.col("lap_number") > 0) & F.col("date_start").isNotNull()
     ).select("session_key", "driver_number", "lap_number", F.col("date_start").alias("_ls"), F.col("window_end").alias("_le"))
-    p = broadcast_if_small(periods.select(
-        F.col("session_key").alias("_s"), "kind", "period", "deployed_at", "ended_at"
-    ))
-    overlap = windows.join(
-        p,
-        (windows["session_key"] == p["_s"]) & (windows["_ls"] < p["ended_at"]) & (windows["_le"] > p["deployed_at"]),
-        "inner",
+    spans = periods.select("session_key", "kind", "period", "deployed_at", "ended_at")
+    overlap = join_dimension(windows, spans, "session_key").where(
+        (F.col("_ls") < F.col("ended_at")) & (F.col("_le") > F.col("deployed_at"))
     )
-    counts = overlap.groupBy(F.col("_s").alias("session_key"), "kind", "period").agg(
+    counts = overlap.groupBy("session_key", "kind", "period").agg(
         F.count_distinct("driver_number", "lap_number").alias("laps"),
         F.count_distinct("driver_number").alias("cars"),
     )
@@ -722,7 +716,7 @@ def tyre_age_pace(lap_times: DataFrame, raw_stints: DataFrame, sessions: DataFra
         & ~F.col("under_vsc") & (F.col("lap_duration") > 0)
     )
     races = sessions.where(F.col("session_type") == "Race").select("session_key", "year")
-    laps = join_dimension(clean, races, "session_key", "inner", car_keys=["session_key", "driver_number"])
+    laps = join_dimension(clean, races, "session_key")
     joined = laps.join(
         per_car, (laps["session_key"] == per_car["_s"]) & (laps["driver_number"] == per_car["_d"]), "inner"
     )

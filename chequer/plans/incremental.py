@@ -4,8 +4,9 @@ and season statistics current by recomputing only what a load touches.
 Lap times of a session depend only on that session's rows, and season
 statistics of a year only on that year's sessions, so recomputing the
 touched sessions (years) and replacing their rows gives the same table as a
-full rebuild over everything received. Each state is written to a fresh
-version folder and switched in, which also cuts the lineage between loads.
+full rebuild over everything received. New partitions are written to a fresh
+folder and switched in by one commit file, which also cuts the lineage between
+loads.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from chequer import sinks
 from chequer.functions.columns import load_order
-from chequer.operators.joins import broadcast_if_small
 from chequer.plans import models
 
 
@@ -51,15 +51,13 @@ def merge_loads(spark: SparkSession, raw: DataFrame, keys: Sequence[str], folder
     the buckets its rows fall in, and a repeated load rewrites them to the
     same content."""
     path = f"{folder}/merged"
-    for i, marker in enumerate(load_markers([raw])):
+    for marker in load_markers([raw]):
         load = raw.where(F.col("_load_id") == marker).withColumn("_bucket", session_bucket())
-        rows = load
-        if sinks.exists(spark, path):
-            hit = load.select("_bucket").distinct()
-            current = spark.read.parquet(path).join(broadcast_if_small(hit), "_bucket", "left_semi")
-            rows = merge_load(current, load, keys)
-        sinks.replace_partitions(spark, path, rows, "_bucket", f"{folder}/stage/{i}", within=("session_key",))
-    return spark.read.parquet(path).drop("_bucket")
+        hit = load.select("_bucket").distinct()
+        current = sinks.read_partitions(spark, path)
+        rows = load if current is None else merge_load(current.join(hit, "_bucket", "left_semi"), load, keys)
+        sinks.replace_partitions(spark, path, rows, "_bucket", hit, within=("session_key",))
+    return read_bucketed(spark, path)
 
 
 def latest_by_load(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,16 +88,15 @@ def _touched_sessions(tables: Mapping[str, DataFrame], marker: str) -> DataFrame
 
 
 def _only(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of the sessions in ``keys`` (already sized: see ``_settle``)."""
+    """Rows of the sessions in ``keys``."""
     k = keys.select(F.col("session_key").cast(df.schema["session_key"].dataType).alias("session_key"))
     return df.join(k, "session_key", "left_semi")
 
 
 def _settle(spark: SparkSession, keys: DataFrame, path: str) -> DataFrame:
-    """Write a key set once and read it back, so the scans that find it run
-    once; it is broadcast when its counted size allows."""
+    """Write a key set once and read it back, so the scans that find it run once."""
     keys.write.mode("overwrite").parquet(path)
-    return broadcast_if_small(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 LAP_INPUTS = ("laps", "stints", "pit", "race_control", "sessions")
@@ -113,29 +110,30 @@ def session_bucket(col: str = "session_key", buckets: int = BUCKETS):
 
 
 def replace_sessions(
-    spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, stage: str, buckets: int = BUCKETS
+    spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, buckets: int = BUCKETS
 ) -> None:
     """Replace the rows of the touched sessions of the bucketed table at
     ``path`` with ``fresh``; other sessions of those buckets are kept and
-    other buckets are not rewritten."""
+    other buckets are not rewritten. A table keeps its number of buckets;
+    choose it so that a bucket's rows are quick to rewrite."""
     touched = touched.select(F.col("session_key").cast(fresh.schema["session_key"].dataType).alias("session_key"))
     rows = fresh.withColumn("_bucket", session_bucket(buckets=buckets))
-    if sinks.exists(spark, path):
-        hit = touched.select(session_bucket(buckets=buckets).alias("_bucket")).distinct()
-        current = spark.read.parquet(path)
+    hit = touched.select(session_bucket(buckets=buckets).alias("_bucket")).distinct()
+    current = sinks.read_partitions(spark, path)
+    if current is not None:
         kept = (
             current.join(F.broadcast(hit), "_bucket", "left_semi")  # at most `buckets` rows
             .join(touched, "session_key", "left_anti")
         )
         rows = rows.unionByName(kept.select(*rows.columns))
-    sinks.replace_partitions(spark, path, rows, "_bucket", stage, within=("session_key",))
+    sinks.replace_partitions(spark, path, rows, "_bucket", hit, within=("session_key",))
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_bucket")
+    return sinks.read_partitions(spark, path).drop("_bucket")
 
 
-def incremental_lap_times(spark: SparkSession, raw: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def incremental_lap_times(spark: SparkSession, raw: Mapping[str, DataFrame], folder: str, buckets: int = BUCKETS) -> DataFrame:
     """Lap times kept current load by load; after each load the table equals
     a full build over all rows received so far. Each load recomputes and
     rewrites only its touched sessions' buckets."""
@@ -146,7 +144,7 @@ def incremental_lap_times(spark: SparkSession, raw: Mapping[str, DataFrame], fol
         got = {n: _only(_upto(df, marker), touched) for n, df in tables.items()}
         sessions = models.build_sessions(got["sessions"])
         fresh = models.build_lap_times(got["laps"], got["stints"], got["pit"], got["race_control"], sessions)
-        replace_sessions(spark, path, fresh, touched, f"{folder}/stage/{i}")
+        replace_sessions(spark, path, fresh, touched, buckets)
     return read_bucketed(spark, path)
 
 
@@ -178,21 +176,7 @@ def incremental_season_stats(spark: SparkSession, raw: Mapping[str, DataFrame],
         seasons = models.build_driver_seasons(_only(got["drivers"], keys), in_years)
         fresh = models.build_driver_season_stats(lap_times, in_years, seasons)
         rows = fresh.withColumn("_year", F.coalesce(F.col("year").cast("string"), F.lit("none")))
-        whole = False
-        if sinks.exists(spark, path):
-            yrs = years.select(F.coalesce(F.col("year").cast("string"), F.lit("none")).alias("_year"))
-            current = spark.read.parquet(path)
-            emptied = current.join(yrs, "_year", "left_semi").join(
-                rows.select("_year").distinct(), "_year", "left_anti"
-            )
-            if emptied.limit(1).count():
-                # A touched season lost all its driver-years; a partition
-                # overwrite cannot empty it, so the whole table is rewritten.
-                untouched = current.join(yrs, "_year", "left_anti")
-                rows = untouched.unionByName(rows.select(*untouched.columns))
-                whole = True
-        sinks.replace_partitions(
-            spark, path, rows, "_year", f"{folder}/stage/{i}", whole=whole, within=("driver_number",)
-        )
+        replaced = years.select(F.coalesce(F.col("year").cast("string"), F.lit("none")).alias("_year"))
+        sinks.replace_partitions(spark, path, rows, "_year", replaced, within=("driver_number",))
         previous = marker
-    return spark.read.parquet(path).drop("_year")
+    return sinks.read_partitions(spark, path).drop("_year")

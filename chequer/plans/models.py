@@ -22,7 +22,7 @@ from chequer.functions.columns import (
 )
 from chequer.operators.dedup import keep_best
 from chequer.operators.intervals import flag_intervals
-from chequer.operators.joins import broadcast_if_small, fits_broadcast, join_dimension
+from chequer.operators.joins import join_dimension
 from chequer.operators.metrics import attach_metrics, count_by_value, count_where
 
 SAFETY_CAR = "SafetyCar"
@@ -69,7 +69,7 @@ def build_driver_seasons(raw_drivers: DataFrame, sessions: DataFrame) -> DataFra
     """One name and team per (car number, season). Records with a team come
     first, then the highest session key; the name and team come from that
     one record. Driver-years whose chosen record has no team are left out."""
-    years = broadcast_if_small(sessions.select("session_key", "year"))
+    years = sessions.select("session_key", "year")
     entries = (
         raw_drivers.where(F.col("driver_number").isNotNull())
         .select(
@@ -105,10 +105,9 @@ def lap_windows(raw_laps: DataFrame, sessions: DataFrame, keep_null_keys: bool =
     then start), or at the session end when there is no usable next start.
 
     The laps are partitioned by (session_key, driver_number) for the window
-    and stay so. The session end reaches them either by a broadcast (when
-    the sessions are proven small) or through the small table of distinct
-    cars, joined on the laps' own partitioning key, so a session holding a
-    large share of the laps is never gathered into one task. With
+    and stay so. The session end reaches them through the small table of
+    distinct cars, joined on the laps' own partitioning key, so a session
+    holding a large share of the laps is never gathered into one task. With
     ``keep_null_keys`` false, rows with a null session or car are dropped
     (they form no lap).
     """
@@ -123,26 +122,17 @@ def lap_windows(raw_laps: DataFrame, sessions: DataFrame, keep_null_keys: bool =
         )
     )
     windowed = laps.withColumn("_next", nxt)
-    if fits_broadcast(ends):
-        out = windowed.join(F.broadcast(ends), "session_key", "left")
-    else:
-        cars = laps.select("session_key", "driver_number").where(
-            F.col("session_key").isNotNull() & F.col("driver_number").isNotNull()
-        ).distinct()
-        car_ends = cars.join(ends, "session_key", "inner")
-        out = windowed.where(F.col("driver_number").isNotNull()).join(
-            car_ends, ["session_key", "driver_number"], "left"
-        )
-        if keep_null_keys:
-            out = out.unionByName(
-                windowed.where(F.col("driver_number").isNull()).join(ends, "session_key", "left")
-            )
+    out = windowed.where(F.col("driver_number").isNotNull()).join(
+        laps.select("session_key", "driver_number").distinct().join(ends, "session_key"), ["session_key", "driver_number"], "left"
+    )
+    if keep_null_keys:
+        out = out.unionByName(windowed.where(F.col("driver_number").isNull()).join(ends, "session_key", "left"))
     return out.withColumn("window_end", F.coalesce(F.col("_next"), F.col("_session_end"))).drop(
         "_next", "_session_end"
     )
 
 
-def event_flags(windows: DataFrame, race_control: DataFrame, **kw) -> DataFrame:
+def event_flags(windows: DataFrame, race_control: DataFrame) -> DataFrame:
     """Add under_safety_car / under_vsc to lap windows: a message of the same
     session whose category is exactly SafetyCar (VSC) lies in the window."""
     return flag_intervals(
@@ -157,7 +147,6 @@ def event_flags(windows: DataFrame, race_control: DataFrame, **kw) -> DataFrame:
             "under_vsc": F.col("category") == F.lit(VSC),
         },
         group_keys=["driver_number"],
-        **kw,
     )
 
 
@@ -304,7 +293,7 @@ def pit_lookup(laps: DataFrame, raw_pit: DataFrame) -> DataFrame:
 def _laps_with_session(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
     """Lap times of known sessions with the session's year and type."""
     dims = sessions.select("session_key", "year", "session_type")
-    return join_dimension(lap_times, dims, "session_key", "inner", car_keys=["session_key", "driver_number"])
+    return join_dimension(lap_times, dims, "session_key")
 
 
 def season_metrics(laps: DataFrame, positive_only: bool = False) -> DataFrame:

@@ -10,60 +10,62 @@ produces the same tables, never a mix of two loads.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chequer import sinks
 from chequer.plans import contracts, ingest, models
+from chequer.plans.catalog import Tables
 from chequer.sources import responses as rs
 from chequer.sources.tables import read_table
 
 PUBLISHED = ("sessions", "lap_times", "driver_season_stats")
 
 
+def build_all(spark: SparkSession, raw, root: str) -> tuple[str, dict[str, int]]:
+    """Build sessions, lap times, driver seasons and season statistics in
+    dependency order, each written once, to a new version under ``root`` that
+    is not yet current. ``raw(name)`` returns a raw table. Returns the version
+    and the rows written per table."""
+    version, counts = sinks.stage_version(spark, root, {"sessions": models.build_sessions(raw("sessions"))})
+
+    def built(name: str) -> DataFrame:
+        return sinks.read_version(spark, root, version, name)
+
+    def write(name: str, table: DataFrame) -> None:
+        counts.update(sinks.stage_version(spark, root, {name: table}, version)[1])
+
+    sessions = built("sessions")
+    feeds = [raw(name) for name in ("laps", "stints", "pit", "race_control")]
+    write("lap_times", models.build_lap_times(*feeds, sessions))
+    write("driver_seasons", models.build_driver_seasons(raw("drivers"), sessions))
+    write(
+        "driver_season_stats",
+        models.build_driver_season_stats(built("lap_times"), sessions, built("driver_seasons")),
+    )
+    return version, counts
+
+
 def publish_gold_tables(
-    spark: SparkSession, built: dict[str, DataFrame], out: str, year_max: int = contracts.YEAR_MAX
+    spark: SparkSession, root: str, version: str, counts: dict[str, int], year_max: int = contracts.YEAR_MAX
 ) -> tuple[DataFrame, DataFrame]:
-    """Publish the three tables under their contract names only when all 23
-    checks pass. The tables are written once, to a fresh version folder; the
-    checks run on that written copy, and the version is made current only
-    if every check passes, so a failure leaves the previous publication
-    current. Returns (publication report, contract report)."""
-    version, counts = sinks.stage_version(spark, out, {n: built[n] for n in PUBLISHED})
-    staged = {n: sinks.read_version(spark, out, version, n) for n in PUBLISHED}
-    report = contracts.validate_contracts(staged, year_max)
+    """Make a version of :func:`build_all` current only when all contract
+    checks pass on the written tables; otherwise the previous publication
+    stays current. Returns (publication report, contract report)."""
+    report = contracts.validate_contracts(published_tables(spark, root, version), year_max)
     rows = report.collect()
     ok = bool(rows) and all(r["passed"] for r in rows)
     if ok:
-        sinks.commit_version(spark, out, version)
+        sinks.commit_version(spark, root, version)
     result = spark.createDataFrame(
         [(n, counts[n], ok) for n in PUBLISHED], "table string, rows bigint, published boolean"
     )
     return result, spark.createDataFrame(rows, report.schema)
 
 
-def build_all(spark: SparkSession, raw, stage: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """Build sessions, lap times, driver seasons and season statistics in
-    dependency order. Each table is written once under ``stage`` and read
-    back before its readers run, so nothing is computed twice and lineage
-    stays short. ``raw(name)`` returns a raw table. Returns the read-back
-    tables and the rows written per table."""
-    counts: dict[str, int] = {}
-
-    def settle(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        version, n = sinks.stage_version(spark, stage, tables)
-        counts.update(n)
-        return {name: sinks.read_version(spark, stage, version, name) for name in tables}
-
-    sessions = settle({"sessions": models.build_sessions(raw("sessions"))})["sessions"]
-    mid = settle({
-        "lap_times": models.build_lap_times(raw("laps"), raw("stints"), raw("pit"), raw("race_control"), sessions),
-        "driver_seasons": models.build_driver_seasons(raw("drivers"), sessions),
-    })
-    stats = settle({
-        "driver_season_stats": models.build_driver_season_stats(mid["lap_times"], sessions, mid["driver_seasons"])
-    })["driver_season_stats"]
-    tables = {"sessions": sessions, **mid, "driver_season_stats": stats}
-    return tables, counts
+def published_tables(spark: SparkSession, root: str, version: str) -> dict[str, DataFrame]:
+    return {n: sinks.read_version(spark, root, version, n) for n in PUBLISHED}
 
 
 class StepLog:
@@ -110,42 +112,31 @@ def full_refresh(spark: SparkSession, root: str, out: str, year_max: int = contr
     """One run: load, build, test, validate, publish. Returns the contract
     report of the tables the run built.
 
-    ``root`` holds the response log and the raw tables of the previous
-    load. A failed load stops the run before any build: the raw tables stay
-    as they were, the built and published tables stay from the previous run,
-    and the report returned is that previous run's. On a first run in an
-    empty ``out`` the previous run's tables are those built from ``root``.
+    ``root`` holds the response log and the raw tables of the previous load. A
+    failed load stops the run before any build: no table is written, and the
+    report is that of the previous run's tables. Without a previous run in
+    ``out`` it is that of the tables which the raw tables in ``root`` give.
+    Every run leaves its steps with their row counts under ``out/steps``.
     """
     log = StepLog()
-    responses = read_table(spark, root, "api_responses")
-    raw_root = f"{out}/raw"
-    prev_raw = sinks.current_version(spark, raw_root)
-    prev_marker = prev_raw.replace("_", ".") if prev_raw else None
-    loaded = _load_all(spark, responses, raw_root, prev_marker, log)
-    built_root = f"{out}/built"
-    if not loaded and sinks.current_version(spark, built_root) is not None:
-        built = {n: sinks.read_current(spark, built_root, n) for n in PUBLISHED}
-        return contracts.validate_contracts(built, year_max)
-
-    version = sinks.current_version(spark, raw_root) if loaded else None
-    source = f"{raw_root}/versions/{version}" if version else root
-
-    def raw(name: str) -> DataFrame:
-        return read_table(spark, source, name)
-
-    tables, counts = build_all(spark, raw, f"{out}/stage")
-    for name, step in (
-        ("sessions", "build_sessions"), ("lap_times", "build_lap_times"),
-        ("driver_seasons", "build_driver_seasons"), ("driver_season_stats", "build_driver_season_stats"),
-    ):
-        log.add(step, name, counts[name])
-    bv, _ = sinks.publish_version(spark, built_root, {n: tables[n] for n in PUBLISHED})
-    built = {n: sinks.read_current(spark, built_root, n) for n in PUBLISHED}
-    tests = contracts.run_model_tests(built).collect()
-    log.add("run_model_tests", "all", sum(1 for r in tests if r["failures"]))
-    pub, report = publish_gold_tables(spark, built, f"{out}/published", year_max)
-    for r in pub.collect():
-        log.add("publish_gold_tables", r["table"], r["rows"] if r["published"] else 0)
-    log.frame(spark).coalesce(1).write.json(f"{out}/runs/{bv}/steps")
+    raw_root, tables, completed = f"{out}/raw", f"{out}/published", f"{out}/completed"
+    earlier = sinks.current_version(spark, raw_root)
+    loaded = _load_all(spark, read_table(spark, root, "api_responses"), raw_root, earlier and earlier.replace("_", "."), log)
+    if loaded:
+        source = f"{raw_root}/versions/{sinks.current_version(spark, raw_root)}"
+        version, counts = build_all(spark, lambda name: read_table(spark, source, name), tables)
+        for name, rows in counts.items():
+            log.add(f"build_{name}", name, rows)
+        tests = contracts.run_model_tests(published_tables(spark, tables, version)).collect()
+        log.add("run_model_tests", "all", sum(1 for r in tests if r["failures"]))
+        publication, report = publish_gold_tables(spark, tables, version, counts, year_max)
+        for r in publication.collect():
+            log.add("publish_gold_tables", r["table"], r["rows"] if r["published"] else 0)
+        sinks.commit_version(spark, completed, version)
+    elif previous := sinks.current_version(spark, completed):
+        report = contracts.validate_contracts(published_tables(spark, tables, previous), year_max)
+    else:
+        given = Tables(spark, root)
+        report = contracts.validate_contracts({n: getattr(given, n) for n in PUBLISHED}, year_max)
+    log.frame(spark).coalesce(1).write.json(f"{out}/steps/{uuid.uuid4().hex}")
     return report
-

@@ -8,9 +8,11 @@ publication leaves no commit, so the previous version stays current.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chequer.sources.tables import read_table, write_table
 
@@ -99,38 +101,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def read_partitions(spark: SparkSession, path: str) -> DataFrame | None:
+    """Current rows of a table kept by :func:`replace_partitions`, or None."""
+    text = current_version(spark, path)
+    if text is None:
+        return None
+    state = json.loads(text)
+    schema = StructType.fromJson(state["schema"])
+    folders = [f"{path}/parts/version={version}/{part}" for part, version in state["parts"].items()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).option("basePath", f"{path}/parts").parquet(*folders)
+    return stored.select(schema.fieldNames())
+
+
 def replace_partitions(
-    spark: SparkSession,
-    path: str,
-    rows: DataFrame,
-    column: str,
-    stage: str,
-    whole: bool = False,
-    within: tuple[str, ...] = (),
+    spark: SparkSession, path: str, rows: DataFrame, column: str, replaced: DataFrame, within: tuple[str, ...] = ()
 ) -> None:
     """Replace the partitions of table ``path`` (partitioned by ``column``)
-    that ``rows`` holds, leaving every other partition untouched; with
-    ``whole``, ``rows`` is the complete new table.
+    whose values stand in ``replaced`` with ``rows``, in one step.
 
-    The new partitions are first written to ``stage`` (the new rows may be
-    derived from the table itself), then moved in with a dynamic partition
-    overwrite. Rerunning the same replacement gives the same table.
+    The new partitions go to a folder of their own. A small commit file then
+    names the folder that holds each current partition, so a reader sees all
+    old or all new rows, also after a stop at any point. ``rows`` may be
+    derived from the table itself. A replaced value without new rows is gone.
 
     Rows are range-partitioned on (``column``, ``within``) first, so each
-    task writes one or two partitions' files and a large partition is still
-    split over several tasks, instead of every task writing a file into
-    every partition.
+    task writes few files and a large partition is split over several tasks.
     """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(n, column, *within)
-    if not exists(spark, path):
-        rows.write.partitionBy(column).parquet(path)
-        return
-    rows.write.mode("overwrite").partitionBy(column).parquet(stage)
-    staged = spark.read.parquet(stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    version = f"v{uuid.uuid4().hex}"
+    folder = f"{path}/parts/version={version}"
+    rows.repartitionByRange(column, *within).write.partitionBy(column).parquet(folder)
+    text = current_version(spark, path)
+    parts = json.loads(text)["parts"] if text else {}
+    for value in replaced.select(column).distinct().collect():  # no more than the table has partitions
+        parts.pop(f"{column}={value[0]}", None)
+    fs, p, _ = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    parts |= {name: version for name in names if name.startswith(f"{column}=")}
+    _commit(spark, path, json.dumps({"schema": rows.schema.jsonValue(), "parts": parts}), _next_seq(spark, path))

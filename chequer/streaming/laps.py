@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chequer.plans import analysis, models
 from chequer.sources.tables import read_table
-from chequer.streaming.upserts import only_sessions, run_session_upserts, stream_table
+from chequer.streaming.upserts import FILES_PER_BATCH, only_sessions, run_session_upserts, stream_table
 
 
-def stream_lap_times(spark: SparkSession, root: str, out: str) -> DataFrame:
+def stream_lap_times(spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw laps arrive as a stream (any order, repeats, corrections, late
     laps); stints, pit, race control and sessions are tables. When the
     stream is exhausted the result equals the batch lap-times build."""
@@ -24,13 +24,14 @@ def stream_lap_times(spark: SparkSession, root: str, out: str) -> DataFrame:
             only_sessions(race_control, touched), only_sessions(sessions, touched),
         )
 
-    return run_session_upserts(spark, stream_table(spark, root, "laps"), out, "lap_times", "int", recompute)
+    return run_session_upserts(spark, stream_table(spark, root, "laps", files_per_batch), out, "lap_times", "int", recompute)
 
 
-def stream_race_control_flags(spark: SparkSession, root: str, out: str) -> DataFrame:
+def stream_race_control_flags(spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Race-control messages arrive as a stream (any order, repeats, long
     after their session); laps and sessions are tables. Flags only ever
-    turn on, since messages accumulate."""
+    turn on, since messages accumulate. Laps of sessions without a message
+    have no flag set."""
     sessions = models.build_sessions(read_table(spark, root, "sessions"))
     laps = read_table(spark, root, "laps")
 
@@ -39,6 +40,8 @@ def stream_race_control_flags(spark: SparkSession, root: str, out: str) -> DataF
             only_sessions(laps, touched), only_sessions(received, touched), only_sessions(sessions, touched)
         )
 
-    return run_session_upserts(
-        spark, stream_table(spark, root, "race_control"), out, "lap_flags", "bigint", recompute
-    )
+    messages = stream_table(spark, root, "race_control", files_per_batch)
+    flagged = run_session_upserts(spark, messages, out, "lap_flags", "bigint", recompute)
+    quiet = laps.join(flagged.select("session_key").distinct(), "session_key", "left_anti")
+    none = read_table(spark, root, "race_control").limit(0)
+    return flagged.unionByName(analysis.lap_event_flags(quiet, none, sessions))

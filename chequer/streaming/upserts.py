@@ -16,19 +16,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.operators.joins import broadcast_if_small
+from chequer import sinks
 from chequer.sources.tables import read_table
 
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """``root/name.parquet`` read as a file stream (one file per trigger)."""
-    schema = read_table(spark, root, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
-    )
+FILES_PER_BATCH = 1000
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """``root/name.parquet``, one file or a folder of part files, read as a
+    file stream."""
+    path = f"{root}/{name}.parquet"
+    reader = spark.readStream.schema(read_table(spark, root, name).schema).option("maxFilesPerTrigger", files_per_batch)
+    if sinks.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def run_session_upserts(
@@ -56,10 +58,10 @@ def run_session_upserts(
             .distinct()
         )
         keys.write.mode("overwrite").parquet(f"{out}/touched/{batch_id}")
-        touched = broadcast_if_small(spark.read.parquet(f"{out}/touched/{batch_id}"))
+        touched = spark.read.parquet(f"{out}/touched/{batch_id}")
         received = spark.read.parquet(received_path).drop("batch_id")
         fresh = recompute(received, touched)
-        replace_sessions(spark, result, fresh, touched, f"{out}/stage/{batch_id}")
+        replace_sessions(spark, result, fresh, touched)
 
     query = (
         stream.writeStream.foreachBatch(upsert)
@@ -72,6 +74,6 @@ def run_session_upserts(
 
 
 def only_sessions(df: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rows of the touched sessions (``touched`` is already sized)."""
+    """Rows of the touched sessions."""
     keys = touched.select(F.col("session_key").cast(df.schema["session_key"].dataType).alias("session_key"))
     return df.join(keys, "session_key", "left_semi")

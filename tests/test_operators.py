@@ -38,8 +38,8 @@ def _events_and_windows(spark):
     windows = []
     for i in range(200):
         s = t0 + dt.timedelta(seconds=rnd.randint(0, 20000))
-        e = s + dt.timedelta(seconds=rnd.choice([30, 90, 5000, -10]))
-        windows.append((rnd.randint(1, 3), i, s if i % 17 else None, e))
+        e = s + dt.timedelta(seconds=rnd.choice([30, 90, 5000, -10, 300_000_000]))
+        windows.append((rnd.choice([1, 1, 1, 2, 3]), i, s if i % 17 else None, e))
     events = [(rnd.randint(1, 3), t0 + dt.timedelta(seconds=rnd.randint(0, 26000)), rnd.choice(["A", "B", "C"]))
               for _ in range(60)]
     events.append((1, None, "A"))
@@ -48,20 +48,17 @@ def _events_and_windows(spark):
     return windows, events, w, ev
 
 
-def test_flag_intervals_paths_agree_with_brute_force(spark):
+def test_flag_intervals_equals_brute_force(spark):
     windows, events, w, ev = _events_and_windows(spark)
     flags = {"fa": F.col("c") == "A", "fb": F.col("c") == "B"}
-    small = flag_intervals(w, ev, ["k"], "s", "e", "t", flags)
-    large = flag_intervals(w, ev, ["k"], "s", "e", "t", flags, max_broadcast_events=0, bucket_seconds=600)
     want = {}
     for k, i, s, e in windows:
         hit = lambda cat: any(
             ek == k and et is not None and s is not None and s <= et < e and ec == cat for ek, et, ec in events
         )
         want[i] = (hit("A"), hit("B"))
-    for df in (small, large):
-        got = {r.id: (r.fa, r.fb) for r in df.collect()}
-        assert got == want
+    got = {r.id: (r.fa, r.fb) for r in flag_intervals(w, ev, ["k"], "s", "e", "t", flags).collect()}
+    assert got == want
 
 
 def test_overlap_pairs_brute_force(spark):
