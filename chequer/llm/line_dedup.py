@@ -1,86 +1,61 @@
 """Delete runs of lines that repeat an earlier place of the corpus.
 
-Every pair of neighbouring lines has a hash. From each window of pairs the
-smallest hash is kept as a fingerprint, so two places that share enough lines
-always share a fingerprint. So do two places with one long line. Each
-fingerprint is traced to its first occurrence, the match is extended both ways
-as far as the lines agree, and the later of the two runs is deleted.
+Every pair of neighbouring lines has a hash, and so has every long line. Each
+hash is traced to its first occurrence, and the lines of all later ones are
+deleted. As any run of two or more lines consists of such pairs, a repeated
+run is found whole, whatever stands around it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from chequer.llm.storage import saved
 
-WINDOW_PAIRS = 2
 LONG_LINE_CHARS = 200
+LONG_LINE_WORDS = 50
 
 
-def _fingerprints(lines: Column, window: int) -> Column:
-    """Hash and place of the window minima of a document's line pairs, and
-    of its long lines."""
+def _marks(lines: Column) -> Column:
+    """Hash, first and last line number of a document's line pairs and of its
+    long lines."""
     pairs = F.transform(
         F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))),
-        lambda line, i: F.struct(F.xxhash64(line["hash"], F.get(lines, i + 1)["hash"]).alias("mark"), i.alias("place")),
+        lambda line, i: F.struct(
+            F.xxhash64(line["hash"], F.get(lines, i + 1)["hash"]).alias("mark"),
+            line["number"].alias("start"),
+            F.get(lines, i + 1)["number"].alias("end"),
+        ),
     )
-    windows = F.sequence(F.lit(1), F.greatest(F.size(pairs) - window + 1, F.lit(1)))
-    minima = F.filter(F.transform(windows, lambda i: F.array_min(F.slice(pairs, i, window))), lambda m: m.isNotNull())
-    places = F.transform(lines, lambda line, i: F.struct(line["hash"].alias("mark"), i.alias("place"), line["long"]))
-    long_lines = F.transform(F.filter(places, lambda p: p["long"]), lambda p: F.struct(p["mark"], p["place"]))
-    return F.array_distinct(F.concat(minima, long_lines))
-
-
-def _extend(matches: list, lines: list[int], source: list[int], same: bool) -> list[int]:
-    """Places of ``lines`` in a run that also stands in ``source``, around
-    any of the matches (place, place in the source)."""
-    covered: dict[int, set[int]] = {}
-    deleted: set[int] = set()
-    for place, origin in sorted((m["place"], m["origin"]) for m in matches):
-        if place in deleted and (same or place in covered.get(place - origin, ())):
-            continue
-        shift = place - origin
-        start = end = place
-        while start > max(0, shift) and lines[start - 1] == source[start - 1 - shift]:
-            start -= 1
-        while end < len(lines) and end - shift < len(source) and lines[end] == source[end - shift]:
-            end += 1
-        covered.setdefault(shift, set()).update(range(start, end))
-        deleted.update(range(start, end))
-    return sorted(deleted)
-
-
-@pandas_udf(T.ArrayType(T.IntegerType()))
-def _repeated(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-    for columns in batches:
-        yield pd.Series([_extend(m, list(a), list(b), s) for m, a, b, s in zip(*columns)], dtype=object)
+    long_lines = F.transform(
+        F.filter(lines, lambda line: line["long"]),
+        lambda line: F.struct(line["hash"].alias("mark"), line["number"].alias("start"), line["number"].alias("end")),
+    )
+    return F.concat(pairs, long_lines)
 
 
-def repeated_lines(docs: DataFrame, window: int = WINDOW_PAIRS, long_line: int = LONG_LINE_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, long_line: int = LONG_LINE_CHARS, long_words: int = LONG_LINE_WORDS) -> DataFrame:
     """Lines to delete from each document row of ``docs`` (``doc_id``, ``text``):
     ``doc_id``, ``n_lines`` and ``repeated``, the numbers (from 0) of lines in
     a repeated run.
 
     Lines are parted by line feeds; blank ones are not compared and stay. An
-    occurrence is earlier by document id (null first), then by place. Lines of
-    at least ``long_line`` characters that stand somewhere earlier are always
-    deleted. So is the middle of every run of ``window + 1`` lines that does;
-    its outer lines are too, unless the fingerprint inside first occurred
-    among other lines. Of equal lines the earliest is never deleted. A null or
-    empty text has no lines.
+    occurrence is earlier by document id (null first), then by place. All runs
+    of two or more lines that stand somewhere earlier are deleted, and so are
+    single lines of at least ``long_line`` characters or more than
+    ``long_words`` words that do. Of equal lines the earliest is never deleted.
+    A null or empty text has no lines.
     """
     every = F.transform(
         F.split(F.coalesce("text", F.lit("")), "\n"),
         lambda line, i: F.struct(
             i.alias("number"),
             F.xxhash64(line).alias("hash"),
-            (F.length(line) >= long_line).alias("long"),
+            (
+                (F.length(line) >= long_line)
+                | ((F.length(line) > 2 * long_words) & (F.regexp_count(line, F.lit(r"\S+")) > long_words))
+            ).alias("long"),
             (F.trim(line) != "").alias("filled"),
         ),
     )
@@ -88,21 +63,14 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW_PAIRS, long_line: int =
     lined = saved(
         lined.select("row", "doc_id", F.filter("every", lambda line: line["filled"]).alias("lines")), "document-lines"
     )
-    marks = lined.select("row", "doc_id", F.inline(_fingerprints(F.col("lines"), window)))
-    first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "row", "place")).alias("first"), F.count("*").alias("times"))
-    first = first.where("times > 1").select("mark", F.col("first.row").alias("source"), F.col("first.place").alias("origin"))
-    later = marks.join(first, "mark").where("row <> source or place <> origin")
-    matches = later.groupBy("row", "source").agg(F.collect_list(F.struct("place", "origin")).alias("matches"))
-
-    hashes = F.transform("lines", lambda line: line["hash"])
-    own = lined.select("row", hashes.alias("own"))
-    theirs = lined.select(F.col("row").alias("source"), hashes.alias("theirs"))
-    places = _repeated("matches", "own", "theirs", F.col("row") == F.col("source"))
-    runs = matches.join(own, "row").join(theirs, "source").select("row", places.alias("places"))
-    deleted = runs.groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"))
-    numbers = F.transform(F.coalesce("places", F.array().cast("array<int>")), lambda p: F.get("lines", p)["number"])
-    return lined.join(deleted, "row", "left").select(
-        "doc_id", F.size("lines").alias("n_lines"), numbers.alias("repeated")
+    marks = lined.select("row", "doc_id", F.inline(_marks(F.col("lines"))))
+    first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"), F.count("*").alias("times"))
+    first = first.where("times > 1").select("mark", F.col("first.row").alias("source"), F.col("first.start").alias("origin"))
+    later = marks.join(first, "mark").where("row <> source or start <> origin")
+    numbers = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.array("start", "end")))))
+    deleted = later.groupBy("row").agg(numbers.alias("numbers"))
+    return lined.select("row", "doc_id", F.size("lines").alias("n_lines")).join(deleted, "row", "left").select(
+        "doc_id", "n_lines", F.coalesce("numbers", F.array().cast("array<int>")).alias("repeated")
     )
 
 

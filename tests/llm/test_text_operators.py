@@ -189,6 +189,18 @@ def test_later_line_runs_are_deleted(spark):
     assert dict(cleaned.collect())[2] == "x\ny"
 
 
+def test_every_repeated_run_of_lines_is_deleted(spark):
+    texts = [(i, f"before {i}\nfirst of {i % 40}\nsecond of {i % 40}\nafter {i}") for i in range(80)]
+    short_words = " ".join("abc"[i % 3] for i in range(51))
+    texts += [(80, f"{short_words}\np"), (81, f"q\n{short_words}")]
+    # The middle pair of the last text first stands among other lines.
+    texts += [(82, "k\nB\nC\nl"), (83, "A\nB\nC\nD"), (84, "m\nA\nB\nC\nD\nn")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r["doc_id"]: r["repeated"] for r in line_dedup.repeated_lines(docs).collect()}
+    expected = {i: [1, 2] if 40 <= i < 80 else [] for i in range(80)}
+    assert found == expected | {80: [], 81: [1], 82: [], 83: [1, 2], 84: [1, 2, 3, 4]}
+
+
 def test_personal_data_patterns_equal_plain_expressions():
     plain = [
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
