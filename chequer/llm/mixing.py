@@ -21,7 +21,7 @@ from chequer.llm.storage import saved
 from chequer.llm.words import NON_SPACE, find_words, text_chunks
 
 MARGINS = ("source", "lang", "topic")
-MAX_VALUES = 256  # values of a margin with a target of their own; the rest are one value
+LOCAL_CELLS = 50_000  # up to so many combinations are scaled in one process, more as Spark tables
 PROFILE_WIDTH = 64
 TOPICS = 8
 SAMPLE_ROWS = 5_000
@@ -104,9 +104,53 @@ def rake(words: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], keep:
     return chance
 
 
-def _known(column: str, values: list) -> Column:
-    """The column as text, with null for values without a target of their own."""
-    return F.when(F.col(column).isin(values), F.col(column)) if values else F.lit(None).cast("string")
+def _scaled_locally(cells: DataFrame, keep: float, power: float) -> DataFrame:
+    rows = cells.collect()
+    words = np.array([float(r["n_words"]) for r in rows])
+    codes, targets = [], []
+    for margin in MARGINS:
+        place: dict[str | None, int] = {}
+        code = np.array([place.setdefault(r[margin], len(place)) for r in rows], dtype=np.int64)
+        codes.append(code)
+        targets.append(tempered(np.bincount(code, words, minlength=len(place)), power))
+    chances = rake(words, np.array(codes), targets, keep) if rows else words
+    return cells.sparkSession.createDataFrame(
+        [(*(r[m] for m in MARGINS), float(c)) for r, c in zip(rows, chances)],
+        "source string, lang string, topic string, probability double",
+    )
+
+
+def _scaled_as_tables(cells: DataFrame, keep: float, power: float) -> DataFrame:
+    """What ``rake`` does, with a grouped sum and a join for every margin."""
+    total = cells.agg(F.sum("n_words")).first()[0]
+    raised = {}
+    for margin in MARGINS:
+        sums = cells.groupBy(margin).agg(F.sum("n_words").alias("words"))
+        raised[margin] = max(sums.agg(F.sum(F.pow("words", F.lit(power)))).first()[0], 1e-12)
+    chances = cells.withColumn("probability", F.lit(float(keep)))
+    for _ in range(500):
+        chances = chances.withColumn("before", F.col("probability"))
+        for margin in MARGINS:
+            sums = chances.groupBy(F.col(margin).alias("value")).agg(
+                F.sum("n_words").alias("words"), F.sum(F.col("n_words") * F.col("probability")).alias("expected")
+            )
+            wanted = F.pow("words", F.lit(power)) * (keep * total / raised[margin])
+            factors = sums.select("value", (wanted / F.greatest("expected", F.lit(1e-12))).alias("factor"))
+            joined = chances.join(factors, F.col(margin).eqNullSafe(F.col("value")))
+            scaled = F.least(F.lit(1.0), F.col("probability") * F.col("factor")).alias("probability")
+            chances = saved(joined.select(*MARGINS, "n_words", "before", scaled), "mixing-chances")
+        if chances.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] < 1e-6:
+            break
+    return chances.select(*MARGINS, "probability")
+
+
+def cell_chances(cells: DataFrame, keep: float, power: float, local_cells: int = LOCAL_CELLS) -> DataFrame:
+    """Sampling ``probability`` of every combination of source, language and
+    topic in ``cells`` (one row each, with ``n_words``). Each value of a margin,
+    null among them, has its tempered share as target, however many there are."""
+    if cells.count() > local_cells:
+        return _scaled_as_tables(cells, keep, power)
+    return F.broadcast(_scaled_locally(cells, keep, power))
 
 
 def mixing_chances(docs: DataFrame, keep: float = 0.5, power: float = 0.7) -> DataFrame:
@@ -115,8 +159,8 @@ def mixing_chances(docs: DataFrame, keep: float = 0.5, power: float = 0.7) -> Da
     ``n_words``, the ``probability`` to be kept and whether it is ``kept``.
 
     About ``keep`` of all words are kept. Targets are the tempered shares of
-    each margin's ``MAX_VALUES`` largest values; all others, nulls among them,
-    count as one value. The draw depends on the id and text alone, so rows
+    every source, language and topic; a missing source or language counts as a
+    value of its own. The draw depends on the id and text alone, so rows
     repeated in both are kept or left together.
     """
     centres = fit_topics(docs)
@@ -126,26 +170,12 @@ def mixing_chances(docs: DataFrame, keep: float = 0.5, power: float = 0.7) -> Da
         F.col("lang").cast("string").alias("lang"),
         topic_and_words(centres, F.col("text")).alias("read"),
     ).select("document", "source", "lang", F.col("read.topic").cast("string").alias("topic"), "read.n_words")
-    by_value = saved(described.groupBy(*MARGINS).agg(F.sum("n_words").alias("n_words")), "mixing-cells")
-    known = {}
-    for margin in MARGINS:
-        sums = by_value.where(F.col(margin).isNotNull()).groupBy(margin).agg(F.sum("n_words").alias("n_words"))
-        known[margin] = [r[0] for r in sums.orderBy(F.desc("n_words"), margin).limit(MAX_VALUES).collect()]
-    cells = by_value.groupBy(*(_known(m, known[m]).alias(m) for m in MARGINS)).agg(F.sum("n_words").alias("n_words"))
-    rows = cells.collect()  # at most the product of the margins' known values
-    words = np.array([float(r["n_words"]) for r in rows])
-    places = [{value: i for i, value in enumerate([*known[m], None])} for m in MARGINS]
-    codes = np.array([[place[r[m]] for r in rows] for m, place in zip(MARGINS, places)], dtype=np.int64)
-    targets = [tempered(np.bincount(code, words, minlength=len(p)), power) for code, p in zip(codes, places)]
-    chances = rake(words, codes, targets, keep) if rows else words
-    table = docs.sparkSession.createDataFrame(
-        [(*(r[m] for m in MARGINS), float(c)) for r, c in zip(rows, chances)],
-        "cell_source string, cell_lang string, cell_topic string, cell_probability double",
-    )
-    same = [_known(m, known[m]).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
+    cells = saved(described.groupBy(*MARGINS).agg(F.sum("n_words").alias("n_words")), "mixing-cells")
+    table = cell_chances(cells, keep, power).toDF(*(f"cell_{m}" for m in MARGINS), "cell_probability")
+    same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
     draw = F.pmod(F.xxhash64("document.doc_id", "document.text", F.lit("mixing")), F.lit(1 << 53)) / float(1 << 53)
     chance = F.coalesce("cell_probability", F.lit(keep))
-    return described.join(F.broadcast(table), same, "left").select(
+    return described.join(table, same, "left").select(
         "document",
         F.col("topic").cast("int").alias("topic"),
         "n_words",

@@ -253,3 +253,22 @@ def test_mixing_keeps_whole_rows(docs, no_docs, rows):
     assert len(found) == len(rows)
     assert all(0 <= r["probability"] <= 1 and r["document"]["size"] == "a" for r in found)
     assert mixing.mixing_chances(no_docs).count() == 0
+
+
+def test_every_source_has_its_own_target(spark):
+    sizes = {f"site {i}": 1 + i % 7 for i in range(400)}
+    texts = [(i, "word " * 10 * size, source, "x") for i, (source, size) in enumerate(sizes.items())]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string, lang string")
+    found = {r["document"]["source"]: r["probability"] for r in mixing.mixing_chances(docs, keep=0.2).collect()}
+    total, raised = sum(sizes.values()), sum(size**0.7 for size in sizes.values())
+    for source, size in sizes.items():
+        assert np.isclose(found[source] * size, 0.2 * total * size**0.7 / raised)
+
+
+def test_chances_as_tables_equal_those_of_one_process(spark):
+    draw = np.random.default_rng(4)
+    values = [(f"s{i % 9}" if i % 9 else None, "xyz"[i // 9 % 3], str(i // 27), int(draw.integers(1, 900))) for i in range(81)]
+    cells = spark.createDataFrame(values, "source string, lang string, topic string, n_words long")
+    near, far = ({r[:3]: r[3] for r in mixing.cell_chances(cells, 0.5, 0.7, n).collect()} for n in (81, 80))
+    assert near.keys() == far.keys() and len(near) == 81
+    assert all(abs(near[k] - far[k]) < 1e-4 for k in near)
