@@ -24,7 +24,7 @@ MARGINS = ("source", "lang", "topic")
 LOCAL_CELLS = 50_000  # up to so many combinations are scaled in one process, more as Spark tables
 PROFILE_WIDTH = 64
 TOPICS = 8
-SAMPLE_ROWS = 5_000
+PROFILE_UNIT = 10_000  # profiles are kept as whole numbers, whose sums come out the same in any order
 
 
 def word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,28 +38,84 @@ def word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return counts, spread / np.maximum(np.linalg.norm(spread, axis=1, keepdims=True), 1e-12)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Centres of ``topics`` groups of texts with like words (k-means), from
-    at most ``sample_rows`` texts picked by a hash of the text."""
+def _text_profiles(docs: DataFrame) -> DataFrame:
+    """The ``profile`` of every text with words, and its ``turn``, a hash."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_chunks(batch, "text"):
-                _, vectors = word_profiles(rows.column("text"))
-                yield pa.RecordBatch.from_pydict({"profile": pa.array(list(vectors), pa.list_(pa.float64()))})
+                counts, vectors = word_profiles(rows.column("text"))
+                whole = np.rint(vectors * PROFILE_UNIT).astype(np.int16)[counts > 0]
+                turns = rows.column("turn").filter(pa.array(counts > 0))
+                packed = pa.array([row.tobytes() for row in whole], pa.binary())
+                yield pa.RecordBatch.from_arrays([turns, packed], names=["turn", "profile"])
 
-    some = docs.select("text", F.xxhash64("text").alias("turn")).where("text is not null")
-    picked = some.orderBy("turn").limit(sample_rows).select("text").mapInArrow(profile, "profile array<double>")
-    sample = np.array([row[0] for row in picked.collect()]).reshape(-1, PROFILE_WIDTH)
-    if not len(sample):
+    texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("turn"))
+    return saved(texts.mapInArrow(profile, "turn long, profile binary"), "text-profiles")
+
+
+def _unpacked(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), dtype=np.int16).reshape(-1, PROFILE_WIDTH)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def _next_centre(profiles: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """A text drawn with a chance that grows with its distance from the
+    centres so far. Copies of a text count once, as they share their hash."""
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            nearest = (_unit(_unpacked(batch.column("profile"))) @ centres.T).max(axis=1, initial=0)
+            turns = batch.column("turn").to_numpy().view(np.uint64) >> np.uint64(11)
+            far = 1 - nearest > 1e-9
+            score = np.where(far, -np.log((turns + 1.0) / 2.0**53) / np.where(far, 1 - nearest, 1), np.inf)
+            best = int(score.argmin())
+            if far[best]:
+                yield pa.RecordBatch.from_pydict({"score": [float(score[best])], "profile": [batch.column("profile")[best].as_py()]})
+
+    found = profiles.mapInArrow(race, "score double, profile binary").agg(F.min(F.struct("score", "profile"))).first()[0]
+    return None if found is None else _unit(_unpacked(pa.array([bytes(found["profile"])])))
+
+
+def _sums_by_centre(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Sum of the profiles nearest to each centre."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(centres), PROFILE_WIDTH), dtype=np.int64)
+        for batch in batches:
+            vectors = _unpacked(batch.column("profile"))
+            nearest = (_unit(vectors) @ centres.T).argmax(axis=1)
+            for i in range(len(centres)):
+                sums[i] += vectors[nearest == i].sum(axis=0, dtype=np.int64)
+        yield pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "total": sums.ravel()})
+
+    parts = profiles.mapInArrow(add, "place long, total long").groupBy("place").agg(F.sum("total").alias("total"))
+    sums = np.zeros(centres.size)
+    for place, total in parts.collect():  # one row for each number of the centres
+        sums[place] = total
+    return sums.reshape(centres.shape)
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of ``topics`` groups of texts with like words: k-means over
+    all texts."""
+    profiles = _text_profiles(docs)
+    centres = np.zeros((0, PROFILE_WIDTH))
+    while len(centres) < topics and (centre := _next_centre(profiles, centres)) is not None:
+        centres = np.vstack([centres, centre])
+    if not len(centres):
         return np.zeros((1, PROFILE_WIDTH))
-    centres = sample[:1]
-    while len(centres) < min(topics, len(sample)):  # next centre: the text farthest from those so far
-        centres = np.vstack([centres, sample[(sample @ centres.T).max(axis=1).argmin()]])
     for _ in range(20):
-        nearest = (sample @ centres.T).argmax(axis=1)
-        sums = np.stack([sample[nearest == i].sum(axis=0) for i in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+        sums = _sums_by_centre(profiles, centres)
+        moved = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return centres
 
 

@@ -10,6 +10,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tests.conftest import data_dir
 
 from chequer.llm import (
@@ -272,3 +273,20 @@ def test_chances_as_tables_equal_those_of_one_process(spark):
     near, far = ({r[:3]: r[3] for r in mixing.cell_chances(cells, 0.5, 0.7, n).collect()} for n in (81, 80))
     assert near.keys() == far.keys() and len(near) == 81
     assert all(abs(near[k] - far[k]) < 1e-4 for k in near)
+
+
+def test_topics_are_fitted_over_all_texts(spark):
+    # One text repeated more often than all others together, whose hash comes first, and three kinds of texts.
+    kinds = ["apple pear plum fig", "bolt nut screw nail", "rain snow hail fog"]
+    others = [f"{kind} {kind} {kind} {i}" for kind in kinds for i in range(100)]
+    hashed = spark.createDataFrame([(f"copied text {i}",) for i in range(2000)], "text string")
+    copied = hashed.orderBy(F.xxhash64("text")).first()[0]
+    docs = spark.createDataFrame([(t,) for t in others], "text string").union(
+        spark.range(6000).select(F.lit(copied).alias("text"))
+    )
+    centres = mixing.fit_topics(docs, topics=4)
+    topic = mixing.topic_and_words(centres, F.col("text"))["topic"]
+    found = docs.distinct().select("text", topic.alias("topic")).collect()
+    groups = [{r["topic"] for r in found if r["text"].startswith(start)} for start in (*kinds, copied)]
+    assert sorted(min(g) for g in groups) == [0, 1, 2, 3]
+    assert all(len(g) == 1 for g in groups)
