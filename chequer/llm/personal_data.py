@@ -181,7 +181,7 @@ def fit_field(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Field:
     picked by a hash of the text; only the parts around those are read."""
     around = F.regexp_extract_all("text", F.lit(r"(?:\S{1,40}\s){0,2}\S{0,40}[0-9@]\S{0,40}(?:\s\S{1,40}){0,3}"), F.lit(0))
     some = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("turn"), "text")
-    picked = some.orderBy("turn").limit(sample_rows).select(F.array_join(F.slice(around, 1, 20), "\n"))
+    picked = some.orderBy("turn").limit(sample_rows).select(F.array_join(around, "\n"))
     return _learn(row[0] for row in picked.toLocalIterator())
 
 

@@ -239,6 +239,13 @@ def test_context_adds_a_repeated_number(spark):
     assert found[-1]["spans"] == "" and found[0]["counts"] == [0, 0, 0, 1]
 
 
+def test_context_is_learned_from_whole_texts(spark):
+    # Made-up text whose last places have a shape of their own.
+    text = " ".join(["some words between and then 12 more of them"] * 30 + ["some words between and then x-77 more of them"] * 10)
+    field = personal_data.fit_field(spark.createDataFrame([(text,)], "text string"))
+    assert "a-99" in field.shapes
+
+
 def test_raking_meets_all_margins():
     draw = np.random.default_rng(1)
     sizes, codes = draw.integers(50, 100, 60).astype(float), np.stack([np.arange(60) % 3, np.arange(60) // 3 % 4])
