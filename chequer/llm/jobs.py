@@ -14,6 +14,7 @@ from chequer.llm import (
     mixing,
     ngram_join,
     packed_ids,
+    periodic_runs,
     personal_data,
     quality,
     sharding,
@@ -129,3 +130,22 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select(
         "document.doc_id", "document.source", "document.lang", "topic", "n_words", "probability", "kept"
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every document the number of periodic runs, the longest one, and
+    digests of all runs and of the text without their repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = periodic_runs.periodic_runs(docs).select("*", longest.alias("longest"))
+    start, length, period = -F.col("longest")["col2"], F.col("longest")["length"], F.col("longest")["period"]
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
