@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from chequer.llm import (
     decontaminate,
+    lattice_dedup,
     line_dedup,
     mixing,
     ngram_join,
     packed_ids,
     periodic_runs,
     personal_data,
+    phrases,
     quality,
     sharding,
     token_counts,
@@ -132,6 +134,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Group the embeddings of each label that are nearly equal; the one with
+    the smallest id of each group is kept."""
+    rows = _table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    return lattice_dedup.near_vectors(rows, cosine=0.98).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def telling_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrases.top_phrases(phrases.collocations(_table(spark, root, "documents")), 2000)
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """For every document the number of periodic runs, the longest one, and
     digests of all runs and of the text without their repeats."""
