@@ -11,11 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from chequer.llm.storage import saved
 from chequer.llm.words import NON_SPACE, find_words, text_chunks
@@ -122,14 +120,15 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
 def topic_and_words(centres: np.ndarray, text: Column) -> Column:
     """Struct of a text's ``topic`` and ``n_words`` (null: none)."""
 
-    @pandas_udf("topic int, n_words long")
-    def describe(texts: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
-        parts = []
-        for rows in text_chunks(batch, "text"):
+    @F.arrow_udf("topic int, n_words long")
+    def describe(texts: pa.Array) -> pa.Array:
+        topics, words = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for rows in text_chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
             counts, vectors = word_profiles(rows.column("text"))
-            parts.append(pd.DataFrame({"topic": (vectors @ centres.T).argmax(axis=1), "n_words": counts}))
-        return pd.concat(parts) if parts else pd.DataFrame({"topic": [], "n_words": []})
+            topics.append((vectors @ centres.T).argmax(axis=1))
+            words.append(counts)
+        columns = [pa.array(np.concatenate(topics), pa.int32()), pa.array(np.concatenate(words), pa.int64())]
+        return pa.StructArray.from_arrays(columns, ["topic", "n_words"])
 
     return describe(text)
 

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, each distinct word encoded once per worker."""
+"""Token ids of whole texts, each distinct word encoded once in a chunk."""
 
 from __future__ import annotations
 
@@ -10,7 +10,15 @@ import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
+# Letters below U+0130; above, lower-casing can turn one letter into several characters.
+LETTERS = "^[A-Za-zªµºÀ-ÖØ-öø-į]+$"
+
+
+def _packed(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ids as one binary value for each word, of little-endian 32-bit integers."""
+    offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
 
 
 class WordEncoder:
@@ -20,7 +28,8 @@ class WordEncoder:
     Words of Latin letters are one unit for the tokenizer; many are encoded
     in one call and told apart by the mark that ends a unit. The closing
     commas and full stops of such a word are a unit of their own. All other
-    words go through the tokenizer one by one.
+    words go through the tokenizer one by one. Words that occur more than once
+    in a chunk of text are remembered for the next ones.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -37,48 +46,50 @@ class WordEncoder:
         self.ends_word = np.zeros(self.full.get_vocab_size(), dtype=bool)
         for token, i in self.full.get_vocab().items():
             self.ends_word[i] = token.endswith(suffix)
-        self.cache: dict[str, bytes] = {"": b""}
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def _encode_one_by_one(self, words: list[str]) -> None:
-        for word, found in zip(words, self.full.encode_batch_fast(words, add_special_tokens=False)):
-            self.cache[word] = np.array(found.ids, dtype="<u4").tobytes()
+    def _encode_one_by_one(self, words: pa.Array) -> pa.Array:
+        found = [e.ids for e in self.full.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        ends = np.cumsum([len(ids) for ids in found], dtype=np.int64)
+        return _packed(np.array([i for ids in found for i in ids], dtype="<u4"), ends)
 
-    def _encode_letters(self, words: list[str]) -> None:
-        ids = np.array(self.plain.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
-        cuts = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
-        if len(cuts) != len(words) + 1:
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        joined = " ".join(words.to_pylist())
+        ids = np.array(self.plain.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):
             raise ValueError("the tokenizer splits words of letters")
-        data = ids.tobytes()
-        for word, start, end in zip(words, cuts, cuts[1:]):
-            self.cache[word] = data[start:end]
-
-    def word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word as little-endian 32-bit integers."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache = {"": b""}
-        known = self.cache
-        found = list(map(known.get, words))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        parts, letters, others = [], {}, {}
-        for i in missing:
-            word = words[i]
-            stem = word.rstrip(".,")
-            # Above U+012F lower-casing can turn one letter into several characters.
-            if stem.isalpha() and max(stem) < "İ":
-                lower, tail = stem.lower(), word[len(stem) :]
-                if lower not in known:
-                    letters[lower] = None
-            else:
-                lower, tail = "", word
-            if tail not in known:
-                others[tail] = None
-            parts.append((lower, tail))
-        if letters:
-            self._encode_letters(list(letters))
-        if others:
-            self._encode_one_by_one(list(others))
-        for i, (lower, tail) in zip(missing, parts):
-            found[i] = known[words[i]] = known[lower] + known[tail]
+        return _packed(ids, ends)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        stems = pc.utf8_rtrim(words, characters=".,")
+        plain = pc.match_substring_regex(stems, LETTERS)
+        lowered = pc.utf8_lower(pc.if_else(plain, stems, "")).dictionary_encode()
+        marks = pc.replace_substring_regex(words, pattern=r"^.*?([.,]*)$", replacement=r"\1")
+        tails = pc.if_else(plain, marks, words).dictionary_encode()
+        letters = lowered.dictionary
+        blank = pc.equal(letters, "")
+        encoded = self._encode_letters(letters.filter(pc.invert(blank)))
+        encoded = pa.concat_arrays([encoded, pa.array([b""])])
+        place = np.cumsum(~blank.to_numpy(zero_copy_only=False)) - 1
+        place[blank.to_numpy(zero_copy_only=False)] = len(encoded) - 1
+        first = encoded.take(pa.array(place[lowered.indices.to_numpy()]))
+        return pc.binary_join_element_wise(first, self._encode_one_by_one(tails.dictionary).take(tails.indices), b"")
+
+    def word_ids(self, words: pa.Array, counts: np.ndarray) -> pa.Array:
+        """Ids of distinct words, of which each occurs ``counts`` times."""
+        place = pc.index_in(words, value_set=self.words)
+        known = place.is_valid()
+        new = self._encode_new(words.filter(pc.invert(known)))
+        at = np.cumsum(~known.to_numpy(zero_copy_only=False)) - 1 + len(self.ids)
+        found = pa.concat_arrays([self.ids, new]).take(pc.if_else(known, place.cast(pa.int64()), pa.array(at)))
+        again = pa.array(counts > 1)
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.ids = words.filter(pc.or_(known, again)), found.filter(pc.or_(known, again))
+        else:
+            again = pc.and_(again, pc.invert(known))
+            self.words = pa.concat_arrays([self.words, words.filter(again)])
+            self.ids = pa.concat_arrays([self.ids, found.filter(again)])
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,11 +98,9 @@ class WordEncoder:
         spaced = pc.replace_substring(pc.fill_null(texts.cast(pa.string()), ""), "\n", " ")
         lists = pc.split_pattern(spaced, " ")
         words = lists.flatten().dictionary_encode()
-        encoded = self.word_ids(words.dictionary.to_pylist())
-        ends = np.cumsum([0, *map(len, encoded)]) // 4
-        of_words = pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), dtype="<u4"))
-        )
-        in_order = of_words.take(words.indices)
-        starts, offsets = in_order.offsets.to_numpy(), lists.offsets.to_numpy()
-        return in_order.flatten().to_numpy(), starts[offsets - offsets[0]].astype(np.int64)
+        counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+        in_order = self.word_ids(words.dictionary, counts).take(words.indices)
+        starts = np.frombuffer(in_order.buffers()[1], np.int32)[in_order.offset :][: len(in_order) + 1] // 4
+        ids = np.frombuffer(in_order.buffers()[2] or b"", "<u4")[starts[0] : starts[-1]] if len(in_order) else np.zeros(0, "<u4")
+        offsets = lists.offsets.to_numpy()
+        return ids, (starts[offsets - offsets[0]] - starts[0]).astype(np.int64)

@@ -23,7 +23,7 @@ ALPHANUMERIC = bytes(
 # Words of everything but white space; punctuation belongs to the word.
 NON_SPACE = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 32 or 9 <= c <= 13 else c for c in range(256))
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -74,7 +74,7 @@ def find_words(texts: pa.Array, classes: bytes) -> Words:
     inside[1:] = raw != 32
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    up, down = _powers(1 << max(22, int(len(raw)).bit_length()))
+    up, down = _powers(1 << max(21, int(len(raw)).bit_length()))
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(raw * up[: len(raw)], out=total[1:])
     hashes = scramble((total[ends] - total[starts]) * down[starts])
