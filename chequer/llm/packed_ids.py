@@ -41,7 +41,7 @@ BLOCK_SCHEMA = T.StructType(
 )
 
 
-ENCODED_BYTES = 8 << 20  # of text in one block at most, or one longer text
+ENCODED_BYTES = 2 << 20  # of text in one block at most, or one longer text
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -84,7 +84,7 @@ def write_packed_ids(
     shared = context.broadcast(source)  # as large as the vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = WordEncoder(shared.value)
         width = max(1, max(len(encoder.ends_word) - 1, end_id).bit_length())
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -110,18 +110,6 @@ def write_packed_ids(
     ordered.mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path)
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
-def _encoder(source: str) -> WordEncoder:
-    """The worker's encoder, kept over its tasks with the words it knows."""
-    key = hash(source)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(source)
-    return _ENCODERS[key]
-
-
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """Blocks of a packed folder, with ``start``: the ids of all documents before the block."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 CACHED_WORDS = 1 << 18
+WORDS_A_CALL = 1 << 14
 # Letters below U+0130; above, lower-casing can turn one letter into several characters.
 LETTERS = "^[A-Za-zªµºÀ-ÖØ-öø-į]+$"
 
@@ -54,8 +55,11 @@ class WordEncoder:
         return _packed(np.array([i for ids in found for i in ids], dtype="<u4"), ends)
 
     def _encode_letters(self, words: pa.Array) -> pa.Array:
-        joined = " ".join(words.to_pylist())
-        ids = np.array(self.plain.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+        found = [np.zeros(0, dtype="<u4")]
+        for start in range(0, len(words), WORDS_A_CALL):
+            joined = " ".join(words[start : start + WORDS_A_CALL].to_pylist())
+            found.append(np.array(self.plain.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4"))
+        ids = np.concatenate(found)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(words):
             raise ValueError("the tokenizer splits words of letters")
