@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from chequer import schemas, sinks
-from chequer.plans import analysis, contracts, incremental, ingest, models, refresh
+from chequer.plans import analysis, contracts, incremental, ingest, models, races, refresh
 from chequer.plans.catalog import Tables
 from chequer.session import work_folder
 from chequer.sources import responses as rs
@@ -230,6 +230,39 @@ def unknown_compound_share(spark: SparkSession, root: str) -> DataFrame:
     return analysis.unknown_compound_share(t.lap_times, t.sessions)
 
 
+# ------------------------------------------------------------------ races
+def _race_laps(spark: SparkSession, t: Tables) -> DataFrame:
+    """Race laps, written once: the jobs below read them several times."""
+    return _written(spark, races.race_laps(t.lap_times, t.sessions), None, "race_laps")
+
+
+def race_lap_chart(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return races.race_lap_chart(races.race_laps(t.lap_times, t.sessions), t.raw("laps"))
+
+
+def race_tyre_strategies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    laps = _race_laps(spark, t)
+    return races.race_tyre_strategies(laps, races.race_lap_chart(laps, t.raw("laps")))
+
+
+def pit_loss_by_circuit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return races.pit_loss_by_circuit(races.race_laps(t.lap_times, t.sessions))
+
+
+def driver_pace_index(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return races.driver_pace_index(races.race_laps(t.lap_times, t.sessions))
+
+
+def driver_team_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    laps = _written(spark, t.lap_times, None, "lap_times")
+    return races.driver_team_season_stats(laps, t.raw("drivers"), t.sessions)
+
+
 # ----------------------------------------------------------- stints, pits
 def unmapped_compounds(spark: SparkSession, root: str) -> DataFrame:
     return analysis.unmapped_compounds(Tables(spark, root).raw("stints"))

@@ -319,10 +319,13 @@ def lap_compounds(raw_laps: DataFrame, raw_stints: DataFrame) -> DataFrame:
     )
 
 
+GAP_PIECES = (10_000_000, 10_000, 1)  # no array gets longer than the ratio of two steps
+
+
 def lap_number_gaps(raw_laps: DataFrame) -> DataFrame:
     """Lap numbers missing below each car's highest lap. Only the gaps are
     generated: each recorded lap emits the numbers between it and the
-    previous recorded lap."""
+    previous recorded lap, a long gap in pieces of bounded length."""
     laps = (
         raw_laps.where(
             F.col("session_key").isNotNull() & F.col("driver_number").isNotNull() & (F.col("lap_number") > 0)
@@ -333,10 +336,12 @@ def lap_number_gaps(raw_laps: DataFrame) -> DataFrame:
     w = Window.partitionBy("session_key", "driver_number").orderBy("lap_number")
     prev = F.coalesce(F.lag("lap_number").over(w), F.lit(0))
     with_prev = laps.withColumn("_prev", prev).where(F.col("lap_number") - F.col("_prev") > 1)
-    return with_prev.select(
-        "session_key", "driver_number",
-        F.explode(F.sequence(F.col("_prev") + 1, F.col("lap_number") - 1)).alias("lap_number"),
-    )
+    missing = with_prev.select("session_key", "driver_number", (F.col("_prev") + 1).alias("_lo"), (F.col("lap_number") - 1).alias("_hi"))
+    for length in GAP_PIECES:
+        ends = F.least(F.col("_at") + (length - 1), F.col("_hi"))
+        pieces = missing.select("*", F.explode(F.sequence("_lo", "_hi", F.lit(length))).alias("_at"))
+        missing = pieces.select("session_key", "driver_number", F.col("_at").alias("_lo"), ends.alias("_hi"))
+    return missing.select("session_key", "driver_number", F.col("_lo").alias("lap_number"))
 
 
 def sector_sum_mismatch(raw_laps: DataFrame, tol: float = 0.005) -> DataFrame:

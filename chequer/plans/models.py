@@ -8,6 +8,8 @@ the join strategies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -296,9 +298,11 @@ def _laps_with_session(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
     return join_dimension(lap_times, dims, "session_key")
 
 
-def season_metrics(laps: DataFrame, positive_only: bool = False) -> DataFrame:
-    """The eleven metrics per (driver_number, year) in one conditional
-    aggregate (partial aggregation runs before the shuffle)."""
+def season_metrics(
+    laps: DataFrame, positive_only: bool = False, keys: Sequence[str] = ("driver_number", "year")
+) -> DataFrame:
+    """The eleven metrics per driver and year, or per ``keys``, in one
+    conditional aggregate (partial aggregation runs before the shuffle)."""
     race = F.col("session_type") == F.lit("Race")
     dur = F.col("lap_duration")
     timed = race & dur.isNotNull()
@@ -306,7 +310,7 @@ def season_metrics(laps: DataFrame, positive_only: bool = False) -> DataFrame:
         timed = timed & (dur > 0)
     pit = F.col("pit_duration")
     stopped = race & pit.isNotNull()
-    return laps.groupBy("driver_number", "year").agg(
+    return laps.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_laps"),
         count_where(race).alias("total_race_laps"),
         F.sum(F.when(timed, thousandths(dur))).alias("_dur_sum"),
@@ -322,7 +326,7 @@ def season_metrics(laps: DataFrame, positive_only: bool = False) -> DataFrame:
             scope=race,
         ),
     ).select(
-        "driver_number", "year", "total_laps", "total_race_laps",
+        *keys, "total_laps", "total_race_laps",
         half_up_mean(F.col("_dur_sum"), F.col("_dur_n")).alias("avg_lap_duration_seconds"),
         "fastest_lap_seconds", "total_pit_stops",
         half_up_mean(F.col("_pit_sum"), F.col("total_pit_stops")).alias("avg_pit_duration_seconds"),

@@ -7,7 +7,9 @@ skewed partitions at runtime.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -37,10 +39,7 @@ def configure(spark: SparkSession) -> SparkSession:
 def local_session(
     cores: int = 8, shuffle_partitions: int = 8, app: str = "chequer", driver_memory: str = "8g"
 ) -> SparkSession:
-    """A local session for tests and single-machine runs.
-
-    Sets a checkpoint folder only when none is configured.
-    """
+    """A local session for tests and single-machine runs."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -52,14 +51,12 @@ def local_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    configure(spark)
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        import tempfile
+    return configure(spark)
 
-        folder = tempfile.mkdtemp(prefix="chequer-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-    return spark
+
+@lru_cache(maxsize=1)
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="chequer-work-")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -67,14 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     (``spark.checkpoint.dir``). A local-mode session without one gets a
     fresh local folder; on a cluster the setting is required, since a
     machine-local folder is not visible to every executor."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        folder = tempfile.mkdtemp(prefix="chequer-work-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        folder = _local_root()
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return folder.rstrip("/")
