@@ -343,27 +343,28 @@ def _load(spark: SparkSession, df: DataFrame, out: str | None, table: str) -> Da
     return _written(spark, df, out or work_folder(spark, "raw"), table)
 
 
-def _next_marker(tables: Tables, *names: str) -> str:
-    """A load marker later than every one in these raw tables."""
-    earlier = incremental.load_markers([tables.raw(name) for name in names])
-    return ingest.new_load_marker(earlier[-1] if earlier else None)
+def _next_marker(tables: Tables, out: str | None, *names: str) -> str:
+    """A load marker later than every one in these raw tables, both those in
+    the input folder and those that earlier loads left under ``out``."""
+    loaded = [sinks.read_current(tables.spark, f"{out}/{name}", name) for name in names] if out else []
+    return ingest.marker_after(*tables.earlier(*names), *loaded)
 
 
 def load_sessions_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/sessions", _next_marker(t, "sessions"))
+    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/sessions", _next_marker(t, out, "sessions"))
     return _load(spark, df, out, "sessions")
 
 
 def load_drivers_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/drivers", _next_marker(t, "drivers"))
+    df = ingest.snapshot_records(t.raw("api_responses"), "/v1/drivers", _next_marker(t, out, "drivers"))
     return _load(spark, df, out, "drivers")
 
 
 def _feed(spark: SparkSession, root: str, endpoint: str, out: str | None) -> DataFrame:
     t = Tables(spark, root)
-    df = ingest.range_records(t.raw("api_responses"), endpoint, _next_marker(t, rs.FEED_TABLES[endpoint]))
+    df = ingest.range_records(t.raw("api_responses"), endpoint, _next_marker(t, out, rs.FEED_TABLES[endpoint]))
     return _load(spark, df, out, rs.FEED_TABLES[endpoint])
 
 
@@ -387,9 +388,24 @@ def load_range_feeds(spark: SparkSession, root: str, out: str | None = None) ->
     """Replaces the four range-fed raw tables together as one new version
     under ``out``, or writes nothing when a range failed."""
     t = Tables(spark, root)
-    return ingest.load_range_feeds(
-        spark, t.raw("api_responses"), out or work_folder(spark, "raw"), _next_marker(t, *(rs.FEED_TABLES[e] for e in rs.RANGE_ENDPOINTS))
-    )
+    names = [rs.FEED_TABLES[endpoint] for endpoint in rs.RANGE_ENDPOINTS]
+    marker = _snapshot_marker(t, out, names)
+    return ingest.load_range_feeds(spark, t.raw("api_responses"), out or work_folder(spark, "raw"), marker)
+
+
+def _snapshot_marker(t: Tables, out: str | None, names: list[str]) -> str:
+    """A marker later than those of the input tables and of the snapshot now current under ``out``."""
+    current = sinks.current_version(t.spark, out) if out else None
+    return ingest.marker_after(*t.earlier(*names), *([sinks.read_version(t.spark, out, current, n) for n in names] if current else []))
+
+
+def reload_raw_tables(spark: SparkSession, root: str, out: str | None = None, base_url: str | None = None, **options) -> DataFrame:
+    """Replaces all six raw tables together under ``out``, from the live
+    source at ``base_url`` or, without one, from the response log in ``root``."""
+    t = Tables(spark, root)
+    marker = _snapshot_marker(t, out, list(rs.FEED_TABLES.values()))
+    replies = ingest.live_replies(spark, base_url, **options) if base_url else ingest.logged_replies(t.raw("api_responses"))
+    return ingest.reload_raw_tables(spark, replies, out or work_folder(spark, "raw"), marker)
 
 
 # ------------------------------------------------------ publish, refresh

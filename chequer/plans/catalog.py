@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chequer.plans import models
 from chequer.session import configure
-from chequer.sources.tables import read_table
+from chequer.sinks import exists
+from chequer.sources.tables import read_table, table_path
 
 
 class Tables:
@@ -22,6 +23,10 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def earlier(self, *names: str) -> list[DataFrame]:
+        """Those of the raw tables that exist; a first load finds none."""
+        return [self.raw(name) for name in names if exists(self.spark, table_path(self.root, name))]
+
     @cached_property
     def sessions(self) -> DataFrame:
         return models.build_sessions(self.raw("sessions"))

@@ -9,12 +9,17 @@ and each raw table is replaced in full; a failed load writes nothing.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chequer import sinks
+from chequer.functions.columns import load_order
+from chequer.operators.batching import key_batches
+from chequer.session import work_folder
+from chequer.sources import rest
 from chequer.sources import responses as rs
 
 
@@ -30,6 +35,13 @@ def new_load_marker(after: str | None = None) -> str:
     return f"{now:.6f}"
 
 
+def marker_after(*tables: DataFrame | None) -> str:
+    """A load marker later than every one in these raw tables; None stands
+    for a table that no load has written yet."""
+    latest = [t.agg(F.max(load_order("_load_id"))).first()[0] for t in tables if t is not None]
+    return new_load_marker(max((str(m) for m in latest if m is not None), key=float, default=None))
+
+
 def snapshot_records(responses: DataFrame, endpoint: str, marker: str) -> DataFrame:
     """Rows of the latest response of an unfiltered endpoint. Fails without
     writing when that response is not a 200 with a JSON array body."""
@@ -83,3 +95,72 @@ def load_range_feeds(spark: SparkSession, responses: DataFrame, out: str | None,
         sinks.publish_version(spark, out, tables, version=marker.replace(".", "_"))
     outcomes.unpersist()
     return spark.createDataFrame(rows, report.schema)
+
+
+SNAPSHOTS = ("/v1/sessions", "/v1/drivers")
+REQUEST = "endpoint string, min_key long, max_key long"
+
+
+def logged_replies(responses: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """An earlier response log as the source: it answers any requests it holds."""
+    return lambda requests: responses
+
+
+def live_replies(spark: SparkSession, base_url: str, **options) -> Callable[[DataFrame], DataFrame]:
+    """Replies of the live source to a table of requests, each fetched once and kept."""
+
+    def ask(requests: DataFrame) -> DataFrame:
+        path = work_folder(spark, "replies")
+        rest.fetch_replies(requests, base_url, **options).write.parquet(path)
+        kept = spark.read.schema(rest.REPLY_SCHEMA).parquet(path)
+        # Numbers follow the written order and stay the same in every later plan.
+        numbered = f"{path}-numbered"
+        kept.withColumn("response_id", F.monotonically_increasing_id()).write.parquet(numbered)
+        return spark.read.schema(f"{rest.REPLY_SCHEMA}, response_id long").parquet(numbered)
+
+    return ask
+
+
+def reload_raw_tables(
+    spark: SparkSession, replies: Callable[[DataFrame], DataFrame], out: str, marker: str, size: int = 25
+) -> DataFrame:
+    """Replace all six raw tables under ``out`` by one snapshot of the source.
+
+    ``replies`` maps requests (``endpoint``, ``min_key``, ``max_key``) to a
+    response log that answers them, as :func:`live_replies` and
+    :func:`logged_replies` do. Sessions and drivers are asked for whole. The keys
+    of the sessions received, in batches of ``size``, then give the ranges asked
+    of the four other endpoints. Only if every call succeeded are the tables
+    written, all with one marker, and switched in by one commit. Returns a row
+    for each table: ``calls``, ``failed`` ones, ``records`` of the others, and
+    whether it was ``written``.
+    """
+    log = replies(spark.createDataFrame([(endpoint, None, None) for endpoint in SNAPSHOTS], REQUEST))
+    tables: dict[str, DataFrame] = {}
+    counts: dict[str, tuple[int, int, int]] = {rs.FEED_TABLES[e]: (0, 0, 0) for e in rs.RANGE_ENDPOINTS}
+    for endpoint in SNAPSHOTS:
+        name = rs.FEED_TABLES[endpoint]
+        try:
+            tables[name] = snapshot_records(log, endpoint, marker)
+            counts[name] = (1, 0, tables[name].count())
+        except LoadError:
+            counts[name] = (1, 1, 0)
+    if "sessions" in tables:
+        endpoints = F.explode(F.array(*map(F.lit, rs.RANGE_ENDPOINTS))).alias("endpoint")
+        asked = key_batches(tables["sessions"], "session_key", size).select(endpoints, "min_key", "max_key")
+        path = work_folder(spark, "requests")
+        asked.write.parquet(path)
+        asked = spark.read.schema(REQUEST).parquet(path)
+        log = replies(asked)
+        outcomes = asked.join(rs.range_fetch_outcomes(log), ["endpoint", "min_key", "max_key"], "left")
+        path = work_folder(spark, "outcomes")
+        outcomes.withColumn("outcome", F.coalesce("outcome", F.lit(rs.FAILED))).write.parquet(path)
+        outcomes = spark.read.schema(outcomes.schema).parquet(path)
+        for row in range_load_report(outcomes).collect():  # one row for each endpoint
+            counts[rs.FEED_TABLES[row["endpoint"]]] = (row["ranges"], row["failed"], row["records"])
+        tables |= {rs.FEED_TABLES[e]: range_records(log, e, marker, outcomes) for e in rs.RANGE_ENDPOINTS}
+    written = not any(failed for _, failed, _ in counts.values())
+    if written:
+        sinks.publish_version(spark, out, tables, version=marker.replace(".", "_"))
+    report = [(name, *numbers, written) for name, numbers in counts.items()]
+    return spark.createDataFrame(report, "table string, calls int, failed int, records bigint, written boolean")

@@ -81,30 +81,32 @@ class StepLog:
         return spark.createDataFrame(self.rows, "step string, table string, rows bigint")
 
 
-def _load_all(spark: SparkSession, responses: DataFrame, folder: str, previous_marker: str | None, log: StepLog) -> bool:
-    """Load sessions, the range feeds and drivers into ``folder``; False
-    (with nothing usable written) when any load fails."""
-    marker = ingest.new_load_marker(previous_marker)
-    try:
-        sessions = ingest.snapshot_records(responses, "/v1/sessions", marker)
-    except ingest.LoadError:
-        log.add("load_sessions_snapshot", "sessions", 0)
-        return False
+def _load_all(spark: SparkSession, responses: DataFrame, folder: str, marker: str, log: StepLog) -> bool:
+    """Load sessions, the range feeds and drivers into ``folder``, all with one
+    marker. Every load leaves its row count in ``log``. When any of them
+    fails, nothing is written and the result is False."""
+    tables: dict[str, DataFrame] = {}
+
+    def snapshot(endpoint: str) -> bool:
+        name = rs.FEED_TABLES[endpoint]
+        try:
+            tables[name] = ingest.snapshot_records(responses, endpoint, marker)
+        except ingest.LoadError:
+            log.add(f"load_{name}_snapshot", name, 0)
+            return False
+        log.add(f"load_{name}_snapshot", name, tables[name].count())
+        return True
+
+    loaded = snapshot("/v1/sessions")
     report = ingest.load_range_feeds(spark, responses, None, marker).collect()
-    if not report or not all(r["written"] for r in report):
-        log.add("load_range_feeds", "all", 0)
-        return False
-    try:
-        drivers = ingest.snapshot_records(responses, "/v1/drivers", marker)
-    except ingest.LoadError:
-        log.add("load_drivers_snapshot", "drivers", 0)
+    for row in report:
+        log.add("load_range_feeds", rs.FEED_TABLES[row["endpoint"]], row["records"])
+    loaded = loaded and bool(report) and all(row["written"] for row in report)
+    if not (snapshot("/v1/drivers") and loaded):
         return False
-    tables = {"sessions": sessions, "drivers": drivers}
     for endpoint in rs.RANGE_ENDPOINTS:
         tables[rs.FEED_TABLES[endpoint]] = ingest.range_records(responses, endpoint, marker)
-    _, counts = sinks.publish_version(spark, folder, tables, version=marker.replace(".", "_"))
-    for name, n in counts.items():
-        log.add("load", name, n)
+    sinks.publish_version(spark, folder, tables, version=marker.replace(".", "_"))
     return True
 
 
@@ -120,8 +122,11 @@ def full_refresh(spark: SparkSession, root: str, out: str, year_max: int = contr
     """
     log = StepLog()
     raw_root, tables, completed = f"{out}/raw", f"{out}/published", f"{out}/completed"
+    given, names = Tables(spark, root), list(rs.FEED_TABLES.values())
     earlier = sinks.current_version(spark, raw_root)
-    loaded = _load_all(spark, read_table(spark, root, "api_responses"), raw_root, earlier and earlier.replace("_", "."), log)
+    kept = [sinks.read_version(spark, raw_root, earlier, name) for name in names] if earlier else []
+    marker = ingest.marker_after(*given.earlier(*names), *kept)
+    loaded = _load_all(spark, given.raw("api_responses"), raw_root, marker, log)
     if loaded:
         source = f"{raw_root}/versions/{sinks.current_version(spark, raw_root)}"
         version, counts = build_all(spark, lambda name: read_table(spark, source, name), tables)
@@ -136,7 +141,8 @@ def full_refresh(spark: SparkSession, root: str, out: str, year_max: int = contr
     elif previous := sinks.current_version(spark, completed):
         report = contracts.validate_contracts(published_tables(spark, tables, previous), year_max)
     else:
-        given = Tables(spark, root)
         report = contracts.validate_contracts({n: getattr(given, n) for n in PUBLISHED}, year_max)
+    checks = report.collect()
+    log.add("validate_contracts", "all", len(checks))
     log.frame(spark).coalesce(1).write.json(f"{out}/steps/{uuid.uuid4().hex}")
-    return report
+    return spark.createDataFrame(checks, report.schema)

@@ -7,12 +7,14 @@ Rules per range (at most ``max_attempts`` attempts): a transport error waits
 the range; 404 means no rows; any other non-200 status fails at once.
 Running out of attempts fails the range.
 
-Two entry points share the fetch logic:
+Three entry points share the fetch logic:
 
 * ``spark.read.format("chequer_key_ranges")`` after ``register(spark)``,
   with options ``base_url``, ``endpoint``, ``ranges`` (JSON list of
   ``[min, max]``) and optional ``transport`` / ``sleep`` (``module:function``
   paths, for tests or custom clients); one input partition per range.
+* ``fetch_replies(requests_df, ...)`` keeps every reply as a row, so that a
+  load can judge all of them before it writes anything.
 * ``fetch_ranges(ranges_df, ...)`` when the ranges are a DataFrame (for
   example from ``key_batches``): ``mapInPandas`` fetches each range where it
   lies, so no range list passes through the driver. ``concurrency`` bounds
@@ -107,8 +109,10 @@ def fetch_range(
     raise RangeFailed(f"{url}: no usable response after {max_attempts} attempts") from problem
 
 
-def range_url(base_url: str, endpoint: str, lo: int, hi: int) -> str:
-    return f"{base_url.rstrip('/')}{endpoint}?session_key>={lo}&session_key<={hi}"
+def range_url(base_url: str, endpoint: str, lo: int | None, hi: int | None) -> str:
+    """The address of a key range, or of all records where the bounds are None."""
+    bounds = "" if lo is None else f"?session_key>={lo}&session_key<={hi}"
+    return f"{base_url.rstrip('/')}{endpoint}{bounds}"
 
 
 def _convert(value, typ: str):
@@ -219,3 +223,53 @@ def fetch_ranges(
             yield pd.DataFrame(rows, columns=names)
 
     return ranges.select("min_key", "max_key").repartition(concurrency).mapInPandas(fetch, feed_schema(endpoint))
+
+
+REPLY_SCHEMA = (
+    "endpoint string, min_key long, max_key long, attempt long, requested_at timestamp, "
+    "status long, retry_after string, error string, body string"
+)
+
+
+def fetch_replies(
+    requests: DataFrame,
+    base_url: str,
+    concurrency: int = 4,
+    transport: str | None = None,
+    sleep: str | None = None,
+    max_attempts: int = 5,
+) -> DataFrame:
+    """Every attempt for each row of ``requests`` (``endpoint``, ``min_key``,
+    ``max_key``; null keys ask for all records) as a row of a response log.
+    A request is repeated until its reply is final. Failures are rows too, so
+    the caller decides what they mean. Write the result before using it twice."""
+    import pyarrow as pa
+
+    kinds = {"long": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, REPLY_SCHEMA.split(", "))])
+
+    def attempts(get, wait, endpoint: str, lo: int | None, hi: int | None) -> Iterator[dict]:
+        for attempt in range(max_attempts):
+            row = {"endpoint": endpoint, "min_key": lo, "max_key": hi, "attempt": attempt}
+            row["requested_at"] = dt.datetime.now(dt.timezone.utc)
+            response = None
+            try:
+                response = get(range_url(base_url, endpoint, lo, hi))
+                yield row | {"status": response.status, "retry_after": response.retry_after, "body": response.body}
+            except TransportError as error:
+                yield row | {"error": str(error)}
+            pause = retry_wait(response, attempt)
+            if pause is None:
+                return
+            if attempt + 1 < max_attempts:
+                wait(pause)
+
+    def fetch(batches):
+        get, wait = _resolve(transport, http_get), _resolve(sleep, time.sleep)
+        for batch in batches:
+            for request in batch.to_pylist():
+                rows = attempts(get, wait, request["endpoint"], request["min_key"], request["max_key"])
+                yield pa.RecordBatch.from_pylist(list(rows), schema)
+
+    asked = requests.select("endpoint", "min_key", "max_key").repartition(concurrency)
+    return asked.mapInArrow(fetch, REPLY_SCHEMA)
