@@ -3,7 +3,7 @@ shared folder so that a lost executor never means computing them again."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chequer.session import work_folder
 
@@ -14,3 +14,10 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_text_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks a few MB at a time. Ten thousand texts, the
+    usual batch, take up to a tenth of an executor's memory in several copies."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
