@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chequer.plans import contracts, models
+from chequer import sinks
+from chequer.plans import contracts, models, refresh
 from tests.fixtures import raw_tables
 
 
@@ -74,3 +75,18 @@ def test_all_checks_pass(built):
     assert len(tests) == 26
     assert all(r.failures == 0 for r in tests)
     assert contracts.contract_failing_rows(tables).count() == 0
+
+
+def test_tables_that_pass_every_check_are_published(spark, tmp_path):
+    raw, out = raw_tables(spark), str(tmp_path)
+    version, counts = refresh.build_all(spark, raw.__getitem__, out)
+    published, report = refresh.publish_gold_tables(spark, out, version, counts)
+    assert all(r.passed for r in report.collect())
+    assert {(r.table, r.rows, r.published) for r in published.collect()} == {
+        ("sessions", 5, True), ("lap_times", 36, True), ("driver_season_stats", 4, True)
+    }
+    assert sinks.read_current(spark, out, "lap_times").count() == 36
+    later, counts = refresh.build_all(spark, raw.__getitem__, out)
+    refused, _ = refresh.publish_gold_tables(spark, out, later, counts, year_max=2023)
+    assert {r.published for r in refused.collect()} == {False}
+    assert sinks.current_version(spark, out) == version
