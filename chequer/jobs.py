@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chequer import schemas, sinks
+from chequer import received, schemas, sinks
 from chequer.plans import analysis, contracts, incremental, ingest, models, races, refresh
 from chequer.plans.catalog import Tables
 from chequer.session import work_folder
@@ -427,6 +427,13 @@ def _run_folder(spark: SparkSession, out: str | None, purpose: str) -> str:
     return f"{out}/{uuid.uuid4().hex}" if out else work_folder(spark, purpose)
 
 
+def store_received_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Adds every load of the raw tables to the stores of received rows under
+    ``out`` and reports what they hold for each session."""
+    stores = received.store_loads(spark, _raw_feeds(Tables(spark, root)), out or work_folder(spark, "received"))
+    return received.received_by_session(stores)
+
+
 def merge_lap_loads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return incremental.merge_loads(spark, t.raw("laps"), schemas.LAP_KEY, _run_folder(spark, out, "merged_laps"))

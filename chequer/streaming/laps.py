@@ -20,7 +20,7 @@ def stream_lap_times(spark: SparkSession, root: str, out: str, files_per_batch:
 
     def recompute(received: DataFrame, touched: DataFrame) -> DataFrame:
         return models.build_lap_times(
-            only_sessions(received, touched), only_sessions(stints, touched), only_sessions(pit, touched),
+            received, only_sessions(stints, touched), only_sessions(pit, touched),
             only_sessions(race_control, touched), only_sessions(sessions, touched),
         )
 
@@ -37,7 +37,7 @@ def stream_race_control_flags(spark: SparkSession, root: str, out: str, files_pe
 
     def recompute(received: DataFrame, touched: DataFrame) -> DataFrame:
         return analysis.lap_event_flags(
-            only_sessions(laps, touched), only_sessions(received, touched), only_sessions(sessions, touched)
+            only_sessions(laps, touched), received, only_sessions(sessions, touched)
         )
 
     messages = stream_table(spark, root, "race_control", files_per_batch)

@@ -1,9 +1,9 @@
 """Micro-batch upserts of per-session results from a raw feed read as a
 stream.
 
-Every micro-batch is first recorded under its batch id (an overwrite, so a
-replayed batch changes nothing), then the sessions it touches are recomputed
-from all rows recorded so far plus the static tables, and only the result
+Every micro-batch is first added to the store of received rows under its batch
+id (a replayed batch adds nothing), then the sessions it touches are recomputed
+from their rows in the store plus the static tables, and only the result
 buckets holding those sessions are replaced. Progress lives in the stream's
 checkpoint, so a restart resumes without loss or duplicates. Messages or
 laps are never dropped for lateness: there is no watermark.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequer import sinks
+from chequer.received import ReceivedRows
 from chequer.sources.tables import read_table
 
 
@@ -43,24 +44,18 @@ def run_session_upserts(
 ) -> DataFrame:
     """Drive ``stream`` to the end of its input. ``recompute(received,
     touched)`` returns the new rows of the touched sessions from every raw
-    row received so far."""
+    row received for them so far."""
     from chequer.plans.incremental import read_bucketed, replace_sessions
 
-    received_path = f"{out}/received"
+    store = ReceivedRows(spark, f"{out}/received")
     result = f"{out}/result/{table}"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{received_path}/batch_id={batch_id}")
-        keys = (
-            spark.read.parquet(f"{received_path}/batch_id={batch_id}")
-            .select(F.col("session_key").cast(key_type).alias("session_key"))
-            .where(F.col("session_key").isNotNull())
-            .distinct()
-        )
-        keys.write.mode("overwrite").parquet(f"{out}/touched/{batch_id}")
+        keys = batch.select(F.col("session_key").cast(key_type).alias("session_key")).where("session_key is not null")
+        keys.distinct().write.mode("overwrite").parquet(f"{out}/touched/{batch_id}")
         touched = spark.read.parquet(f"{out}/touched/{batch_id}")
-        received = spark.read.parquet(received_path).drop("batch_id")
-        fresh = recompute(received, touched)
+        store.append(batch, str(batch_id))
+        fresh = recompute(store.read_keys(touched), touched)
         replace_sessions(spark, result, fresh, touched)
 
     query = (
