@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequer import schemas
@@ -24,7 +24,6 @@ from chequer.functions.columns import (
 )
 from chequer.operators.dedup import keep_best
 from chequer.operators.intervals import flag_intervals
-from chequer.operators.joins import join_dimension
 from chequer.operators.metrics import attach_metrics, count_by_value, count_where
 
 SAFETY_CAR = "SafetyCar"
@@ -292,39 +291,44 @@ def pit_lookup(laps: DataFrame, raw_pit: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------- driver season statistics
-def _laps_with_session(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Lap times of known sessions with the session's year and type."""
-    dims = sessions.select("session_key", "year", "session_type")
-    return join_dimension(lap_times, dims, "session_key")
-
+def car_metrics(lap_times: DataFrame, positive_only: bool = False) -> DataFrame:
+    """The sums behind :func:`season_metrics` for each car of each session.
 
-def season_metrics(
-    laps: DataFrame, positive_only: bool = False, keys: Sequence[str] = ("driver_number", "year")
-) -> DataFrame:
-    """The eleven metrics per driver and year, or per ``keys``, in one
-    conditional aggregate (partial aggregation runs before the shuffle)."""
-    race = F.col("session_type") == F.lit("Race")
+    Lap times are partitioned by car already, and only one row per car goes on
+    to be joined with its session. The laps are read once, and a session with
+    many laps weighs no more than one with few.
+    """
     dur = F.col("lap_duration")
-    timed = race & dur.isNotNull()
-    if positive_only:
-        timed = timed & (dur > 0)
+    timed = dur.isNotNull() & (dur > 0) if positive_only else dur.isNotNull()
     pit = F.col("pit_duration")
-    stopped = race & pit.isNotNull()
-    return laps.groupBy(*keys).agg(
+    return lap_times.where("driver_number is not null").groupBy("session_key", "driver_number").agg(
         F.count(F.lit(1)).alias("total_laps"),
-        count_where(race).alias("total_race_laps"),
         F.sum(F.when(timed, thousandths(dur))).alias("_dur_sum"),
         count_where(timed).alias("_dur_n"),
         F.min(F.when(timed, dur)).alias("fastest_lap_seconds"),
-        count_where(stopped).alias("total_pit_stops"),
-        F.sum(F.when(stopped, thousandths(pit))).alias("_pit_sum"),
-        count_where(race & F.col("under_safety_car")).alias("laps_under_safety_car"),
-        count_where(race & F.col("under_vsc")).alias("laps_under_vsc"),
-        *count_by_value(
-            "compound",
-            {"soft_lap_count": "SOFT", "medium_lap_count": "MEDIUM", "hard_lap_count": "HARD"},
-            scope=race,
-        ),
+        count_where(pit.isNotNull()).alias("total_pit_stops"),
+        F.sum(thousandths(pit)).alias("_pit_sum"),
+        count_where(F.col("under_safety_car")).alias("laps_under_safety_car"),
+        count_where(F.col("under_vsc")).alias("laps_under_vsc"),
+        *count_by_value("compound", {"soft_lap_count": "SOFT", "medium_lap_count": "MEDIUM", "hard_lap_count": "HARD"}),
+    )
+
+
+def season_metrics(cars: DataFrame, keys: Sequence[str] = ("driver_number", "year")) -> DataFrame:
+    """The eleven metrics per driver and year, or per ``keys``, from
+    :func:`car_metrics` joined with each session's year and type. All but
+    ``total_laps`` cover races only."""
+    race = F.col("session_type") == F.lit("Race")
+
+    def in_races(name: str) -> Column:
+        return F.sum(F.when(race, F.col(name)).otherwise(0)).alias(name)
+
+    counts = [name for name in COUNT_COLUMNS if name not in ("total_laps", "total_race_laps")]
+    return cars.groupBy(*keys).agg(
+        F.sum("total_laps").alias("total_laps"),
+        F.sum(F.when(race, F.col("total_laps")).otherwise(0)).alias("total_race_laps"),
+        F.min(F.when(race, F.col("fastest_lap_seconds"))).alias("fastest_lap_seconds"),
+        *(in_races(name) for name in ("_dur_sum", "_dur_n", "_pit_sum", *counts)),
     ).select(
         *keys, "total_laps", "total_race_laps",
         half_up_mean(F.col("_dur_sum"), F.col("_dur_n")).alias("avg_lap_duration_seconds"),
@@ -347,7 +351,8 @@ def build_driver_season_stats(
     """Season statistics for every resolved driver-year; drivers without
     laps keep zero counts and null means. With ``positive_only``, only
     durations above 0 enter the mean and fastest lap."""
-    metrics = season_metrics(_laps_with_session(lap_times, sessions), positive_only)
+    dims = sessions.select("session_key", "year", "session_type")
+    metrics = season_metrics(car_metrics(lap_times, positive_only).join(dims, "session_key"))
     out = attach_metrics(
         driver_seasons, metrics, ["driver_number", "year"],
         zero_fill=COUNT_COLUMNS, cast={c: "int" for c in COUNT_COLUMNS},
@@ -358,17 +363,18 @@ def build_driver_season_stats(
 def season_pace(lap_times: DataFrame, sessions: DataFrame) -> DataFrame:
     """Race laps per car number and season, mean and fastest lap, with no
     identity resolution."""
-    laps = _laps_with_session(lap_times, sessions).where(F.col("session_type") == F.lit("Race"))
     dur = F.col("lap_duration")
-    return laps.groupBy("driver_number", "year").agg(
-        F.count(F.lit(1)).cast("int").alias("race_laps"),
+    cars = lap_times.where("driver_number is not null").groupBy("session_key", "driver_number").agg(
+        F.count(F.lit(1)).alias("laps"),
         F.sum(thousandths(dur)).alias("_s"),
         F.count(dur).alias("_n"),
-        F.min(dur).alias("fastest_lap_seconds"),
-    ).select(
-        "driver_number", "year", "race_laps",
-        half_up_mean(F.col("_s"), F.col("_n")).alias("avg_lap_duration_seconds"),
-        "fastest_lap_seconds",
+        F.min(dur).alias("fastest"),
+    )
+    races = sessions.where(F.col("session_type") == F.lit("Race")).select("session_key", "year")
+    return cars.join(races, "session_key").groupBy("driver_number", "year").agg(
+        F.sum("laps").cast("int").alias("race_laps"),
+        half_up_mean(F.sum("_s"), F.sum("_n")).alias("avg_lap_duration_seconds"),
+        F.min("fastest").alias("fastest_lap_seconds"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chequer.operators.effects import unit_effects
 from chequer.operators.joins import join_dimension
-from chequer.plans.models import COUNT_COLUMNS, season_metrics
+from chequer.plans.models import COUNT_COLUMNS, car_metrics, season_metrics
 
 CAR = ["session_key", "driver_number"]
 LAP = [*CAR, "lap_number"]
@@ -133,5 +133,5 @@ def driver_team_season_stats(lap_times: DataFrame, raw_drivers: DataFrame, sessi
     """Season statistics of each driver, apart for every team driven for.
     Laps without any team known count under a null team."""
     cars = car_teams(lap_times, raw_drivers, sessions).join(sessions.select("session_key", "session_type"), "session_key")
-    metrics = season_metrics(lap_times.join(cars, CAR), keys=("driver_number", "year", "team_name"))
+    metrics = season_metrics(car_metrics(lap_times).join(cars, CAR), keys=("driver_number", "year", "team_name"))
     return metrics.withColumns({name: F.col(name).cast("int") for name in COUNT_COLUMNS})

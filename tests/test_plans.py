@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from chequer import jobs
 from chequer.plans.catalog import Tables
 
 
@@ -27,3 +28,12 @@ def test_lap_times_plan(spark, root):
 def test_season_stats_plan_has_no_python(spark, root):
     plan = plan_text(Tables(spark, root).driver_season_stats)
     assert "Python" not in plan and "NestedLoop" not in plan
+
+
+def test_seasons_are_summed_by_car_before_sessions_join(spark, root):
+    """Sessions meet one row per car, so the laps are planned once."""
+    tables = Tables(spark, root)
+    laps = plan_text(tables.lap_times).count("laps.parquet]")
+    assert laps > 0
+    assert plan_text(jobs.season_pace(spark, root)).count("laps.parquet]") <= laps
+    assert plan_text(tables.driver_season_stats).count("laps.parquet]") <= laps
