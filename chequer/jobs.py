@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from chequer import received, schemas, sinks
-from chequer.plans import analysis, contracts, incremental, ingest, models, races, refresh
+from chequer.plans import analysis, contracts, incremental, ingest, models, races, refresh, standings
 from chequer.plans.catalog import Tables
 from chequer.session import work_folder
 from chequer.sources import responses as rs
@@ -263,6 +263,23 @@ def driver_team_season_stats(spark: SparkSession, root: str) -> DataFrame:
     return races.driver_team_season_stats(laps, t.raw("drivers"), t.sessions)
 
 
+def race_results(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return standings.race_results(races.race_laps(t.lap_times, t.sessions), t.raw("laps"), t.raw("drivers"))
+
+
+def driver_careers(spark: SparkSession, root: str) -> DataFrame:
+    results = _written(spark, race_results(spark, root), None, "race_results")
+    return standings.driver_careers(results, Tables(spark, root).sessions)
+
+
+def teammate_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    laps = _written(spark, t.lap_times, None, "lap_times")
+    results = standings.race_results(races.race_laps(laps, t.sessions), t.raw("laps"), t.raw("drivers"))
+    return standings.teammate_comparison(laps, results, races.car_teams(laps, t.raw("drivers"), t.sessions), t.sessions)
+
+
 # ----------------------------------------------------------- stints, pits
 def unmapped_compounds(spark: SparkSession, root: str) -> DataFrame:
     return analysis.unmapped_compounds(Tables(spark, root).raw("stints"))

@@ -26,21 +26,29 @@ def clean_lap() -> Column:
     return ~slow & F.coalesce(F.col("lap_duration") > 0, F.lit(False))
 
 
-def race_lap_chart(laps: DataFrame, raw_laps: DataFrame) -> DataFrame:
-    """Each car's position and gaps in seconds at the end of every race lap.
+def lap_ends(laps: DataFrame, raw_laps: DataFrame) -> DataFrame:
+    """``laps`` with the ``start`` and ``end`` of each in microseconds, null if unknown.
 
-    ``laps`` are the rows of :func:`race_laps`. A lap ends when the car's next
-    lap starts, by the earliest start in the raw laps, or else after its own
-    duration; a lap without either is left out. Cars are compared on equal lap
-    numbers, so a lapped car is not ahead. Cars that end a lap at one instant
-    share a position, and the gap ahead is to the last car strictly earlier.
+    A lap starts at its earliest start in the raw laps. It ends when the car's
+    next lap starts, or else after its own duration.
     """
     micros = F.unix_micros(F.col("date_start").cast("timestamp"))
     starts = raw_laps.groupBy(*LAP).agg(F.min(micros).alias("start")).where("start is not null")
     following = starts.select(*CAR, (F.col("lap_number") - 1).alias("lap_number"), F.col("start").alias("next_start"))
     timed = F.when(F.col("lap_duration") > 0, F.col("start") + (F.col("lap_duration") * 1_000_000).cast("long"))
-    ended = laps.select(*LAP, "lap_duration").join(starts, LAP, "left").join(following, LAP, "left")
-    ended = ended.select(*LAP, F.coalesce("next_start", timed).alias("end")).where("end is not null")
+    found = laps.join(starts, LAP, "left").join(following, LAP, "left")
+    return found.withColumn("end", F.coalesce("next_start", timed)).drop("next_start")
+
+
+def race_lap_chart(laps: DataFrame, raw_laps: DataFrame) -> DataFrame:
+    """Each car's position and gaps in seconds at the end of every race lap.
+
+    ``laps`` are the rows of :func:`race_laps`; those without a known end (see
+    :func:`lap_ends`) are left out. Cars are compared on equal lap numbers, so
+    a lapped car is not ahead. Cars that end a lap at one instant share a
+    position, and the gap ahead is to the last car strictly earlier.
+    """
+    ended = lap_ends(laps.select(*LAP, "lap_duration"), raw_laps).select(*LAP, "end").where("end is not null")
     together = Window.partitionBy("session_key", "lap_number").orderBy("end")
     earlier = F.max("end").over(together.rangeBetween(Window.unboundedPreceding, -1))
     first = F.min("end").over(together)
