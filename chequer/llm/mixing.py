@@ -8,7 +8,8 @@ the probability of its combination.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from chequer.llm.storage import saved
 from chequer.llm.words import NON_SPACE, find_words, text_chunks
 
+log = logging.getLogger(__name__)
+
+Targets = Mapping[str, Mapping[str | None, float]]  # wanted shares by margin and value
+
 MARGINS = ("source", "lang", "topic")
 LOCAL_CELLS = 50_000  # up to so many combinations are scaled in one process, more as Spark tables
 PROFILE_WIDTH = 64
@@ -139,6 +144,18 @@ def tempered(words: np.ndarray, power: float = 0.7) -> np.ndarray:
     return raised / max(raised.sum(), 1e-12)
 
 
+def target_shares(values: list[str | None], words: np.ndarray, power: float, given: Mapping[str | None, float]) -> np.ndarray:
+    """Target share of every value of a margin: the ``given`` one, or else its
+    tempered part of what those leave over. Shares are scaled to add up to 1,
+    as a given value may not occur at all."""
+    if not given:
+        return tempered(words, power)
+    named = np.array([value in given for value in values], dtype=bool)
+    shares = tempered(np.where(named, 0, words), power) * max(0.0, 1 - sum(given.values()))
+    shares[named] = [given[value] for value in values if value in given]
+    return shares / max(shares.sum(), 1e-12)
+
+
 def rake(words: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], keep: float) -> np.ndarray:
     """Sampling probability of each cell.
 
@@ -156,10 +173,12 @@ def rake(words: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], keep:
             chance = np.minimum(1.0, chance * factor[code])
         if np.abs(chance - before).max(initial=0) < 1e-9:
             break
+    else:
+        log.warning("the mix still moved after 500 rounds; some targets are met only nearly")
     return chance
 
 
-def _scaled_locally(cells: DataFrame, keep: float, power: float) -> DataFrame:
+def _scaled_locally(cells: DataFrame, keep: float, power: float, wanted: Targets) -> DataFrame:
     rows = cells.collect()
     words = np.array([float(r["n_words"]) for r in rows])
     codes, targets = [], []
@@ -167,7 +186,8 @@ def _scaled_locally(cells: DataFrame, keep: float, power: float) -> DataFrame:
         place: dict[str | None, int] = {}
         code = np.array([place.setdefault(r[margin], len(place)) for r in rows], dtype=np.int64)
         codes.append(code)
-        targets.append(tempered(np.bincount(code, words, minlength=len(place)), power))
+        sizes = np.bincount(code, words, minlength=len(place))
+        targets.append(target_shares(list(place), sizes, power, wanted.get(margin, {})))
     chances = rake(words, np.array(codes), targets, keep) if rows else words
     return cells.sparkSession.createDataFrame(
         [(*(r[m] for m in MARGINS), float(c)) for r, c in zip(rows, chances)],
@@ -175,46 +195,58 @@ def _scaled_locally(cells: DataFrame, keep: float, power: float) -> DataFrame:
     )
 
 
-def _scaled_as_tables(cells: DataFrame, keep: float, power: float) -> DataFrame:
+def _share_table(cells: DataFrame, margin: str, power: float, given: Mapping[str | None, float]) -> DataFrame:
+    """What ``target_shares`` does, as a table of ``value`` and ``share``."""
+    asked = cells.sparkSession.createDataFrame([(v, float(s)) for v, s in given.items()], "asked string, given double")
+    sums = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("n_words").alias("words"))
+    sums = sums.join(asked, F.col("value").eqNullSafe(F.col("asked")), "left")
+    raised = F.when(F.col("given").isNull(), F.pow("words", F.lit(power))).otherwise(0.0)
+    left_over = max(0.0, 1 - sum(given.values())) / max(sums.agg(F.sum(raised)).first()[0] or 0.0, 1e-12)
+    shares = sums.select("value", F.coalesce("given", raised * left_over).alias("share"))
+    total = max(shares.agg(F.sum("share")).first()[0] or 0.0, 1e-12)
+    return saved(shares.withColumn("share", F.col("share") / total), "mixing-shares")
+
+
+def _scaled_as_tables(cells: DataFrame, keep: float, power: float, wanted: Targets) -> DataFrame:
     """What ``rake`` does, with a grouped sum and a join for every margin."""
     total = cells.agg(F.sum("n_words")).first()[0]
-    raised = {}
-    for margin in MARGINS:
-        sums = cells.groupBy(margin).agg(F.sum("n_words").alias("words"))
-        raised[margin] = max(sums.agg(F.sum(F.pow("words", F.lit(power)))).first()[0], 1e-12)
+    shares = {margin: _share_table(cells, margin, power, wanted.get(margin, {})) for margin in MARGINS}
     chances = cells.withColumn("probability", F.lit(float(keep)))
     for _ in range(500):
         chances = chances.withColumn("before", F.col("probability"))
         for margin in MARGINS:
-            sums = chances.groupBy(F.col(margin).alias("value")).agg(
-                F.sum("n_words").alias("words"), F.sum(F.col("n_words") * F.col("probability")).alias("expected")
-            )
-            wanted = F.pow("words", F.lit(power)) * (keep * total / raised[margin])
-            factors = sums.select("value", (wanted / F.greatest("expected", F.lit(1e-12))).alias("factor"))
+            expected = F.sum(F.col("n_words") * F.col("probability")).alias("expected")
+            sums = chances.groupBy(F.col(margin).alias("cell")).agg(expected)
+            factor = F.col("share") * (keep * total) / F.greatest("expected", F.lit(1e-12))
+            factors = sums.join(shares[margin], F.col("cell").eqNullSafe(F.col("value"))).select("value", factor.alias("factor"))
             joined = chances.join(factors, F.col(margin).eqNullSafe(F.col("value")))
             scaled = F.least(F.lit(1.0), F.col("probability") * F.col("factor")).alias("probability")
             chances = saved(joined.select(*MARGINS, "n_words", "before", scaled), "mixing-chances")
         if chances.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] < 1e-6:
             break
+    else:
+        log.warning("the mix still moved after 500 rounds; some targets are met only nearly")
     return chances.select(*MARGINS, "probability")
 
 
-def cell_chances(cells: DataFrame, keep: float, power: float, local_cells: int = LOCAL_CELLS) -> DataFrame:
+def cell_chances(cells: DataFrame, keep: float, power: float, local_cells: int = LOCAL_CELLS, targets: Targets | None = None) -> DataFrame:
     """Sampling ``probability`` of every combination of source, language and
     topic in ``cells`` (one row each, with ``n_words``). Each value of a margin,
-    null among them, has its tempered share as target, however many there are."""
+    null among them, has a target of its own, however many there are: its share
+    in ``targets``, or else its tempered one."""
     if cells.count() > local_cells:
-        return _scaled_as_tables(cells, keep, power)
-    return F.broadcast(_scaled_locally(cells, keep, power))
+        return _scaled_as_tables(cells, keep, power, targets or {})
+    return F.broadcast(_scaled_locally(cells, keep, power, targets or {}))
 
 
-def mixing_chances(docs: DataFrame, keep: float = 0.5, power: float = 0.7) -> DataFrame:
+def mixing_chances(docs: DataFrame, keep: float = 0.5, power: float = 0.7, targets: Targets | None = None) -> DataFrame:
     """Decide which of ``docs`` (``doc_id``, ``text``, ``source``, ``lang``) to
     keep. Returns one row each: ``document`` (all its columns), ``topic``,
     ``n_words``, the ``probability`` to be kept and whether it is ``kept``.
 
-    About ``keep`` of all words are kept. Targets are the tempered shares of
-    every source, language and topic; a missing source or language counts as a
+    About ``keep`` of all words are kept. ``targets`` gives wanted shares of
+    them, as in ``{"lang": {"en": 0.6, "de": 0.2}}``. Every other source,
+    language and topic gets its tempered part of the rest; a missing source or language counts as a
     value of its own. The draw depends on the id and text alone, so rows
     repeated in both are kept or left together.
     """
@@ -226,7 +258,7 @@ def mixing_chances(docs: DataFrame, keep: float = 0.5, power: float = 0.7) -> Da
         topic_and_words(centres, F.col("text")).alias("read"),
     ).select("document", "source", "lang", F.col("read.topic").cast("string").alias("topic"), "read.n_words")
     cells = saved(described.groupBy(*MARGINS).agg(F.sum("n_words").alias("n_words")), "mixing-cells")
-    table = cell_chances(cells, keep, power).toDF(*(f"cell_{m}" for m in MARGINS), "cell_probability")
+    table = cell_chances(cells, keep, power, targets=targets).toDF(*(f"cell_{m}" for m in MARGINS), "cell_probability")
     same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
     draw = F.pmod(F.xxhash64("document.doc_id", "document.text", F.lit("mixing")), F.lit(1 << 53)) / float(1 << 53)
     chance = F.coalesce("cell_probability", F.lit(keep))
