@@ -14,6 +14,7 @@ from chequer import received, schemas, sinks
 from chequer.plans import analysis, contracts, incremental, ingest, models, races, refresh, standings
 from chequer.plans.catalog import Tables
 from chequer.session import work_folder
+from chequer.sources import drift
 from chequer.sources import responses as rs
 
 log = logging.getLogger(__name__)
@@ -350,6 +351,10 @@ def malformed_responses(spark: SparkSession, root: str, out: str | None = None)
     return _written(spark, bad, out or work_folder(spark, "quarantine"), "malformed_responses")
 
 
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.feed_schema_drift(Tables(spark, root).raw("api_responses"))
+
+
 def range_extra_keys(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return rs.range_extra_keys(t.raw("api_responses"), t.raw("sessions"))
