@@ -120,8 +120,10 @@ def overlap_pairs(
 
     Rows meet only in the range buckets they both cover, so candidate pairs
     stay close to the overlapping ones instead of every pair of a key; a pair
-    is kept in the first bucket the two share. Output columns: ``on``,
-    ``a_*`` and ``b_*`` copies of the other columns, and ``shared``.
+    is kept in the first bucket the two share. Both sides are shuffled, never
+    broadcast: a compressed table can be many times larger in memory than its
+    files suggest. Output columns: ``on``, ``a_*`` and ``b_*`` copies of the
+    other columns, and ``shared``.
     """
     cols = [c for c in df.columns if c not in on]
     first = F.floor(F.col(lo) / F.lit(bucket))
@@ -129,7 +131,7 @@ def overlap_pairs(
     spread = df.withColumn("_b", F.explode(F.sequence(first, last)))
     a = spread.select(*on, "_b", *[F.col(c).alias(f"a_{c}") for c in cols])
     b = spread.select(*on, "_b", *[F.col(c).alias(f"b_{c}") for c in cols])
-    pairs = a.join(b, on=[*on, "_b"]).where(
+    pairs = a.join(b.hint("merge"), on=[*on, "_b"]).where(
         (F.col(f"a_{ident}") < F.col(f"b_{ident}"))
         & (F.col(f"a_{lo}") <= F.col(f"b_{hi}"))
         & (F.col(f"b_{lo}") <= F.col(f"a_{hi}"))

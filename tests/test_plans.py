@@ -37,3 +37,8 @@ def test_seasons_are_summed_by_car_before_sessions_join(spark, root):
     assert laps > 0
     assert plan_text(jobs.season_pace(spark, root)).count("laps.parquet]") <= laps
     assert plan_text(tables.driver_season_stats).count("laps.parquet]") <= laps
+
+
+def test_overlapping_stints_are_not_broadcast(spark, root):
+    """All stints of all cars must not gather on the driver."""
+    assert "Broadcast" not in plan_text(jobs.overlapping_stints(spark, root))
