@@ -129,9 +129,12 @@ def car_teams(lap_times: DataFrame, raw_drivers: DataFrame, sessions: DataFrame)
     entries = raw_drivers.where(named != "").groupBy(*CAR).agg(F.min(named).alias("team"))
     driven = lap_times.select(*CAR).distinct().withColumn("driven", F.lit(True))
     cars = driven.join(entries, CAR, "full").join(sessions.select("session_key", "year"), "session_key")
-    order = Window.partitionBy("driver_number", "year").orderBy("session_key")
-    earlier = F.last("team", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    later = F.first("team", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    # Frames that only ever grow cost the same for every row; a frame up to the last row is read again for each.
+    season = Window.partitionBy("driver_number", "year")
+    earlier, later = (
+        F.last("team", ignorenulls=True).over(season.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+        for order in (F.asc("session_key"), F.desc("session_key"))
+    )
     return cars.withColumn("team_name", F.coalesce(earlier, later)).where("driven").select(
         *(F.col(name).cast("int").alias(name) for name in CAR), "year", "team_name"
     )

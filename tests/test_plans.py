@@ -7,6 +7,7 @@ import contextlib
 import io
 
 from chequer import jobs
+from chequer.plans import races
 from chequer.plans.catalog import Tables
 
 
@@ -42,3 +43,11 @@ def test_seasons_are_summed_by_car_before_sessions_join(spark, root):
 def test_overlapping_stints_are_not_broadcast(spark, root):
     """All stints of all cars must not gather on the driver."""
     assert "Broadcast" not in plan_text(jobs.overlapping_stints(spark, root))
+
+
+def test_team_lookup_reads_each_season_once(spark, root):
+    """A frame that ends at the last row is read again for every row."""
+    tables = Tables(spark, root)
+    plan = plan_text(races.car_teams(tables.raw("laps"), tables.raw("drivers"), tables.sessions))
+    assert "last(" in plan
+    assert "unboundedfollowing" not in plan.lower()
