@@ -28,6 +28,8 @@ from chequer.operators.metrics import attach_metrics, count_by_value, count_wher
 
 SAFETY_CAR = "SafetyCar"
 VSC = "VSC"
+BLOCK_BITS = 5
+LONG_STINT_BLOCKS = 128
 
 
 # ---------------------------------------------------------------- sessions
@@ -151,45 +153,53 @@ def event_flags(windows: DataFrame, race_control: DataFrame) -> DataFrame:
     )
 
 
+def lap_block(lap: Column) -> Column:
+    """The block of ``2 ** BLOCK_BITS`` consecutive lap numbers that a lap is in."""
+    return F.shiftright(lap.cast("long"), BLOCK_BITS)
+
+
 def stint_lookup(laps: DataFrame, raw_stints: DataFrame) -> DataFrame:
     """Add to each lap (one row per lap key) the highest matching stint
     number, that stint's normalised compound (UNKNOWN without a match) and
     how many distinct stints matched (more than 1 means overlap).
 
-    A car's stints are gathered into one short array and joined to its laps
-    on (session_key, driver_number): each lap keeps one row and tests the
-    lap ranges in place, so overlapping stints never multiply laps and no
-    regrouping is needed. The join key is the laps' partitioning key, so the
-    laps are not shuffled again. A null bound matches nothing.
+    Laps meet the stints of their own block of lap numbers, gathered into one
+    short array: each lap keeps one row and tests the few lap ranges near it,
+    however many stints its car has. Ranges over ``LONG_STINT_BLOCKS`` blocks
+    are gathered by car instead. Both joins keep the laps' partitioning by
+    (session_key, driver_number). A null bound matches nothing.
     """
-    per_car = (
-        raw_stints.where(F.col("lap_start").isNotNull() & F.col("lap_end").isNotNull())
-        .groupBy(F.col("session_key").alias("_s"), F.col("driver_number").alias("_d"))
-        .agg(
-            F.collect_list(
-                F.struct(
-                    F.col("stint_number").alias("n"),
-                    normalize_enum("compound", schemas.COMPOUNDS, schemas.UNKNOWN_COMPOUND).alias("c"),
-                    F.col("lap_start").alias("lo"),
-                    F.col("lap_end").alias("hi"),
-                )
-            ).alias("_stints")
-        )
+    first, last = lap_block(F.col("lap_start")), lap_block(F.col("lap_end"))
+    stints = raw_stints.where("lap_start <= lap_end").select(
+        F.col("session_key").alias("_s"),
+        F.col("driver_number").alias("_d"),
+        first.alias("_first"),
+        last.alias("_last"),
+        F.struct(
+            F.col("stint_number").alias("n"),
+            normalize_enum("compound", schemas.COMPOUNDS, schemas.UNKNOWN_COMPOUND).alias("c"),
+            F.col("lap_start").alias("lo"),
+            F.col("lap_end").alias("hi"),
+        ).alias("_stint"),
     )
-    joined = laps.join(
-        per_car,
-        (laps["session_key"] == per_car["_s"]) & (laps["driver_number"] == per_car["_d"]),
-        "left",
-    )
-    lap = F.col("lap_number")
-    matching = F.filter(F.col("_stints"), lambda x: (lap >= x["lo"]) & (lap <= x["hi"]))
+    is_long = F.col("_last") - F.col("_first") >= LONG_STINT_BLOCKS
+    near = stints.where(~is_long).withColumn("_block", F.explode(F.sequence("_first", "_last")))
+    near = near.groupBy("_s", "_d", "_block").agg(F.collect_list("_stint").alias("_near"))
+    long = stints.where(is_long).groupBy(F.col("_s").alias("_ls"), F.col("_d").alias("_ld"))
+    long = long.agg(F.collect_list("_stint").alias("_long"))
+
+    session, driver, block = laps["session_key"], laps["driver_number"], lap_block(laps["lap_number"])
+    joined = laps.join(near, (session == near["_s"]) & (driver == near["_d"]) & (block == near["_block"]), "left")
+    joined = joined.join(long, (session == long["_ls"]) & (driver == long["_ld"]), "left")
+    lap = laps["lap_number"]
+    found = F.concat(F.coalesce("_near", F.array()), F.coalesce("_long", F.array()))
+    matching = F.filter(found, lambda x: (lap >= x["lo"]) & (lap <= x["hi"]))
     best = F.array_max(F.transform(matching, lambda x: F.struct(x["n"].alias("n"), x["c"].alias("c"))))
     return joined.select(
         *[laps[c] for c in laps.columns],
         best["n"].alias("stint_number"),
         F.coalesce(best["c"], F.lit(schemas.UNKNOWN_COMPOUND)).alias("compound"),
-        F.coalesce(F.size(F.array_distinct(F.transform(matching, lambda x: x["n"]))), F.lit(0))
-        .cast("int").alias("matching_stints"),
+        F.size(F.array_distinct(F.transform(matching, lambda x: x["n"]))).cast("int").alias("matching_stints"),
     )
 
 
@@ -274,20 +284,9 @@ def build_lap_times(
 
 def pit_lookup(laps: DataFrame, raw_pit: DataFrame) -> DataFrame:
     """Add ``_pit``: a same-key pit passage's lane time (the shortest
-    recorded one when a key has several). A car's passages are gathered into
-    one short array joined on (session_key, driver_number), the laps'
-    partitioning key."""
-    per_car = (
-        raw_pit.where(F.col("lap_number").isNotNull() & F.col("lane_duration").isNotNull())
-        .groupBy(F.col("session_key").alias("_ps"), F.col("driver_number").alias("_pd"))
-        .agg(F.collect_list(F.struct(F.col("lap_number").alias("l"), F.col("lane_duration").alias("t"))).alias("_pits"))
-    )
-    joined = laps.join(
-        per_car, (laps["session_key"] == per_car["_ps"]) & (laps["driver_number"] == per_car["_pd"]), "left"
-    )
-    lap = F.col("lap_number")
-    same = F.transform(F.filter(F.col("_pits"), lambda x: x["l"] == lap), lambda x: x["t"])
-    return joined.select(*[laps[c] for c in laps.columns], F.array_min(same).alias("_pit"))
+    recorded one when a key has several)."""
+    shortest = raw_pit.where("lane_duration is not null").groupBy(*schemas.LAP_KEY).agg(F.min("lane_duration").alias("_pit"))
+    return laps.join(shortest, schemas.LAP_KEY, "left").select(*laps.columns, "_pit")
 
 
 # ------------------------------------------------- driver season statistics

@@ -89,6 +89,20 @@ def test_compound_lookup(spark):
     assert got == {1: "SOFT", 2: "UNKNOWN", 3: "UNKNOWN", 4: "UNKNOWN", 5: "UNKNOWN", 6: "MEDIUM", 7: "WET"}
 
 
+def test_compounds_of_a_car_with_many_stints(spark):
+    """Laps are compared with the stints near them, not with all of the car's."""
+    keys = spark.createDataFrame([(1, 1, n) for n in (1, 31, 32, 33, 5000, 9000, 9001)], "session_key int, driver_number int, lap_number int")
+    stints = [(1, 1, n, n * 8, n * 8 + 7, "SOFT", 0, L) for n in range(1, 1000)]
+    stints += [(1, 1, 2000, 33, 9000, "HARD", 0, L), (1, 1, 2001, 32, 31, "WET", 0, L), (1, 2, 1, 1, 9001, "WET", 0, L)]
+    found = models.stint_lookup(keys, spark.createDataFrame(stints, schemas.RAW_STINTS))
+    got = {r.lap_number: (r.stint_number, r.compound, r.matching_stints) for r in found.collect()}
+    assert got == {
+        1: (None, "UNKNOWN", 0), 31: (3, "SOFT", 1), 32: (4, "SOFT", 1), 33: (2000, "HARD", 2),
+        5000: (2000, "HARD", 2), 9000: (2000, "HARD", 1), 9001: (None, "UNKNOWN", 0),
+    }
+    assert "shiftright(cast(lap_number" in found._jdf.queryExecution().toString()
+
+
 def test_pit_and_orphans_in_stats(spark):
     sessions = models.build_sessions(sessions_df(spark, [(1, at(0), at(1000), "c", "l")]))
     laps = laps_df(spark, [(1, 5, 1, at(0), 0.0), (1, 5, 2, at(90), 90.0), (9, 5, 1, at(0), 50.0)])
