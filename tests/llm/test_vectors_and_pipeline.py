@@ -30,6 +30,19 @@ def test_forest_finds_nearest_vectors(spark):
     assert vector_forest.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_clustered_vectors_need_few_leaves():
+    draw = np.random.default_rng(3)
+    loose = draw.normal(size=(8000, 32))
+    tight = np.repeat(draw.normal(size=(20, 32)), 400, axis=0) + draw.normal(scale=0.01, size=(8000, 32))
+    read = []
+    for vectors in (loose, draw.permutation(tight)):
+        forest = vector_forest.fit_forest(vectors, 64_000, np.linalg.norm(vectors, axis=1).max())
+        forest, visits = vector_forest.plan_visits(forest, vectors, k=5, recall=0.95)
+        assert 0 < visits <= vector_forest.MOST_VISITS  # copies of a query don't grow with the table
+        read.append(visits / 2**forest.depth)
+    assert read[1] < 0.5 * read[0]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = data_dir("sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")
