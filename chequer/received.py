@@ -94,6 +94,8 @@ class ReceivedRows:
                 schema = schema.add(field.name, field.dataType)
         rows = rows.select(*(F.col(name).cast(known.get(name, kind)) for name, kind in ((f.name, f.dataType) for f in rows.schema)))
         state["schema"] = schema.jsonValue()
+        if not state["parts"]:  # a large first load is written once, and not split right after
+            state["buckets"] = max(state["buckets"], -(-rows.count() // self.bucket_rows))
         state["parts"] += self._write(rows, state["buckets"])
         state["loads"].append(load)
         self._commit(state)

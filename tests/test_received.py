@@ -45,6 +45,13 @@ def test_a_stopped_load_can_be_repeated(spark, tmp_path, monkeypatch):
     assert sorted(r.value for r in store.read().collect()) == ["1-1", "2-1"]
 
 
+def test_a_large_first_load_is_written_once(spark, tmp_path):
+    store = ReceivedRows(spark, str(tmp_path), bucket_rows=40)
+    store.append(load(spark, 1, range(200)), "1")
+    assert store._state()["buckets"] == 5 and store.read().count() == 200
+    assert len(list((tmp_path / "parts").iterdir())) == 1
+
+
 def test_buckets_split_without_rewriting_the_store(spark, tmp_path):
     store = ReceivedRows(spark, str(tmp_path), bucket_rows=40, merge_parts=4)
     most_parts = 0
