@@ -152,6 +152,14 @@ def test_near_copies_equal_all_pairs(docs, no_docs, rows, n, percent):
     assert ngram_join.similar_documents(no_docs, n, percent).count() == 0
 
 
+def test_near_copies_meet_in_one_block(spark):
+    sets = [(i, 40, [1000 + i, *range(1, 9)]) for i in range(30)]  # 30 sets that share eight rare n-grams
+    sets = spark.createDataFrame(sets, "doc_id long, n_shingles long, head array<long>")
+    placed = ngram_join._blocks(sets, 90).collect()
+    assert sorted(r["doc_id"] for r in placed) == list(range(30))
+    assert len({r["block"] for r in placed}) == 1
+
+
 def test_quality_on_held_out_labels(spark):
     root = data_dir("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
