@@ -20,6 +20,9 @@ SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sorted keys shrink to a few bytes a row in a shuffle, and one task sorts
+    # and joins them several times: the usual 64 MB would take it gigabytes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Windows, aggregates and joins of the lap build are all keyed by
     # (session_key, driver_number, ...): let a partitioning on the car key
     # serve a join on the longer lap key instead of shuffling the laps again.

@@ -6,6 +6,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from chequer import jobs
 from chequer.plans import races
 from chequer.plans.catalog import Tables
@@ -51,3 +53,15 @@ def test_team_lookup_reads_each_season_once(spark, root):
     plan = plan_text(races.car_teams(tables.raw("laps"), tables.raw("drivers"), tables.sessions))
     assert "last(" in plan
     assert "unboundedfollowing" not in plan.lower()
+
+
+def test_well_packed_rows_spread_over_tasks(spark, root):
+    """Rows that shrink in a shuffle must not gather in few tasks."""
+    Tables(spark, root)
+    option = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    spark.conf.set(option, "false")
+    try:
+        grouped = spark.range(4_000_000).groupBy("id").count()
+        assert grouped.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset(option)
