@@ -45,7 +45,7 @@ def run_session_upserts(
     """Drive ``stream`` to the end of its input. ``recompute(received,
     touched)`` returns the new rows of the touched sessions from every raw
     row received for them so far."""
-    from chequer.plans.incremental import read_bucketed, replace_sessions
+    from chequer.plans.incremental import read_replaced, replace_sessions
 
     store = ReceivedRows(spark, f"{out}/received")
     result = f"{out}/result/{table}"
@@ -65,7 +65,7 @@ def run_session_upserts(
         .start()
     )
     query.awaitTermination()
-    return read_bucketed(spark, result)
+    return read_replaced(spark, result)
 
 
 def only_sessions(df: DataFrame, touched: DataFrame) -> DataFrame:

@@ -59,6 +59,19 @@ def test_incremental_season_stats_equal_batch(spark, small):
     assert spark_rows(got) == spark_rows(jobs.build_driver_season_stats(spark, small))
 
 
+def test_replacing_a_session_leaves_the_others_in_place(spark):
+    path, want = fresh(), {}
+    for load in range(12):  # enough loads for a rewrite
+        keys = list(range(100)) if load == 0 else [load, 200 + load]
+        want |= {key: load for key in keys}
+        rows = spark.createDataFrame([(key, load) for key in keys], "session_key int, v int")
+        incremental.replace_sessions(spark, path, rows, rows)
+        assert {r.session_key: r.v for r in incremental.read_replaced(spark, path).collect()} == want
+        if load == 1:
+            stored = spark.read.option("pathGlobFilter", "*.parquet").parquet(f"{path}/parts/*/rows")
+            assert stored.count() == 102
+
+
 def test_stream_lap_times_restart(spark, small):
     out = fresh()
     first = jobs.stream_lap_times(spark, small, out=out)
