@@ -350,8 +350,13 @@ def build_driver_season_stats(
     """Season statistics for every resolved driver-year; drivers without
     laps keep zero counts and null means. With ``positive_only``, only
     durations above 0 enter the mean and fastest lap."""
+    return season_stats_of_cars(car_metrics(lap_times, positive_only), sessions, driver_seasons)
+
+
+def season_stats_of_cars(cars: DataFrame, sessions: DataFrame, driver_seasons: DataFrame) -> DataFrame:
+    """:func:`build_driver_season_stats` from :func:`car_metrics`."""
     dims = sessions.select("session_key", "year", "session_type")
-    metrics = season_metrics(car_metrics(lap_times, positive_only).join(dims, "session_key"))
+    metrics = season_metrics(cars.join(dims, "session_key"))
     out = attach_metrics(
         driver_seasons, metrics, ["driver_number", "year"],
         zero_fill=COUNT_COLUMNS, cast={c: "int" for c in COUNT_COLUMNS},
