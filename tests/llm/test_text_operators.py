@@ -160,6 +160,17 @@ def test_near_copies_meet_in_one_block(spark):
     assert len({r["block"] for r in placed}) == 1
 
 
+def test_large_columns_stay_in_place_when_rows_are_marked(spark, capsys):
+    rows = spark.range(-500, 5000).selectExpr("id as doc_id", "repeat('word ', 50) as text")
+    found = ngram_join.with_marks(rows, rows.where("doc_id % 10 = 0"), "doc_id")
+    marked = [r["doc_id"] for r in found.where("marked").collect()]
+    assert set(range(-500, 5000, 10)) <= set(marked)
+    assert len(marked) < 600 and found.count() == 5500
+    found.explain(mode="formatted")
+    moved = [block for block in capsys.readouterr().out.split("\n\n") if "Exchange" in block.split("\n")[0]]
+    assert moved and not any("text" in block for block in moved)
+
+
 def test_quality_on_held_out_labels(spark):
     root = data_dir("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
