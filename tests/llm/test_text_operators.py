@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 import random
 import re
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
@@ -24,7 +26,9 @@ from chequer.llm import (
     quality,
     sharding,
     token_counts,
+    word_encoder,
 )
+from chequer.llm.word_encoder import WordEncoder
 from chequer.session import work_folder
 
 COLUMNS = "doc_id long, text string, source string, lang string, size string, row string, key string"
@@ -83,6 +87,32 @@ def test_packed_ids_equal_plain_encoding(spark, docs, no_docs, rows):
     assert packed_ids.read_documents(spark, empty).count() == 0
 
 
+def test_word_parts_are_encoded_once(monkeypatch):
+    encoder = WordEncoder(Path(TOKENIZER).read_text(encoding="utf-8"))
+    encoded = []
+    encode = encoder._encode_letters
+    monkeypatch.setattr(encoder, "_encode_letters", lambda units: encoded.extend(units.to_pylist()) or encode(units))
+    for text in ("Harbour lights", "harbour, lights.%%%", "LIGHTS!! élan", "Élan***"):
+        encoder.encode(pa.array([text]))
+    assert sorted(encoded) == ["harbour", "lights", "élan"]
+
+
+@pytest.mark.parametrize("cached_bytes", [0, 200, 1 << 20])
+def test_odd_words_get_the_ids_of_the_whole_text(monkeypatch, cached_bytes):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(word_encoder, "CACHED_BYTES", cached_bytes)
+    encoder = WordEncoder(Path(TOKENIZER).read_text(encoding="utf-8"))
+    plain = Tokenizer.from_file(TOKENIZER)
+    odd = ["don't", "dogs'", "'s", "a'S!", "***", "x<|endoftext|>!!", "<|endoftext|>", "e\u0301te\u0301.", "İl"]
+    odd += ["ªº,", "a\tb", "ÀÉß%%", "10.5", "(word)", "汉字。", "", "a\u0338", "<\u0338"]
+    for start in range(0, len(odd), 3):
+        texts = [" ".join(odd[start:]), "\n".join(odd[:start]), None, "Again again."]
+        ids, starts = encoder.encode(pa.array(texts))
+        found = [ids[a:b].tolist() for a, b in zip(starts, starts[1:])]
+        assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_gives_any_part_back():
     for width in (1, 7, 16, 17, 32):
         ids = np.random.default_rng(width).integers(0, 1 << width, 1000, dtype=np.uint64)
